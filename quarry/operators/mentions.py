@@ -130,18 +130,28 @@ def mention_times(rows: DataFrame) -> DataFrame:
     )
 
 
-def upsert_batches(table: KeyedTable, rows: DataFrame, batch: str, batch_order: Column) -> int | None:
+def upsert_batches(
+    table: KeyedTable,
+    rows: DataFrame,
+    batch: str,
+    batch_order: Column,
+    batch_ids: DataFrame | None = None,
+) -> int | None:
     """Apply not-yet-applied batches of typed mention rows to a keyed table.
 
     ``batch`` names the column holding each row's batch id (for landed files,
     the file name) and ``batch_order`` orders the batches.  Within the new
     batches the greatest (batch order, row order) wins per key and replaces
-    the stored row whole.  Returns the new version, or None when every batch
-    had been applied already.
+    the stored row whole.  ``batch_ids`` (column ``batch``) may name batches
+    without valid rows so they are logged as applied too.  Returns the new
+    version, or None when every batch had been applied already.
     """
     fresh = table.unapplied(rows.where(F.col(MENTION_KEY).isNotNull()), batch).persist()
     try:
-        batches = fresh.select(F.col(batch).cast("string").alias("batch")).distinct()
+        batches = fresh.select(F.col(batch).cast("string").alias("batch"))
+        if batch_ids is not None:
+            batches = batches.unionByName(table.unapplied(batch_ids, "batch").select(F.col("batch").cast("string")))
+        batches = batches.distinct()
         if batches.isEmpty():
             return None
         winners = latest_per_key(fresh, MENTION_KEY, batch_order)
