@@ -69,27 +69,33 @@ def parse_mention_lines(lines: DataFrame, keep: Sequence[str] = ("file_name", "l
     otherwise ``field_count`` (not exactly 16 fields), ``null_key`` (empty
     event id) or ``bad_value`` (a non-empty field that does not convert).
     Quotes are ordinary characters and text is kept unchanged.
+
+    The line is split once into raw field columns; types and the reason are
+    computed inside one generator, so a later filter on ``reason`` is not
+    inlined into per-field copies of the split.
     """
-    fields = F.split(F.col("line"), "\t", -1)
-    n_fields = F.size(fields)
+    split = lines.select(*keep, "line", F.split(F.col("line"), "\t", -1).alias("_f"))
+    raws = split.select(
+        *keep,
+        "line",
+        F.size("_f").alias("_n"),
+        *[F.nullif(F.try_element_at("_f", F.lit(i + 1)), F.lit("")).alias(f"_r{i}") for i in range(FIELD_COUNT)],
+    )
     typed: list[Column] = []
     failures: list[Column] = []
     for i, (name, dtype) in enumerate(MENTION_FIELDS):
-        raw = F.try_element_at(fields, F.lit(i + 1))
-        raw = F.when(raw != "", raw)
-        value, failed = _typed(raw, dtype)
+        value, failed = _typed(F.col(f"_r{i}"), dtype)
         typed.append(value.cast(dtype).alias(name))
         failures.append(failed)
     any_failed = failures[0]
     for f in failures[1:]:
         any_failed = any_failed | f
-    key_raw = F.try_element_at(fields, F.lit(1))
     reason = (
-        F.when(n_fields != FIELD_COUNT, F.lit(FIELD_COUNT_REASON))
-        .when((key_raw == "") | key_raw.isNull(), F.lit(NULL_KEY_REASON))
+        F.when(F.col("_n") != FIELD_COUNT, F.lit(FIELD_COUNT_REASON))
+        .when(F.col("_r0").isNull(), F.lit(NULL_KEY_REASON))
         .when(any_failed, F.lit(BAD_VALUE_REASON))
     )
-    return lines.select(*keep, "line", *typed, reason.alias("reason"))
+    return raws.select(*keep, "line", F.inline(F.array(F.struct(*typed, reason.alias("reason")))))
 
 
 def valid_mentions(lines: DataFrame, keep: Sequence[str] = ("file_name", "landed_at", "line_no")) -> DataFrame:
