@@ -29,6 +29,7 @@ class SnapshotTable:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self._version: int | None = None
 
     @property
     def log_path(self) -> str:
@@ -44,12 +45,18 @@ class SnapshotTable:
             return None
 
     def version(self) -> int | None:
-        """Highest committed version, or None for a table never written."""
+        """Highest committed version, or None for a table never written.
+
+        Read from the log once, then tracked by this object's own commits.
+        """
+        if self._version is not None:
+            return self._version
         log = self.log()
         if log is None:
             return None
         row = log.agg(F.max("version")).first()
-        return None if row is None or row[0] is None else int(row[0])
+        self._version = None if row is None or row[0] is None else int(row[0])
+        return self._version
 
     def read(self, version: int | None = None) -> DataFrame:
         v = self.version() if version is None else version
@@ -83,6 +90,7 @@ class SnapshotTable:
                 batches.select(F.lit(version).cast("bigint").alias("version"), F.col("batch").cast("string"))
             )
         entries.coalesce(1).write.mode("append").parquet(self.log_path)
+        self._version = version
         return version
 
     def initialize(self, seed: DataFrame, batch: str = "seed") -> int:

@@ -142,6 +142,7 @@ def upsert_batches(
     batch: str,
     batch_order: Column,
     batch_ids: DataFrame | None = None,
+    already_filtered: bool = False,
 ) -> int | None:
     """Apply not-yet-applied batches of typed mention rows to a keyed table.
 
@@ -149,14 +150,19 @@ def upsert_batches(
     the file name) and ``batch_order`` orders the batches.  Within the new
     batches the greatest (batch order, row order) wins per key and replaces
     the stored row whole.  ``batch_ids`` (column ``batch``) may name batches
-    without valid rows so they are logged as applied too.  Returns the new
-    version, or None when every batch had been applied already.
+    without valid rows so they are logged as applied too.  With
+    ``already_filtered`` the caller has removed applied batches already.
+    Returns the new version, or None when every batch had been applied.
     """
-    fresh = table.unapplied(rows.where(F.col(MENTION_KEY).isNotNull()), batch).persist()
+    fresh = rows.where(F.col(MENTION_KEY).isNotNull())
+    if not already_filtered:
+        fresh = table.unapplied(fresh, batch)
+    fresh = fresh.persist()
     try:
         batches = fresh.select(F.col(batch).cast("string").alias("batch"))
         if batch_ids is not None:
-            batches = batches.unionByName(table.unapplied(batch_ids, "batch").select(F.col("batch").cast("string")))
+            ids = batch_ids if already_filtered else table.unapplied(batch_ids, "batch")
+            batches = batches.unionByName(ids.select(F.col("batch").cast("string")))
         batches = batches.distinct()
         if batches.isEmpty():
             return None

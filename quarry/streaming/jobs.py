@@ -146,15 +146,14 @@ def mentions_incremental(
     table.initialize(seed)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        fresh = _new_first_landings(table, batch)
-        parsed = men.parse_mention_lines(fresh).persist()
+        parsed = men.parse_mention_lines(_new_first_landings(table, batch)).persist()
         try:
             parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
                 "overwrite"
             ).parquet(f"{quarantine}/epoch={epoch_id}")
             files = parsed.select(F.col("file_name").alias("batch")).distinct()
             valid = parsed.where(F.col("reason").isNull())
-            men.upsert_batches(table, valid, "file_name", men.landing_order(), batch_ids=files)
+            men.upsert_batches(table, valid, "file_name", men.landing_order(), batch_ids=files, already_filtered=True)
         finally:
             parsed.unpersist()
 
