@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.files import base_name
 from quarry.operators import pyexec
+from quarry.operators.joins import join_small, sized
 
 
 def status_columns(found: Column, missing_error: str = "not found") -> list[Column]:
@@ -36,7 +37,7 @@ def availability_by_key(requests: DataFrame, served: DataFrame, key: str) -> Dat
     gain ``status, available, error``.
     """
     keys = served.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_served", F.lit(True))
-    joined = requests.join(keys, key, "left")
+    joined = join_small(requests, keys, key, "left")
     return joined.select(*requests.columns, *status_columns(F.col("_served").isNotNull()))
 
 
@@ -62,14 +63,15 @@ def resolve_from_mirror(
     copies' bodies are read.
     """
     urls = requests.select("url", name).where(F.col("url").isNotNull()).distinct()
-    winners = latest_by_name(listing, name)
-    if with_body:
-        winners = winners.join(listing.select("path", "content"), "path")
-    joined = urls.join(winners, name, "left")
+    resolved = join_small(urls, latest_by_name(listing, name), name, "left")
     cols = [F.col("url"), F.col(name), *status_columns(F.col("path").isNotNull())]
-    if with_body:
-        cols.append(F.col("content"))
-    return joined.select(*cols)
+    if not with_body:
+        return resolved.select(*cols)
+    # Bodies are read by joining the listing with the (checked small) resolved
+    # addresses, so file contents are scanned once and never shuffled.
+    found = listing.select("path", "content").join(sized(resolved.where(F.col("path").isNotNull())), "path")
+    missing = resolved.where(F.col("path").isNull()).withColumn("content", F.lit(None).cast("binary"))
+    return found.select(*cols, "content").unionByName(missing.select(*cols, "content"))
 
 
 def fetch_http(

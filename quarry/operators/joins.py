@@ -1,0 +1,46 @@
+"""Joins with a side whose size is checked before it is broadcast.
+
+Many joins here pair a large table with a derived table of one row per file,
+key or split.  Such a side is broadcast only after counting it (the count
+stops at the bound, so it never runs past ``max_rows + 1`` rows); beyond the
+bound the join stays a shuffle join, which adaptive execution may still
+rebalance.  The bound is the session setting ``quarry.broadcast.maxRows``.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_MAX_ROWS = 200_000
+MAX_ROWS_SETTING = "quarry.broadcast.maxRows"
+
+
+def broadcast_limit(df: DataFrame) -> int:
+    value = df.sparkSession.conf.get(MAX_ROWS_SETTING, None)
+    return int(value) if value else DEFAULT_MAX_ROWS
+
+
+def row_count_at_most(df: DataFrame, bound: int) -> int | None:
+    """The row count of ``df`` if it is at most ``bound``, else None."""
+    n = df.limit(bound + 1).count()
+    return n if n <= bound else None
+
+
+def sized(side: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``side`` marked for broadcast when it provably has at most ``max_rows`` rows."""
+    bound = broadcast_limit(side) if max_rows is None else max_rows
+    return F.broadcast(side) if row_count_at_most(side, bound) is not None else side
+
+
+def join_small(
+    big: DataFrame,
+    small: DataFrame,
+    on: str | Sequence[str] | Column,
+    how: str = "inner",
+    max_rows: int | None = None,
+) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only when its row count is checked small."""
+    return big.join(sized(small, max_rows), on, how)

@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import sized
+
 LOG_SCHEMA = "version BIGINT, batch STRING"
 
 
@@ -73,7 +75,7 @@ class SnapshotTable:
 
     def unapplied(self, rows: DataFrame, batch: str) -> DataFrame:
         """Rows of ``rows`` whose batch id (column ``batch``) has not been applied."""
-        applied = self.applied_batches().withColumnRenamed("batch", "_applied")
+        applied = sized(self.applied_batches().withColumnRenamed("batch", "_applied"))
         return rows.join(applied, rows[batch] == applied["_applied"], "left_anti")
 
     def commit(self, state: DataFrame, batches: DataFrame | None = None) -> int:
@@ -130,7 +132,7 @@ class KeyedTable(SnapshotTable):
             left, right = current[k], replaced[f"_k_{k}"]
             part = left.eqNullSafe(right) if self.null_keys else left == right
             cond = part if cond is None else cond & part
-        kept = current.join(replaced, cond, "left_anti")
+        kept = current.join(sized(replaced), cond, "left_anti")
         return self.commit(kept.unionByName(incoming), batches)
 
     def add_values(self, increments: DataFrame, values: Sequence[str], batches: DataFrame) -> int:

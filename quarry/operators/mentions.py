@@ -9,11 +9,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.times import compact_datetime
+from quarry.operators.joins import broadcast_limit, row_count_at_most
 from quarry.operators.keyed import KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTION_KEY
 
@@ -39,18 +40,34 @@ def is_csv_file(file_name: str | Column = "file_name", suffix: str = ".CSV") ->
     return c.endswith(suffix)
 
 
+def replay_landings(lines: DataFrame) -> DataFrame:
+    """``file_name, landed_at`` of every landing that is not its file's first.
+
+    Computed on the landings (one row per file and landing time, reduced on
+    the map side), never on the lines themselves.
+    """
+    landings = lines.select("file_name", "landed_at").distinct()
+    first = F.min("landed_at").over(Window.partitionBy("file_name"))
+    return landings.withColumn("_first", first).where(F.col("landed_at") > F.col("_first")).select(
+        "file_name", "landed_at"
+    )
+
+
 def first_landings(lines: DataFrame, suffix: str | None = ".CSV") -> DataFrame:
     """Keep the lines of each file's first landing; drop replays.
 
-    The earliest ``landed_at`` per file is a small aggregate (one row per
-    file) joined back on ``(file_name, landed_at)``; adaptive execution
-    broadcasts it while it is small, and splits a file that holds a large share
-    of all lines if the join is shuffled.
+    Replays are rare, so the lines are anti-joined with the replay landings:
+    not at all when there are none, through a broadcast when their count is
+    checked small, and through a shuffle join otherwise.
     """
     if suffix is not None:
         lines = lines.where(is_csv_file("file_name", suffix))
-    first = lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-    return lines.join(first, ["file_name", "landed_at"], "left_semi")
+    replays = replay_landings(lines)
+    n = row_count_at_most(replays, broadcast_limit(lines))
+    if n == 0:
+        return lines
+    side = F.broadcast(replays) if n is not None else replays
+    return lines.join(side, ["file_name", "landed_at"], "left_anti")
 
 
 def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:

@@ -17,6 +17,7 @@ from quarry.operators import archives as arc
 from quarry.operators import manifest as man
 from quarry.operators import mentions as men
 from quarry.operators.fetch import resolve_from_mirror
+from quarry.operators.joins import join_small
 from quarry.operators.keyed import KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY
 from quarry.session import scratch_path
@@ -166,7 +167,7 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
         .groupBy(F.col("csv_url").alias("url"))
         .agg(F.min("line_no").alias("first_line_no"))
     )
-    valid = parsed.where(F.col("reason").isNull()).join(first_line, "url")
+    valid = join_small(parsed.where(F.col("reason").isNull()), first_line, "url")
     table = KeyedTable(spark, f"{root}/table", [MENTION_KEY])
     table.initialize(read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS))
     men.upsert_batches(table, valid, "url", F.col("first_line_no"))

@@ -14,6 +14,7 @@ from quarry.functions.text import unquote_pair_count, unquote_pair_token
 from quarry.operators import sketches
 from quarry.operators import text as ops
 from quarry.operators.fetch import availability_by_key
+from quarry.operators.joins import join_small
 from quarry.session import scratch_path
 from quarry.sinks.files import (
     read_csv_report,
@@ -84,7 +85,7 @@ def checked_token_count(spark: SparkSession, folder: str, sink: str | None = Non
     write_parquet(status.select("source_id", "url", "status", "available", "error"), f"{sink}/status")
     stored = spark.read.parquet(f"{sink}/status")
     available = stored.where("available").select("source_id")
-    counts = ops.token_counts(lines.join(available, "source_id", "left_semi"))
+    counts = ops.token_counts(join_small(lines, available, "source_id", "left_semi"))
     write_pairs_text(counts, f"{sink}/counts", "token")
     text = spark.read.option("lineSep", "\n").text(f"{sink}/counts")
     return text.select(

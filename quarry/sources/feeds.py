@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_small
 from quarry.schemas import MENTION_COLUMNS
 from quarry.sources.text import read_text_lines
 
@@ -30,7 +31,7 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.CSV") ->
     )
     named = lines.withColumn("name", F.substring_index("file_name", "/", -1))
     stamped = times.withColumn("name", F.substring_index("path", "/", -1)).drop("path")
-    return named.join(stamped, "name").select(
+    return join_small(named, stamped, "name").select(
         F.col("name").alias("file_name"), "landed_at", F.col("line_no").cast("int"), "line"
     )
 
