@@ -43,6 +43,16 @@ def mentions_parse(spark: SparkSession, folder: str, quarantine: str | None = No
     return mentions(spark, folder).select("file_name", "line_no", *MENTION_COLUMNS)
 
 
+def parse_landed(lines: DataFrame) -> DataFrame:
+    """Valid rows of landed files read from storage (``file_name, line_no`` and the 16 columns).
+
+    ``lines`` comes from :func:`quarry.sources.feeds.read_landed_files`, whose
+    glob already chose the files; each file is its own first landing.
+    """
+    parsed = ops.parse_mention_lines(lines, ("file_name", "line_no"))
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *MENTION_COLUMNS)
+
+
 def mentions_rejects(spark: SparkSession, folder: str) -> DataFrame:
     """Landed lines that fail validation, with the reason."""
     return ops.rejected_mentions(landed_lines(spark, folder))
