@@ -106,29 +106,26 @@ def top_n_per_group(
 
 
 def file_profile(lines: DataFrame, file: str = "file_name") -> DataFrame:
-    """Per file: ``lines``, raw ``tokens``, ``words`` and ``distinct_words``."""
+    """Per file: ``lines``, raw ``tokens``, ``words`` and ``distinct_words``.
+
+    One pass: each line is tokenised once and expanded to one row per word
+    (one row for a line without words); the first row of a line carries the
+    line's own counts.  The distinct count is Spark's two-level distinct
+    aggregation, so a file with a large share of the corpus is not gathered
+    in one task.
+    """
     per_line = lines.select(
         F.col(file),
         F.size(raw_tokens(strip_cr("line"))).alias("n_tokens"),
         line_words(strip_cr("line")).alias("ws"),
     )
-    totals = per_line.groupBy(file).agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.sum("n_tokens").cast("bigint").alias("tokens"),
-        F.sum(F.size("ws")).cast("bigint").alias("words"),
-    )
-    distinct = (
-        per_line.select(file, F.explode("ws").alias("word"))
-        .distinct()
-        .groupBy(file)
-        .agg(F.count(F.lit(1)).alias("distinct_words"))
-    )
-    return totals.join(distinct, file, "left").select(
-        file,
-        "lines",
-        "tokens",
-        "words",
-        F.coalesce("distinct_words", F.lit(0)).cast("bigint").alias("distinct_words"),
+    rows = per_line.select(file, "n_tokens", F.posexplode_outer("ws").alias("pos", "word"))
+    first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
+    return rows.groupBy(file).agg(
+        F.count_if(first_of_line).alias("lines"),
+        F.sum(F.when(first_of_line, F.col("n_tokens")).otherwise(F.lit(0))).cast("bigint").alias("tokens"),
+        F.count("word").alias("words"),
+        F.count_distinct("word").alias("distinct_words"),
     )
 
 
