@@ -84,11 +84,9 @@ def repeated_documents(mentions: DataFrame, keep_files: bool = True) -> DataFram
     return grouped.where(F.col("occurrences") > 1)
 
 
-def approx_sources(mentions: DataFrame, rsd: float = sketches.DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct sources per event, with a fixed-size sketch per event."""
-    return mentions.groupBy(MENTION_KEY).agg(
-        sketches.approx_distinct("MentionSourceName", rsd).alias("sources")
-    )
+def approx_sources(mentions: DataFrame, lg_k: int = sketches.GROUP_SKETCH_LG_K) -> DataFrame:
+    """Estimated distinct sources per event, with a bounded-size sketch per event."""
+    return mentions.groupBy(MENTION_KEY).agg(sketches.sketch_distinct("MentionSourceName", lg_k).alias("sources"))
 
 
 def tone_quantiles(mentions: DataFrame, accuracy: int = 10_000) -> DataFrame:

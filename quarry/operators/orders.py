@@ -175,12 +175,12 @@ def top_titles(items: DataFrame, n: int = 3, size: str = "10 seconds", slide: st
 
 
 def approx_orders_per_window(
-    orders: DataFrame, size: str = "10 seconds", slide: str = "3 seconds", rsd: float = sketches.DISTINCT_RSD
+    orders: DataFrame, size: str = "10 seconds", slide: str = "3 seconds", lg_k: int = sketches.GROUP_SKETCH_LG_K
 ) -> DataFrame:
     """Estimated distinct order ids per window over messages with a time and an order id."""
     rows = orders.where(F.col("timestamp").isNotNull() & F.col("order_id").isNotNull())
     agg = rows.groupBy(F.window("timestamp", size, slide).alias("window")).agg(
-        sketches.approx_distinct("order_id", rsd).alias("orders")
+        sketches.sketch_distinct("order_id", lg_k).alias("orders")
     )
     return agg.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "orders"

@@ -21,6 +21,21 @@ def approx_distinct(col: str | Column, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
 
 
+# log2 of the register count of per-group distinct sketches: at most 2^14
+# four-bit registers (8 KB) per group, about 0.8% relative standard error.
+GROUP_SKETCH_LG_K = 14
+
+
+def sketch_distinct(col: str | Column, lg_k: int = GROUP_SKETCH_LG_K) -> Column:
+    """Distinct count per group with an Apache DataSketches HLL sketch.
+
+    The sketch keeps exact coupons while a group is small and switches to
+    ``2^lg_k`` registers as it grows, so many small groups stay cheap and
+    every group's memory is bounded.  Nulls are ignored; an empty group is 0.
+    """
+    return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(col, lg_k)), F.lit(0)).cast("bigint")
+
+
 def approx_quantiles(
     col: str | Column, quantiles: list[float], accuracy: int = 10_000
 ) -> Column:
