@@ -197,6 +197,75 @@ STORED_EVENT_474969244 = f"""
 SELECT {_MENTION_COLS} FROM mention_index WHERE GLOBALEVENTID = 474969244
 """
 
+MENTION_DELAY_HOURS = "WITH" + _PARSED_MENTIONS + r""",
+timed AS (
+  SELECT GLOBALEVENTID,
+         CASE WHEN regexp_full_match(CAST(MentionTimeDate AS VARCHAR), '[0-9]{14}')
+              THEN try_strptime(CAST(MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S') END AS mention_ts,
+         CASE WHEN regexp_full_match(CAST(EventTimeDate AS VARCHAR), '[0-9]{14}')
+              THEN try_strptime(CAST(EventTimeDate AS VARCHAR), '%Y%m%d%H%M%S') END AS event_ts
+  FROM mentions
+)
+SELECT CAST(floor((epoch(mention_ts) - epoch(event_ts)) / 3600) AS BIGINT) AS delay_hours,
+       count(*)::BIGINT AS mentions, count(DISTINCT GLOBALEVENTID)::BIGINT AS events
+FROM timed WHERE mention_ts IS NOT NULL AND event_ts IS NOT NULL GROUP BY ALL
+"""
+
+# Order messages decoded with DuckDB's JSON type names; a field of the wrong
+# type is null, integers must fit a 32-bit quantity.
+_ORDER_ITEMS = r"""
+texts AS (SELECT msg_offset, decode(value) AS s FROM order_messages),
+docs AS (SELECT msg_offset, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM texts),
+orders AS (
+  SELECT msg_offset,
+         CASE WHEN json_type(j, '$.payload.orderId') = 'VARCHAR' THEN json_extract_string(j, '$.payload.orderId') END AS order_id,
+         CASE WHEN json_type(j, '$.payload.items') = 'ARRAY' THEN json_extract(j, '$.payload.items[*]') END AS items
+  FROM docs WHERE json_type(j) = 'OBJECT'
+),
+items AS (SELECT msg_offset, order_id, unnest(items) AS it FROM orders WHERE items IS NOT NULL),
+typed AS (
+  SELECT msg_offset, order_id,
+         CASE WHEN json_type(it, '$.title') = 'VARCHAR' THEN json_extract_string(it, '$.title') END AS Title,
+         CASE WHEN json_type(it, '$.quantity') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(it, '$.quantity') AS INTEGER) END AS Quantity
+  FROM items
+)"""
+
+TITLE_TOTALS = "WITH" + _ORDER_ITEMS + r"""
+SELECT Title, sum(Quantity)::BIGINT AS quantity, count(*)::BIGINT AS items, count(DISTINCT order_id)::BIGINT AS orders
+FROM typed GROUP BY Title
+"""
+
+CORRUPT_ORDER_MESSAGES = r"""
+WITH texts AS (SELECT msg_offset, decode(value) AS s FROM order_messages),
+docs AS (SELECT msg_offset, s, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM texts),
+checks AS (
+  SELECT msg_offset, s, j,
+         coalesce(json_type(j, '$.timestamp'), 'NULL') AS ts_t,
+         coalesce(json_type(j, '$.payload'), 'NULL') AS p_t,
+         coalesce(json_type(j, '$.payload.orderId'), 'NULL') AS o_t,
+         coalesce(json_type(j, '$.payload.items'), 'NULL') AS i_t
+  FROM docs
+),
+bad_items AS (
+  SELECT DISTINCT msg_offset FROM (
+    SELECT msg_offset, unnest(json_extract(j, '$.payload.items[*]')) AS it FROM checks WHERE i_t = 'ARRAY'
+  )
+  WHERE json_type(it) NOT IN ('OBJECT', 'NULL')
+     OR (json_type(it) = 'OBJECT' AND (coalesce(json_type(it, '$.title'), 'NULL') NOT IN ('VARCHAR', 'NULL')
+                                   OR coalesce(json_type(it, '$.quantity'), 'NULL') NOT IN ('BIGINT', 'UBIGINT', 'NULL')))
+)
+SELECT msg_offset, s AS value FROM checks
+WHERE j IS NULL OR json_type(j) <> 'OBJECT'
+   OR ts_t NOT IN ('NULL', 'BIGINT', 'UBIGINT', 'VARCHAR')
+   OR (ts_t = 'VARCHAR' AND NOT regexp_full_match(json_extract_string(j, '$.timestamp'),
+        '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})'))
+   OR p_t NOT IN ('NULL', 'OBJECT')
+   OR o_t NOT IN ('NULL', 'VARCHAR')
+   OR i_t NOT IN ('NULL', 'ARRAY')
+   OR msg_offset IN (SELECT msg_offset FROM bad_items)
+"""
+
 REFERENCE_SQL: dict[str, str] = {
     "word_count": CLEANED_WORD_COUNTS,
     "source_availability": SOURCE_STATUS,
@@ -217,4 +286,7 @@ REFERENCE_SQL: dict[str, str] = {
     "mentions_per_event": EVENT_COVERAGE,
     "duplicate_mentions": REPEATED_EVENT_DOCUMENTS,
     "mentions_lookup": STORED_EVENT_474969244,
+    "mention_delay_histogram": MENTION_DELAY_HOURS,
+    "order_title_totals": TITLE_TOTALS,
+    "order_corrupt_messages": CORRUPT_ORDER_MESSAGES,
 }
