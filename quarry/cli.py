@@ -156,9 +156,19 @@ def parser() -> argparse.ArgumentParser:
     return p
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STREAMING_COMMANDS = {"mention-ingest", "order-windows"}
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     args = parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"quarry {args.command}").getOrCreate()
+    builder = SparkSession.builder.appName(f"quarry {args.command}")
+    if args.command in STREAMING_COMMANDS:
+        # Window state of a long-running stream lives in RocksDB on local disk
+        # instead of executor memory, unless the cluster chose a provider.
+        builder = builder.config(STATE_STORE, ROCKSDB_STATE_STORE)
+    spark = builder.getOrCreate()
     args.run(spark, args)
 
 
