@@ -51,11 +51,26 @@ def expand(archives: DataFrame, with_content: bool = False, archive: str = "path
     return rows.mapInPandas(pyexec.expand_zips(with_content), MEMBER_SCHEMA)
 
 
-def member_lines(members: DataFrame) -> DataFrame:
+def expand_lines(
+    archives: DataFrame, archive: str = "path", member_suffix: str | None = None, chunk_rows: int = 10_000
+) -> DataFrame:
     """``archive, member, line_no, line`` for every line of every readable member.
 
-    Bytes are decoded as UTF-8 and split on ``\\n``; a final ``\\n`` does not
-    start another line.
+    Members are streamed inside the expanding task and emitted in batches of
+    ``chunk_rows`` lines, so a very large member never has to fit in memory as
+    one value.  With ``member_suffix`` only matching members are read.
+    """
+    rows = archives.select(F.col(archive).alias("archive"), "content")
+    return rows.mapInPandas(
+        pyexec.expand_zip_lines(chunk_rows, member_suffix), "archive string, member string, line_no long, line string"
+    )
+
+
+def member_lines(members: DataFrame) -> DataFrame:
+    """``archive, member, line_no, line`` for every line of stored member bytes.
+
+    For members already stored with their content; bytes are decoded as UTF-8
+    and split on ``\\n`` in the JVM; a final ``\\n`` does not start another line.
     """
     readable = members.where(F.col("error").isNull() & F.col("member").isNotNull())
     return readable.select(

@@ -101,6 +101,52 @@ def expand_zips(with_content: bool) -> Callable[[Iterator[pd.DataFrame]], Iterat
     return run
 
 
+def expand_zip_lines(
+    chunk_rows: int, suffix: str | None
+) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Stream the ``\\n``-separated lines of every readable member of each archive.
+
+    Output ``archive, member, line_no, line``.  Members are read as streams,
+    so memory stays bounded by ``chunk_rows`` lines whatever the member size.
+    A final ``\\n`` does not start another line; invalid UTF-8 is replaced.
+    Unreadable archives and directory entries give nothing; with ``suffix``
+    only members whose name ends with it are read.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for name, content in zip(pdf["archive"], pdf["content"]):
+                archive, error = _zip_members(bytes(content)) if content is not None else (None, "no content")
+                if archive is None:
+                    continue
+                for info in archive.infolist():
+                    if info.is_dir() or (suffix is not None and not info.filename.endswith(suffix)):
+                        continue
+                    rows: list[tuple[int, str]] = []
+                    with archive.open(info) as member:
+                        for number, raw in enumerate(member, start=1):
+                            text = raw[:-1] if raw.endswith(b"\n") else raw
+                            rows.append((number, text.decode("utf-8", errors="replace")))
+                            if len(rows) >= chunk_rows:
+                                yield _line_frame(name, info.filename, rows)
+                                rows = []
+                    if rows:
+                        yield _line_frame(name, info.filename, rows)
+
+    return run
+
+
+def _line_frame(archive: str, member: str, rows: list[tuple[int, str]]) -> pd.DataFrame:
+    return pd.DataFrame(
+        {
+            "archive": [archive] * len(rows),
+            "member": [member] * len(rows),
+            "line_no": pd.array([r[0] for r in rows], dtype="int64"),
+            "line": [r[1] for r in rows],
+        }
+    )
+
+
 def fetch_urls(timeout: float, keep_body: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """GET each ``url``; output ``url, status, content, error``.
 

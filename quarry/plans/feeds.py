@@ -131,8 +131,7 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def archive_member_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Text lines of the members of every readable listed archive."""
-    members = arc.expand(arc.listed_archives(mirror(spark, folder)), with_content=True)
-    return arc.member_lines(members)
+    return arc.expand_lines(arc.listed_archives(mirror(spark, folder)))
 
 
 def archive_expansion(spark: SparkSession, folder: str, sink: str | None = None) -> DataFrame:
@@ -156,8 +155,9 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
     payloads = download_archives(spark, folder, root)
     readable = payloads.where(F.col("status") == 200).select(F.col("url").alias("archive"), "content")
     arc.expand(readable, archive="archive", with_content=True).write.mode("overwrite").parquet(f"{root}/members")
-    members = spark.read.parquet(f"{root}/members").where(F.col("member").endswith(".CSV"))
-    lines = arc.member_lines(members).select(F.col("archive").alias("url"), "member", "line_no", "line")
+    lines = arc.expand_lines(readable, archive="archive", member_suffix=".CSV").select(
+        F.col("archive").alias("url"), "member", "line_no", "line"
+    )
     parsed = men.parse_mention_lines(lines, keep=("url", "member", "line_no"))
     parsed.where(F.col("reason").isNotNull()).select("url", "member", "line_no", "line", "reason").write.mode(
         "overwrite"

@@ -95,6 +95,10 @@ def test_archive_listing_and_expansion(spark):
         ("good.zip", "a.CSV", 2, "x\r"),
         ("same.zip", "a.CSV", 1, "other"),
     ]
+    streamed = sorted((r.archive.split("/")[-1], r.member, r.line_no, r.line) for r in arc.expand_lines(listed, chunk_rows=1).collect())
+    assert streamed == lines
+    only_csv = {r.member for r in arc.expand_lines(listed, member_suffix=".CSV").collect()}
+    assert only_csv == {"a.CSV"}
 
 
 def test_mirror_resolution_picks_latest_copy(spark):
@@ -164,3 +168,118 @@ def test_feed_jobs_agree(spark, odd):
         assert (stored[url].length, stored[url].md5) == (r.length, r.md5)
     members = plans.archive_expansion(spark, odd)
     assert members.count() == plans.archive_members(spark, odd).count()
+
+
+def _brute_int(text, bits):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None, text is not None
+    v = int(text)
+    ok = -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
+    return (v if ok else None), not ok
+
+
+def _brute_mention(line):
+    """Validate one mention line in plain Python: (row or None)."""
+    import re
+
+    f = line.split("\t")
+    if len(f) != 16 or f[0] == "":
+        return None
+    raw = [x if x != "" else None for x in f]
+    out = []
+    for i, r in enumerate(raw):
+        if i in (4, 5, 14, 15):
+            out.append(r)
+        elif i == 13:
+            if r is None:
+                out.append(None)
+            elif re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", r):
+                out.append(float(r))
+            else:
+                return None
+        else:
+            v, bad = _brute_int(r, 64 if i < 3 else 32)
+            if bad:
+                return None
+            out.append(v)
+    return tuple(out)
+
+
+def test_end_to_end_against_plain_python(spark, odd):
+    from conftest import normalise, rows_of
+
+    lines = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{odd}/manifest_lines.parquet").collect())
+    first_line: dict = {}
+    for no, line in lines:
+        f = line.split(" ")
+        if line == "" or len(f) > 3:
+            continue
+        url = f[2] if len(f) > 2 and f[2] != "" else None
+        if url is not None and url.split("/")[-1].endswith("mentions.CSV.zip"):
+            first_line.setdefault(url, no)
+    best: dict = {}
+    for r in spark.read.parquet(f"{odd}/feed_archives.parquet").collect():
+        name = r.path.split("/")[-1]
+        if name not in best or (r.modificationTime, r.path) > (best[name][0], best[name][1]):
+            best[name] = (r.modificationTime, r.path, bytes(r.content))
+    table = {r.GLOBALEVENTID: tuple(r) for r in spark.read.parquet(f"{odd}/mention_index.parquet").collect()}
+    order = [2, 5] + [i for i in range(16) if i not in (2, 5)]
+
+    def key(row):
+        return tuple((row[i] is not None, row[i].encode() if isinstance(row[i], str) else row[i]) for i in order)
+
+    for url, _ in sorted(first_line.items(), key=lambda kv: kv[1]):
+        hit = best.get(url.split("/")[-1])
+        if hit is None:
+            continue
+        try:
+            z = zipfile.ZipFile(io.BytesIO(hit[2]))
+            if z.testzip() is not None:
+                continue
+        except Exception:
+            continue
+        winners: dict = {}
+        for info in z.infolist():
+            if info.is_dir() or not info.filename.endswith(".CSV"):
+                continue
+            text = z.read(info).decode("utf-8", errors="replace")
+            body = text[:-1] if text.endswith("\n") else text
+            for line in body.split("\n") if text else []:
+                row = _brute_mention(line)
+                if row is not None and (row[0] not in winners or key(row) > key(winners[row[0]])):
+                    winners[row[0]] = row
+        table.update(winners)
+    expected = sorted((tuple(normalise(v) for v in r) for r in table.values()), key=repr)
+    assert rows_of(plans.mentions_end_to_end(spark, odd)) == expected
+
+
+def test_archive_members_against_plain_python(spark, odd):
+    expected_members, expected_lines = set(), set()
+    for r in spark.read.parquet(f"{odd}/feed_archives.parquet").collect():
+        parts = r.path.split("/")
+        name = parts[-1]
+        listed = (len(parts) == 5 and parts[0] == "feeds" and name.endswith(".zip") and not name.startswith(("_", ".")))
+        if not listed:
+            continue
+        try:
+            z = zipfile.ZipFile(io.BytesIO(bytes(r.content)))
+            ok = z.testzip() is None
+        except Exception:
+            ok = False
+        if not ok:
+            expected_members.add((r.path, None, None, None, True))
+            continue
+        for info in z.infolist():
+            if info.is_dir():
+                continue
+            data = z.read(info)
+            expected_members.add((r.path, info.filename, len(data), hashlib.md5(data).hexdigest(), False))
+            text = data.decode("utf-8", errors="replace")
+            body = text[:-1] if text.endswith("\n") else text
+            for i, line in enumerate(body.split("\n") if text else [], start=1):
+                expected_lines.add((r.path, info.filename, i, line))
+    got = {(r.archive, r.member, r.size, r.md5, r.error is not None) for r in plans.archive_members(spark, odd).collect()}
+    assert got == expected_members
+    assert {tuple(r) for r in plans.archive_member_lines(spark, odd).collect()} == expected_lines
