@@ -172,3 +172,31 @@ def test_approx_orders_within_bound(spark, sf001):
     got = {r.window_start: r.orders for r in plans.approx_distinct_orders_per_window(spark, sf001).collect()}
     assert got.keys() == exact.keys()
     assert all(abs(got[w] - len(s)) <= max(1, 0.05 * len(s)) for w, s in exact.items())
+
+
+def test_windows_and_delays_against_plain_python(spark, odd):
+    items = plans.items(spark, odd).collect()
+    epoch = dt.datetime(1970, 1, 1)
+    sliding: dict = {}
+    tumbling: dict = {}
+    for it in items:
+        if it.timestamp is None:
+            continue
+        us = int((it.timestamp - epoch) / dt.timedelta(microseconds=1))
+        last = us // 3_000_000 * 3_000_000
+        for start in range(last, last - 12_000_000, -3_000_000):
+            if start <= us < start + 10_000_000:
+                key = (epoch + dt.timedelta(microseconds=start), it.Title)
+                prev = sliding.get(key, "absent")
+                sliding[key] = it.Quantity if prev in ("absent", None) else prev + (it.Quantity or 0)
+        tkey = (epoch + dt.timedelta(microseconds=us // 10_000_000 * 10_000_000), it.Title)
+        prev = tumbling.get(tkey, "absent")
+        tumbling[tkey] = it.Quantity if prev in ("absent", None) else prev + (it.Quantity or 0)
+    assert {(r.window_start, r.Title): r["count"] for r in plans.order_windows(spark, odd).collect()} == sliding
+    assert {(r.window_start, r.Title): r["count"] for r in plans.order_tumbling_windows(spark, odd).collect()} == tumbling
+    delays: dict = {}
+    for r in plans.messages(spark, odd).transform(lambda m: ops.decode_orders(m, keep=("msg_time",))).collect():
+        if r.timestamp is not None:
+            d = int((r.msg_time - r.timestamp) / dt.timedelta(microseconds=1)) // 1_000_000
+            delays[d] = delays.get(d, 0) + 1
+    assert {r.delay_s: r.messages for r in plans.order_arrival_delay(spark, odd).collect()} == delays
