@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.files import base_name, body_length, body_md5
+from quarry.functions.files import base_name, body_length, body_md5, text_lines_of
 
 MANIFEST_FIELDS = ("id", "number", "url")
 MENTIONS_ARCHIVE_SUFFIX = "mentions.CSV.zip"
@@ -20,6 +20,17 @@ def _fields(line: str = "line") -> Column:
     return F.split(F.col(line), " ", -1)
 
 
+def manifest_lines_from_bodies(fetched: DataFrame) -> DataFrame:
+    """``line_no, line`` of master lists fetched as bodies (``content`` of a 200 answer).
+
+    For a list published at an address: fetch it with
+    :func:`quarry.operators.fetch.fetch_http`, then parse these lines.
+    """
+    ok = fetched.where(F.col("status") == 200)
+    exploded = ok.select(F.posexplode(text_lines_of("content")).alias("_pos", "line"))
+    return exploded.select((F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
 def parse_manifest(lines: DataFrame) -> DataFrame:
     """``line_no, id, number, url`` for every non-empty line with at most three fields.
 

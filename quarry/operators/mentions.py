@@ -183,8 +183,11 @@ def upsert_batches(
         batches = batches.distinct()
         if batches.isEmpty():
             return None
-        winners = latest_per_key(fresh, MENTION_KEY, batch_order)
-        return table.replace_rows(winners, batches)
+        winners = latest_per_key(fresh, MENTION_KEY, batch_order).persist()
+        try:
+            return table.replace_rows(winners, batches)
+        finally:
+            winners.unpersist()
     finally:
         fresh.unpersist()
 

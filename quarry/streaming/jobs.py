@@ -62,7 +62,13 @@ def publish_updates(
     def merge(df: DataFrame, epoch_id: int) -> None:
         if _epoch_done(table, epoch_id):
             return
-        table.replace_rows(df, _epoch_batch(df, epoch_id))
+        # The changed rows are read twice (size check and merge); keep them
+        # instead of re-running the micro-batch.
+        changed = df.persist()
+        try:
+            table.replace_rows(changed, _epoch_batch(df, epoch_id))
+        finally:
+            changed.unpersist()
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _triggered(writer, trigger).start()
@@ -103,9 +109,19 @@ def order_windows_stream(
     ``complete`` re-emits every window each trigger, sorted by window start,
     and counts late items; ``update`` emits changed windows and ``append``
     emits a window once the watermark closes it; both drop items later than
-    the watermark and let Spark evict closed windows from state.
+    the watermark and let Spark evict closed windows from state.  ``sink``
+    ``"console"`` prints each trigger's output untruncated instead of storing it.
     """
     windows = order_windows(messages, watermark)
+    if sink == "console":
+        ordered = windows.orderBy("window_start", "Title") if mode == "complete" else windows
+        writer = (
+            ordered.writeStream.outputMode(mode)
+            .format("console")
+            .option("truncate", "false")
+            .option("checkpointLocation", checkpoint)
+        )
+        return _triggered(writer, trigger).start()
     if mode == "complete":
         return publish_complete(windows.orderBy("window_start", "Title"), sink, checkpoint, trigger)
     if mode == "update":

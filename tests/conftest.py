@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import sys
 import tempfile
@@ -56,14 +55,3 @@ def odd() -> str:
 @pytest.fixture()
 def tmp_folder(tmp_path) -> str:
     return str(tmp_path)
-
-
-def normalise(value):
-    if isinstance(value, float):
-        return round(value, 9) if not math.isnan(value) else "nan"
-    return value
-
-
-def rows_of(df) -> list[tuple]:
-    """Rows as sorted tuples (order-free comparison; floats rounded)."""
-    return sorted((tuple(normalise(v) for v in r) for r in df.collect()), key=repr)

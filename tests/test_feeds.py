@@ -208,7 +208,7 @@ def _brute_mention(line):
 
 
 def test_end_to_end_against_plain_python(spark, odd):
-    from conftest import normalise, rows_of
+    from helpers import normalise, rows_of
 
     lines = sorted((r.line_no, r.line) for r in spark.read.parquet(f"{odd}/manifest_lines.parquet").collect())
     first_line: dict = {}
@@ -283,3 +283,13 @@ def test_archive_members_against_plain_python(spark, odd):
     got = {(r.archive, r.member, r.size, r.md5, r.error is not None) for r in plans.archive_members(spark, odd).collect()}
     assert got == expected_members
     assert {tuple(r) for r in plans.archive_member_lines(spark, odd).collect()} == expected_lines
+
+
+def test_manifest_from_fetched_body(spark, tmp_folder):
+    path = os.path.join(tmp_folder, "masterfilelist.txt")
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("10 aa http://h/1.mentions.CSV.zip\n\n1 2 3 4\n")
+    fetched = fetch_http(spark.createDataFrame([(f"file://{path}",)], "url string"))
+    lines = man.manifest_lines_from_bodies(fetched)
+    assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [(1, "10 aa http://h/1.mentions.CSV.zip"), (2, ""), (3, "1 2 3 4")]
+    assert [tuple(r) for r in man.parse_manifest(lines).collect()] == [(1, "10", "aa", "http://h/1.mentions.CSV.zip")]

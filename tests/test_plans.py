@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import rows_of
+from helpers import rows_of
 
 from quarry.operators import mentions as men
 from quarry.operators.joins import MAX_ROWS_SETTING

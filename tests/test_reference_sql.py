@@ -6,7 +6,7 @@ import os
 
 import duckdb
 import pytest
-from conftest import rows_of
+from helpers import rows_of
 
 from quarry.plans import feeds, mentions, orders, text
 from quarry.plans.reference_sql import REFERENCE_SQL
@@ -44,7 +44,7 @@ def duckdb_rows(folder: str, sql: str) -> list[tuple]:
         if name.endswith(".parquet"):
             con.execute(f"CREATE VIEW {name[:-8]} AS SELECT * FROM read_parquet('{folder}/{name}')")
     rows = con.execute(sql).fetchall()
-    from conftest import normalise
+    from helpers import normalise
 
     return sorted((tuple(normalise(v) for v in r) for r in rows), key=repr)
 

@@ -8,7 +8,7 @@ import os
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from conftest import rows_of
+from helpers import rows_of
 
 from quarry.operators import mentions as men
 from quarry.operators import orders as ords
@@ -139,3 +139,11 @@ def test_incremental_mentions_equal_batch_upsert(spark, tmp_folder, odd):
 
     expected = mention_stats.volume_by_bucket(men.valid_mentions(lines), detail=False)
     assert rows_of(KeyedTable(spark, f"{root}/volume", ["bucket_start"]).read()) == rows_of(expected)
+
+
+def test_console_sink_runs(spark, tmp_folder):
+    land(f"{tmp_folder}/in", 0, message_table([order_at(0, 2), order_at(5, 1)], 0))
+    source = streams.message_stream(spark, f"{tmp_folder}/in")
+    query = jobs.order_windows_stream(source, "console", f"{tmp_folder}/cp", "complete")
+    query.awaitTermination()
+    assert query.exception() is None

@@ -6,7 +6,7 @@ import glob
 import os
 
 import brute
-from conftest import rows_of
+from helpers import rows_of
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
