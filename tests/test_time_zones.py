@@ -1,0 +1,28 @@
+"""Results are instants and UTC days, whatever the session time zone."""
+
+from __future__ import annotations
+
+from helpers import rows_of
+
+from quarry.plans import mentions, orders
+
+
+def test_time_jobs_ignore_the_session_time_zone(spark, odd):
+    jobs = [
+        mentions.mention_volume_15min,
+        mentions.mentions_per_source_day,
+        mentions.top_sources_per_day,
+        mentions.mention_delay_histogram,
+        mentions.late_mention_files,
+        orders.order_windows,
+        orders.order_items,
+        orders.order_arrival_delay,
+    ]
+    in_utc = [rows_of(job(spark, odd)) for job in jobs]
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        elsewhere = [rows_of(job(spark, odd)) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert in_utc == elsewhere
