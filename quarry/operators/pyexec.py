@@ -16,31 +16,44 @@ import zipfile
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def misra_gries(k: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def misra_gries(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Per-partition Misra-Gries summary of column ``value`` with ``k`` counters.
 
+    Each Arrow batch is reduced to exact value counts in Arrow, then merged
+    into the summary; when it holds more than ``k`` values, the (k+1)-th
+    largest count is subtracted from all and non-positive counters dropped.
     Emits ``value, count`` rows for the surviving counters and one row with a
     null value whose count is the number of rows seen.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")
         seen = 0
-        for pdf in batches:
-            values = pdf["value"]
-            seen += len(values)
-            summary = summary.add(values.value_counts(), fill_value=0)
+        for batch in batches:
+            column = batch.column(0)
+            seen += len(column) - column.null_count
+            counted = pc.value_counts(column.drop_null())
+            if len(counted) == 0:
+                continue
+            counts = pd.Series(
+                counted.field("counts").to_numpy(zero_copy_only=False),
+                index=counted.field("values").to_pylist(),
+                dtype="int64",
+            )
+            summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"value": summary.index.astype(object), "count": summary.values.astype("int64")})
-        yield out
-        yield pd.DataFrame({"value": [None], "count": [seen]})
+        values = pa.array(list(summary.index) + [None], pa.string())
+        totals = pa.array(list(summary.values) + [seen], pa.int64())
+        yield pa.RecordBatch.from_arrays([values, totals], names=["value", "count"])
 
     return run
 

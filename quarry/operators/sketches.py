@@ -52,7 +52,7 @@ def heavy_hitters(
     """Values whose frequency may reach ``support`` of all rows, with estimated counts.
 
     Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
-    counters, fed with exact counts of each Arrow batch.  Summaries are
+    counters, fed with exact counts of each Arrow batch (``mapInArrow``).  Summaries are
     mergeable, so summing them per value gives, for every value, an estimate
     ``c - error * N <= estimate <= c``.  Reported are the values with
     ``estimate >= (support - error) * N``: every value at ``support`` or above,
@@ -63,7 +63,7 @@ def heavy_hitters(
     summaries = (
         df.select(F.col(col).cast("string").alias("value"))
         .where(F.col("value").isNotNull())
-        .mapInPandas(pyexec.misra_gries(k), "value string, count long")
+        .mapInArrow(pyexec.misra_gries(k), "value string, count long")
         .groupBy("value")
         .agg(F.sum("count").alias("count"))
         .persist()
