@@ -23,9 +23,7 @@ def status_columns(found: Column, missing_error: str = "not found") -> list[Colu
     return [
         status.alias("status"),
         (status == 200).alias("available"),
-        F.when(status == 200, F.lit(None).cast("string"))
-        .otherwise(F.concat(F.lit(f"HTTP 404: {missing_error}")))
-        .alias("error"),
+        F.when(status == 200, F.lit(None).cast("string")).otherwise(F.lit(f"HTTP 404: {missing_error}")).alias("error"),
     ]
 
 
@@ -33,8 +31,9 @@ def availability_by_key(requests: DataFrame, served: DataFrame, key: str) -> Dat
     """Mark each request row available when ``served`` holds at least one row with its key.
 
     ``served`` is reduced to its distinct keys before the join, so a key that
-    holds most of the served rows costs one row.  Requests keep all columns and
-    gain ``status, available, error``.
+    holds most of the served rows costs one row; the keys are broadcast when a
+    bounded count shows they are few.  Requests keep all columns and gain
+    ``status, available, error``.
     """
     keys = served.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_served", F.lit(True))
     joined = join_small(requests, keys, key, "left")

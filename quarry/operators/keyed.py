@@ -8,8 +8,8 @@ already logged is skipped, which makes replays and re-run micro-batches
 harmless.  One writer at a time is assumed.
 
 Merging a batch into the stored rows is an anti-join plus a union: the stored
-table is scanned, never aggregated, and when the batch is small adaptive
-execution broadcasts it so the stored side is not shuffled.
+table is scanned, never aggregated, and the batch's keys are broadcast when a
+bounded count shows they are few, so the stored side is not shuffled.
 """
 
 from __future__ import annotations
