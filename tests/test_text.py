@@ -193,3 +193,24 @@ def test_checked_token_count_counts_available_sources_only(spark, odd):
     status = plans.source_availability(spark, odd)
     assert status.count() == spark.read.parquet(f"{odd}/text_sources.parquet").count()
     assert status.where(~F.col("available") & F.col("error").isNull()).count() == 0
+
+
+def test_csv_report_order_over_many_ranges(spark, tmp_folder):
+    import random
+
+    rng = random.Random(7)
+    rows = [(f"w{rng.randrange(10**6):06d}", rng.randrange(50)) for _ in range(20000)]
+    df = spark.createDataFrame(rows, "word string, count bigint").repartition(13)
+    path = os.path.join(tmp_folder, "big-report")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "17")
+    try:
+        write_sorted_csv(df, path, plans.by_count_then_word())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    parts = glob.glob(os.path.join(path, "part-*.csv"))
+    assert len(parts) == 1
+    body = open(parts[0], encoding="utf-8").read().splitlines()
+    expected = sorted(rows, key=lambda r: (-r[1], r[0]))
+    assert body[0] == "word,count"
+    assert [tuple((w, int(c))) for w, c in (line.split(",") for line in body[1:])] == expected
