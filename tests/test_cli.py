@@ -51,3 +51,20 @@ def test_manifest_expand_and_mention_load(spark, tmp_folder):
     stored = KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()
     assert [r.GLOBALEVENTID for r in stored] == [474969244]
     assert spark.read.parquet(f"{tmp_folder}/table-rejects").count() == 1
+
+
+def test_download_over_file_urls(spark, tmp_folder):
+    os.makedirs(f"{tmp_folder}/served", exist_ok=True)
+    with open(f"{tmp_folder}/served/1.mentions.CSV.zip", "wb") as f:
+        f.write(b"zip bytes")
+    write(
+        f"{tmp_folder}/list.txt",
+        f"9 aa file://{tmp_folder}/served/1.mentions.CSV.zip\n"
+        f"9 bb file://{tmp_folder}/served/2.mentions.CSV.zip\n"
+        f"9 cc file://{tmp_folder}/served/3.export.CSV.zip\n",
+    )
+    main(["manifest-snapshot", "--source", f"{tmp_folder}/list.txt", "--sink", f"{tmp_folder}/manifest"])
+    main(["download", "--manifest", f"{tmp_folder}/manifest", "--sink", f"{tmp_folder}/payloads", "--partitions", "2"])
+    got = {r.file_name: (r.status, bytes(r.content) if r.content else None, r.error is None)
+           for r in spark.read.parquet(f"{tmp_folder}/payloads").collect()}
+    assert got == {"1.mentions.CSV.zip": (200, b"zip bytes", True), "2.mentions.CSV.zip": (404, None, False)}
