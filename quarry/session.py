@@ -22,7 +22,15 @@ def work_root(spark: SparkSession) -> str:
     a cluster session raises, because a machine-local folder would not be seen
     by the executors.
     """
-    sc = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        return configured.rstrip("/")
+    try:
+        sc = spark.sparkContext
+    except Exception:
+        sc = None  # a remote (Connect) session exposes only its configuration
+    if sc is None:
+        raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder on a shared file system")
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
