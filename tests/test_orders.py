@@ -138,21 +138,26 @@ def test_title_totals_and_top_titles(spark, odd):
         totals[r.Title] = (q, n + 1, orders)
     got = {r.Title: (r.quantity, r["items"], r.orders) for r in plans.order_title_totals(spark, odd).collect()}
     assert got == {t: (q, n, len(o)) for t, (q, n, o) in totals.items()}
-    top = plans.top_titles_per_window(spark, odd).collect()
-    assert all(1 <= r.rank <= 3 and r.Title is not None for r in top)
-    windows = {}
-    for r in plans.order_windows(spark, odd).where("Title is not null").collect():
-        windows.setdefault(r.window_start, []).append(r)
-    for r in top:
-        sums = {}
-        for it in items:
-            if it.Title is not None and it.Quantity is not None and it.timestamp is not None:
-                start = r.window_start
-                if start <= it.timestamp < start + dt.timedelta(seconds=10):
-                    sums[it.Title] = sums.get(it.Title, 0) + it.Quantity
-        ranked = sorted(sums.items(), key=lambda kv: (-kv[1], kv[0].encode()))
-        assert ranked[r.rank - 1] == (r.Title, r["count"])
-        break
+    epoch = dt.datetime(1970, 1, 1)
+    sums: dict = {}
+    for it in items:
+        if it.Title is None or it.Quantity is None or it.timestamp is None:
+            continue
+        us = int((it.timestamp - epoch) / dt.timedelta(microseconds=1))
+        last = us // 3_000_000 * 3_000_000
+        for start in range(last, last - 12_000_000, -3_000_000):
+            if start <= us < start + 10_000_000:
+                key = (epoch + dt.timedelta(microseconds=start), it.Title)
+                sums[key] = sums.get(key, 0) + it.Quantity
+    per_window: dict = {}
+    for (start, title), total in sums.items():
+        per_window.setdefault(start, []).append((-total, title.encode(), title, total))
+    expected = sorted(
+        (start, i + 1, title, total)
+        for start, entries in per_window.items()
+        for i, (_, _, title, total) in enumerate(sorted(entries)[:3])
+    )
+    assert sorted(tuple(r) for r in plans.top_titles_per_window(spark, odd).collect()) == expected
 
 
 def test_arrival_delay(spark):
