@@ -58,7 +58,9 @@ def first_landings(lines: DataFrame, suffix: str | None = ".CSV") -> DataFrame:
 
     Replays are rare, so the lines are anti-joined with the replay landings:
     not at all when there are none, through a broadcast when their count is
-    checked small, and through a shuffle join otherwise.
+    checked small, and through a shuffle join otherwise.  The count runs a
+    small job, so ``lines`` is a batch DataFrame or one streaming micro-batch
+    (as in :mod:`quarry.streaming.jobs`).
     """
     if suffix is not None:
         lines = lines.where(is_csv_file("file_name", suffix))
