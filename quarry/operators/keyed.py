@@ -115,6 +115,15 @@ class KeyedTable(SnapshotTable):
         self.keys = list(keys)
         self.null_keys = null_keys
 
+    def commit(self, state: DataFrame, batches: DataFrame | None = None) -> int:
+        """Write ``state`` sorted by key inside each file, then log ``batches``.
+
+        The sort is local to each task (no shuffle); it keeps each Parquet row
+        group's key range narrow, so a pushed-down key lookup skips almost all
+        row groups.
+        """
+        return super().commit(state.sortWithinPartitions(*self.keys), batches)
+
     def replace_rows(self, winners: DataFrame, batches: DataFrame) -> int:
         """New version where each key of ``winners`` replaces the stored row whole.
 
