@@ -147,3 +147,39 @@ def test_console_sink_runs(spark, tmp_folder):
     query = jobs.order_windows_stream(source, "console", f"{tmp_folder}/cp", "complete")
     query.awaitTermination()
     assert query.exception() is None
+
+
+def landed_table(rows: list[tuple[str, dt.datetime, int, str]]) -> pa.Table:
+    return pa.table(
+        {
+            "file_name": [r[0] for r in rows],
+            "landed_at": pa.array([r[1] for r in rows], pa.timestamp("us", tz="UTC")),
+            "line_no": pa.array([r[2] for r in rows], pa.int32()),
+            "line": [r[3] for r in rows],
+        }
+    )
+
+
+def mention_line(key: str, mention_time: str, ident: str) -> str:
+    return "\t".join([key, "20261130000000", mention_time, "1", "s.example", ident, "1", "-1", "-1", "1", "1", "1", "1", "0.5", "", ""])
+
+
+def test_replay_in_a_later_micro_batch_is_ignored(spark, tmp_folder):
+    t0 = dt.datetime(2026, 12, 1, 10, 20, tzinfo=dt.timezone.utc)
+    name = "20261201100000.f0001.mentions.CSV"
+    land(f"{tmp_folder}/in", 0, landed_table([(name, t0, 1, mention_line("7", "20261201100000", "first"))]))
+    land(f"{tmp_folder}/in", 1, landed_table([("20261201101500.f0001.mentions.csv", t0, 1, mention_line("8", "20261201101500", "lower"))]))
+    # the same file lands again later with different content; it must be ignored
+    land(f"{tmp_folder}/in", 2, landed_table([(name, t0 + dt.timedelta(hours=2), 1, mention_line("7", "20261202000000", "replay"))]))
+    seed = spark.createDataFrame([], "GLOBALEVENTID bigint, EventTimeDate bigint, MentionTimeDate bigint, MentionType int, "
+                                     "MentionSourceName string, MentionIdentifier string, SentenceID int, Actor1CharOffset int, "
+                                     "Actor2CharOffset int, ActionCharOffset int, InRawText int, Confidence int, MentionDocLen int, "
+                                     "MentionDocTone double, MentionDocTranslationInfo string, Extras string")
+    source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
+    jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW).awaitTermination()
+    got = [(r.GLOBALEVENTID, r.MentionIdentifier) for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()]
+    assert got == [(7, "first")]
+    source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
+    jobs.mention_volume_stream(source, f"{tmp_folder}/volume", f"{tmp_folder}/vcp").awaitTermination()
+    volume = [(r.bucket_start, r.mentions) for r in KeyedTable(spark, f"{tmp_folder}/volume", ["bucket_start"]).read().collect()]
+    assert volume == [(dt.datetime(2026, 12, 1, 10, 0), 1)]
