@@ -23,37 +23,46 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def misra_gries(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Per-partition Misra-Gries summary of column ``value`` with ``k`` counters.
-
-    Each Arrow batch is reduced to exact value counts in Arrow, then merged
-    into the summary; when it holds more than ``k`` values, the (k+1)-th
-    largest count is subtracted from all and non-positive counters dropped.
-    Emits ``value, count`` rows for the surviving counters and one row with a
-    null value whose count is the number of rows seen.
+def misra_gries(k: int, weighted: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Misra-Gries summary with ``k`` counters of the rows a task receives.
+
+    Input column ``value`` (one row per occurrence), or with ``weighted`` the
+    rows ``value, count`` of earlier summaries, where a null value carries a
+    number of rows seen.  Each Arrow batch is reduced to exact counts, merged
+    into the summary, and when it holds more than ``k`` values the (k+1)-th
+    largest count is subtracted from all and non-positive counters dropped;
+    merging summaries this way keeps the error bound of the whole input.
+    Emits ``value, count`` for the surviving counters and one row with a null
+    value whose count is the number of rows seen.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = pd.Series(dtype="int64")
         seen = 0
         for batch in batches:
-            column = batch.column(0)
-            seen += len(column) - column.null_count
-            counted = pc.value_counts(column.drop_null())
-            if len(counted) == 0:
+            if weighted:
+                frame = batch.to_pandas()
+                totals = frame["value"].isna()
+                seen += int(frame.loc[totals, "count"].sum())
+                counts = frame.loc[~totals].groupby("value")["count"].sum()
+            else:
+                column = batch.column(0)
+                seen += len(column) - column.null_count
+                counted = pc.value_counts(column.drop_null())
+                counts = pd.Series(
+                    counted.field("counts").to_numpy(zero_copy_only=False),
+                    index=counted.field("values").to_pylist(),
+                    dtype="int64",
+                )
+            if len(counts) == 0:
                 continue
-            counts = pd.Series(
-                counted.field("counts").to_numpy(zero_copy_only=False),
-                index=counted.field("values").to_pylist(),
-                dtype="int64",
-            )
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > k:
                 cut = summary.nlargest(k + 1).iloc[-1]
                 summary = summary[summary > cut] - cut
         values = pa.array(list(summary.index) + [None], pa.string())
-        totals = pa.array(list(summary.values) + [seen], pa.int64())
-        yield pa.RecordBatch.from_arrays([values, totals], names=["value", "count"])
+        totals_out = pa.array(list(summary.values) + [seen], pa.int64())
+        yield pa.RecordBatch.from_arrays([values, totals_out], names=["value", "count"])
 
     return run
 

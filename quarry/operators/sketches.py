@@ -48,26 +48,30 @@ def heavy_hitters(
     col: str,
     support: float = 0.001,
     error: float = 0.00025,
+    merge_partitions: int = 64,
 ) -> DataFrame:
     """Values whose frequency may reach ``support`` of all rows, with estimated counts.
 
     Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
-    counters, fed with exact counts of each Arrow batch (``mapInArrow``).  Summaries are
-    mergeable, so summing them per value gives, for every value, an estimate
+    counters, fed with exact counts of each Arrow batch (``mapInArrow``).  The
+    partition summaries are shuffled into at most ``merge_partitions`` groups
+    and reduced again to ``k`` counters each (summaries are mergeable), so
+    the final summary has at most ``merge_partitions * k`` rows however large
+    the input.  Summing them per value gives, for every value, an estimate
     ``c - error * N <= estimate <= c``.  Reported are the values with
     ``estimate >= (support - error) * N``: every value at ``support`` or above,
-    and none below ``support - 2 * error``.  Memory per task is ``O(k)`` and
-    the shuffle moves at most ``k`` rows per partition.
+    and none below ``support - 2 * error``.  Memory per task is ``O(k)``.
     """
     k = math.ceil(1 / error)
-    summaries = (
+    partial = (
         df.select(F.col(col).cast("string").alias("value"))
         .where(F.col("value").isNotNull())
         .mapInArrow(pyexec.misra_gries(k), "value string, count long")
-        .groupBy("value")
-        .agg(F.sum("count").alias("count"))
-        .persist()
     )
+    merged = partial.repartition(merge_partitions).mapInArrow(
+        pyexec.misra_gries(k, weighted=True), "value string, count long"
+    )
+    summaries = merged.groupBy("value").agg(F.sum("count").alias("count")).persist()
     # The row with a null value carries the number of rows seen, N.
     total = summaries.where(F.col("value").isNull()).select("count").first()
     n = int(total[0]) if total and total[0] is not None else 0
@@ -75,4 +79,3 @@ def heavy_hitters(
     return summaries.where(F.col("value").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
         F.col("value").alias(col), F.col("count").cast(T.LongType()).alias("count")
     )
-

@@ -214,3 +214,24 @@ def test_csv_report_order_over_many_ranges(spark, tmp_folder):
     expected = sorted(rows, key=lambda r: (-r[1], r[0]))
     assert body[0] == "word,count"
     assert [tuple((w, int(c))) for w, c in (line.split(",") for line in body[1:])] == expected
+
+
+def test_heavy_hitters_merge_keeps_the_bound(spark):
+    import random
+    from collections import Counter
+
+    rng = random.Random(11)
+    values = [f"hot{rng.randrange(5)}" for _ in range(3000)] + [f"v{rng.randrange(4000)}" for _ in range(7000)]
+    rng.shuffle(values)
+    df = spark.createDataFrame([(v,) for v in values], "word string").repartition(23)
+    support, error = 0.02, 0.01
+    got = {r.word: r["count"] for r in sketches.heavy_hitters(df, "word", support, error, merge_partitions=3).collect()}
+    exact = Counter(values)
+    n = len(values)
+    for w, c in exact.items():
+        if c >= support * n:
+            assert w in got
+        if c < (support - 2 * error) * n:
+            assert w not in got
+    for w, est in got.items():
+        assert exact[w] - error * n <= est <= exact[w]
