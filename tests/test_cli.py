@@ -68,3 +68,53 @@ def test_download_over_file_urls(spark, tmp_folder):
     got = {r.file_name: (r.status, bytes(r.content) if r.content else None, r.error is None)
            for r in spark.read.parquet(f"{tmp_folder}/payloads").collect()}
     assert got == {"1.mentions.CSV.zip": (200, b"zip bytes", True), "2.mentions.CSV.zip": (404, None, False)}
+
+
+def test_streaming_commands(spark, tmp_folder):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    previous = spark.conf.get(provider)
+    try:
+        run_streaming_commands(spark, tmp_folder)
+    finally:
+        spark.conf.set(provider, previous)
+
+
+def run_streaming_commands(spark, tmp_folder):
+    import datetime as dt
+    import json
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    epoch = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
+    values = [json.dumps({"timestamp": f"2024-01-01T00:00:0{s}Z", "payload": {"orderId": "o", "items": [{"title": "T", "quantity": 1}]}}).encode() for s in (1, 2)]
+    os.makedirs(f"{tmp_folder}/log", exist_ok=True)
+    pq.write_table(
+        pa.table({
+            "msg_offset": pa.array([0, 1], pa.int64()), "topic": ["order_event"] * 2, "topic_partition": pa.array([0, 0], pa.int32()),
+            "msg_key": pa.array([None, None], pa.binary()), "value": pa.array(values, pa.binary()),
+            "msg_time": pa.array([epoch, epoch], pa.timestamp("us", tz="UTC")),
+        }),
+        f"{tmp_folder}/log/part-0.parquet",
+    )
+    main(["order-windows", "--source", f"{tmp_folder}/log", "--sink", f"{tmp_folder}/windows", "--checkpoint", f"{tmp_folder}/cp",
+          "--mode", "append", "--trigger", "available-now"])
+    main(["order-windows", "--source", f"{tmp_folder}/log", "--sink", f"{tmp_folder}/windows-all", "--checkpoint", f"{tmp_folder}/cp2",
+          "--mode", "complete", "--trigger", "available-now"])
+    from quarry.operators.keyed import SnapshotTable
+
+    got = {(r.window_start, r["count"]) for r in SnapshotTable(spark, f"{tmp_folder}/windows-all").read().collect()}
+    assert got == {(dt.datetime(2023, 12, 31, 23, 59, 54), 2), (dt.datetime(2023, 12, 31, 23, 59, 57), 2), (dt.datetime(2024, 1, 1), 2)}
+    line = "\t".join(["5", "20261130000000", "20261201100000", "1", "s", "d", "1", "-1", "-1", "1", "1", "1", "1", "0.5", "", ""])
+    os.makedirs(f"{tmp_folder}/landed", exist_ok=True)
+    pq.write_table(
+        pa.table({"file_name": ["20261201100000.f0001.mentions.CSV"], "landed_at": pa.array([epoch], pa.timestamp("us", tz="UTC")),
+                  "line_no": pa.array([1], pa.int32()), "line": [line]}),
+        f"{tmp_folder}/landed/part-0.parquet",
+    )
+    main(["mention-ingest", "--source", f"{tmp_folder}/landed", "--table", f"{tmp_folder}/table", "--checkpoint", f"{tmp_folder}/mcp",
+          "--trigger", "available-now"])
+    from quarry.operators.keyed import KeyedTable
+
+    assert [r.GLOBALEVENTID for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()] == [5]
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")
