@@ -81,7 +81,8 @@ def mention_load(spark: SparkSession, args: argparse.Namespace) -> None:
     table = KeyedTable(spark, args.table, [MENTION_KEY])
     table.initialize(spark.createDataFrame([], MENTION_SCHEMA))
     valid = parsed.where(F.col("reason").isNull())
-    men.upsert_batches(table, valid, "file_name", men.landing_order())
+    files = lines.select(F.col("file_name").alias("batch")).distinct()
+    men.upsert_batches(table, valid, "file_name", men.landing_order(), batch_ids=files)
     if args.lookup:
         lookup(table.read(), args.lookup).select(*MENTION_COLUMNS).show(truncate=False)
 

@@ -168,30 +168,38 @@ def upsert_batches(
     ``batch`` names the column holding each row's batch id (for landed files,
     the file name) and ``batch_order`` orders the batches.  Within the new
     batches the greatest (batch order, row order) wins per key and replaces
-    the stored row whole.  ``batch_ids`` (column ``batch``) may name batches
-    without valid rows so they are logged as applied too.  With
-    ``already_filtered`` the caller has removed applied batches already.
-    Returns the new version, or None when every batch had been applied.
+    the stored row whole.
+
+    ``batch_ids`` (column ``batch``) lists every batch being applied, including
+    batches without valid rows, so they are logged as applied too; it is
+    usually a narrow table (one row per file), which keeps the rows to a single
+    pass.  Without it the ids are taken from ``rows``, which are then cached
+    for their second use, so that form suits small inputs such as one
+    micro-batch.  With ``already_filtered`` the caller has removed applied
+    batches already.  Returns the new version, or None when nothing was new.
     """
     fresh = rows.where(F.col(MENTION_KEY).isNotNull())
     if not already_filtered:
         fresh = table.unapplied(fresh, batch)
-    fresh = fresh.persist()
+    cached = batch_ids is None
+    if cached:
+        fresh = fresh.persist()
+        ids = fresh.select(F.col(batch).cast("string").alias("batch"))
+    else:
+        ids = batch_ids if already_filtered else table.unapplied(batch_ids, "batch")
+        ids = ids.select(F.col("batch").cast("string"))
     try:
-        batches = fresh.select(F.col(batch).cast("string").alias("batch"))
-        if batch_ids is not None:
-            ids = batch_ids if already_filtered else table.unapplied(batch_ids, "batch")
-            batches = batches.unionByName(ids.select(F.col("batch").cast("string")))
-        batches = batches.distinct()
-        if batches.isEmpty():
+        ids = ids.distinct()
+        if ids.isEmpty():
             return None
         winners = latest_per_key(fresh, MENTION_KEY, batch_order).persist()
         try:
-            return table.replace_rows(winners, batches)
+            return table.replace_rows(winners, ids)
         finally:
             winners.unpersist()
     finally:
-        fresh.unpersist()
+        if cached:
+            fresh.unpersist()
 
 
 def landing_order() -> Column:

@@ -170,5 +170,6 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
     valid = join_small(parsed.where(F.col("reason").isNull()), first_line, "url")
     table = KeyedTable(spark, f"{root}/table", [MENTION_KEY])
     table.initialize(read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS))
-    men.upsert_batches(table, valid, "url", F.col("first_line_no"))
+    fetched = payloads.where(F.col("status") == 200).select(F.col("url").alias("batch"))
+    men.upsert_batches(table, valid, "url", F.col("first_line_no"), batch_ids=fetched)
     return table.read()

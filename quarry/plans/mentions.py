@@ -67,7 +67,9 @@ def upsert_landed(spark: SparkSession, folder: str, root: str) -> KeyedTable:
     """Seed a keyed table at ``root`` from ``mention_index`` and apply the landed files."""
     table = KeyedTable(spark, root, [MENTION_KEY])
     table.initialize(read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS))
-    ops.upsert_batches(table, mentions(spark, folder), "file_name", ops.landing_order())
+    lines = landed_lines(spark, folder)
+    files = ops.first_landings(lines).select(F.col("file_name").alias("batch")).distinct()
+    ops.upsert_batches(table, ops.valid_mentions(lines), "file_name", ops.landing_order(), batch_ids=files)
     return table
 
 
