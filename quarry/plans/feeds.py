@@ -25,14 +25,17 @@ from quarry.sources.tables import read_table
 
 
 def manifest_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw master file list table."""
     return read_table(spark, folder, "manifest_lines")
 
 
 def mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """The download folder listing, also used as the mirror of published files."""
     return read_table(spark, folder, "feed_archives")
 
 
 def selected(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed master-list rows that name a mention archive."""
     return man.select_archives(man.parse_manifest(manifest_lines(spark, folder)))
 
 
@@ -78,6 +81,7 @@ def feed_availability(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetched_bodies(spark: SparkSession, folder: str, sel: DataFrame | None = None) -> DataFrame:
+    """Each distinct selected url answered from the mirror, with its body."""
     sel = selected(spark, folder) if sel is None else sel
     return resolve_from_mirror(_requests(sel), mirror(spark, folder), with_body=True)
 

@@ -24,6 +24,7 @@ LOOKUP_EVENT = "474969244"
 
 
 def landed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed mention lines table."""
     return read_table(spark, folder, "mention_lines")
 
 
@@ -113,36 +114,45 @@ def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mentions_per_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Per event: mentions, distinct sources, first and last mention time, mean tone."""
     return stats.per_event(mentions(spark, folder))
 
 
 def mentions_per_source_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and UTC day: mentions, distinct events, mean tone."""
     return stats.per_source_day(mentions(spark, folder))
 
 
 def mention_volume_15min(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions, events and sources per 15-minute bucket of the mention time."""
     return stats.volume_by_bucket(mentions(spark, folder))
 
 
 def top_sources_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The five sources with most mentions on each UTC day."""
     return stats.top_sources_by_day(mentions(spark, folder))
 
 
 def mention_delay_histogram(spark: SparkSession, folder: str) -> DataFrame:
+    """Mentions and events per whole hour between event time and mention time."""
     return stats.delay_histogram(mentions(spark, folder))
 
 
 def duplicate_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that mention the same event more than once (the keyed load keeps one)."""
     return stats.repeated_documents(mentions(spark, folder))
 
 
 def approx_sources_per_event(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct sources per event, in bounded memory per event."""
     return stats.approx_sources(mentions(spark, folder))
 
 
 def tone_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median and 90th percentile of document tone per mention type."""
     return stats.tone_quantiles(mentions(spark, folder))
 
 
 def late_mention_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Landings more than an hour after their slot closed, and replayed landings."""
     return stats.late_landings(landed_lines(spark, folder))

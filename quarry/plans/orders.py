@@ -14,10 +14,12 @@ from quarry.sources.tables import read_table
 
 
 def messages(spark: SparkSession, folder: str) -> DataFrame:
+    """The order message log table."""
     return read_table(spark, folder, "order_messages")
 
 
 def items(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded order items of the whole log."""
     return ops.decode_items(messages(spark, folder))
 
 

@@ -32,6 +32,7 @@ def by_count_then_word() -> list:
 
 
 def corpus(spark: SparkSession, folder: str) -> DataFrame:
+    """The corpus lines table."""
     return read_table(spark, folder, "corpus_lines")
 
 
