@@ -183,3 +183,30 @@ def test_replay_in_a_later_micro_batch_is_ignored(spark, tmp_folder):
     jobs.mention_volume_stream(source, f"{tmp_folder}/volume", f"{tmp_folder}/vcp").awaitTermination()
     volume = [(r.bucket_start, r.mentions) for r in KeyedTable(spark, f"{tmp_folder}/volume", ["bucket_start"]).read().collect()]
     assert volume == [(dt.datetime(2026, 12, 1, 10, 0), 1)]
+
+
+def test_landed_text_stream_numbers_lines(spark, tmp_folder):
+    folder = f"{tmp_folder}/landing"
+    os.makedirs(folder)
+    files = {"a.mentions.CSV": "1\tx\n\n3\tz\r\n", "b.mentions.CSV": "only\n", "c.mentions.csv": "skipped\n"}
+    for i, (name, text) in enumerate(files.items()):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
+            f.write(text)
+        os.utime(f"{folder}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    query = (
+        streams.landed_text_stream(spark, folder, max_files_per_trigger=1)
+        .writeStream.format("parquet")
+        .option("path", f"{tmp_folder}/out")
+        .option("checkpointLocation", f"{tmp_folder}/cp")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    got = sorted((r.file_name, r.line_no, r.line, int(r.landed_at.replace(tzinfo=dt.timezone.utc).timestamp()))
+                 for r in spark.read.parquet(f"{tmp_folder}/out").collect())
+    assert got == [
+        ("a.mentions.CSV", 1, "1\tx", 1_700_000_000),
+        ("a.mentions.CSV", 2, "", 1_700_000_000),
+        ("a.mentions.CSV", 3, "3\tz\r", 1_700_000_000),
+        ("b.mentions.CSV", 1, "only", 1_700_000_001),
+    ]
