@@ -55,6 +55,7 @@ def heavy_hitters(
     Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
     counters, fed with exact counts of each Arrow batch (``mapInArrow``).  The
     partition summaries are shuffled into at most ``merge_partitions`` groups
+    (no more than the session's shuffle partitions)
     and reduced again to ``k`` counters each (summaries are mergeable), so
     the final summary has at most ``merge_partitions * k`` rows however large
     the input.  Summing them per value gives, for every value, an estimate
@@ -68,7 +69,8 @@ def heavy_hitters(
         .where(F.col("value").isNotNull())
         .mapInArrow(pyexec.misra_gries(k), "value string, count long")
     )
-    merged = partial.repartition(merge_partitions).mapInArrow(
+    groups = min(merge_partitions, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    merged = partial.repartition(groups).mapInArrow(
         pyexec.misra_gries(k, weighted=True), "value string, count long"
     )
     summaries = merged.groupBy("value").agg(F.sum("count").alias("count")).persist()
