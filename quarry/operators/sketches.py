@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -73,11 +73,13 @@ def heavy_hitters(
     merged = partial.repartition(groups).mapInArrow(
         pyexec.misra_gries(k, weighted=True), "value string, count long"
     )
-    summaries = merged.groupBy("value").agg(F.sum("count").alias("count")).persist()
-    # The row with a null value carries the number of rows seen, N.
-    total = summaries.where(F.col("value").isNull()).select("count").first()
-    n = int(total[0]) if total and total[0] is not None else 0
-    threshold = (support - error) * n
-    return summaries.where(F.col("value").isNotNull() & (F.col("count") >= F.lit(threshold))).select(
-        F.col("value").alias(col), F.col("count").cast(T.LongType()).alias("count")
+    summaries = merged.groupBy("value").agg(F.sum("count").alias("count"))
+    # The row with a null value carries the number of rows seen, N.  The
+    # summary has at most groups * (k + 1) rows, so one window over all of it
+    # is bounded.
+    n = F.max(F.when(F.col("value").isNull(), F.col("count"))).over(Window.partitionBy())
+    threshold = F.lit(support - error) * n
+    reported = summaries.withColumn("_threshold", threshold).where(
+        F.col("value").isNotNull() & (F.col("count") >= F.col("_threshold"))
     )
+    return reported.select(F.col("value").alias(col), F.col("count").cast(T.LongType()).alias("count"))
