@@ -24,6 +24,7 @@ from quarry.sinks.files import (
     write_sorted_csv,
 )
 from quarry.sources.tables import read_table
+from quarry.sources.text import read_text_lines
 
 
 def by_count_then_word() -> list:
@@ -41,6 +42,11 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_counts(corpus(spark, folder))
 
 
+def word_counts_of_files(spark: SparkSession, text_folder: str) -> DataFrame:
+    """Cleaned word counts of every text file under ``text_folder`` (read line by line, split-aware)."""
+    return ops.word_counts(read_text_lines(spark, text_folder))
+
+
 def top_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
     """The ``n`` most frequent cleaned words, ranked; ties by word in binary order."""
     return ops.top_n(word_count(spark, folder), n, by_count_then_word()).select(
