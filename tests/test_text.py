@@ -235,3 +235,19 @@ def test_heavy_hitters_merge_keeps_the_bound(spark):
             assert w not in got
     for w, est in got.items():
         assert exact[w] - error * n <= est <= exact[w]
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.text(alphabet="a'\\\t\r é,()", max_size=12), min_size=1, max_size=6, unique=True))
+def test_pairs_text_round_trips_any_token(spark, tokens):
+    import tempfile
+
+    from quarry.functions.text import unquote_pair_count, unquote_pair_token
+
+    rows = [(t, i + 1) for i, t in enumerate(tokens)]
+    path = tempfile.mkdtemp(prefix="pairs-")
+    write_pairs_text(spark.createDataFrame(rows, "token string, count bigint"), path, "token")
+    back = spark.read.option("lineSep", "\n").text(path).select(
+        unquote_pair_token("value").alias("token"), unquote_pair_count("value").alias("count")
+    )
+    assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
