@@ -293,3 +293,27 @@ def test_manifest_from_fetched_body(spark, tmp_folder):
     lines = man.manifest_lines_from_bodies(fetched)
     assert [tuple(r) for r in lines.orderBy("line_no").collect()] == [(1, "10 aa http://h/1.mentions.CSV.zip"), (2, ""), (3, "1 2 3 4")]
     assert [tuple(r) for r in man.parse_manifest(lines).collect()] == [(1, "10", "aa", "http://h/1.mentions.CSV.zip")]
+
+
+def test_manifest_parse_matches_python_split(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=25, deadline=None)
+    @given(st.lists(st.text(alphabet="a1 \t/.", max_size=12), min_size=1, max_size=8))
+    def check(lines):
+        df = manifest(spark, lines)
+        expected_rows, expected_rejects = set(), set()
+        for no, line in enumerate(lines, 1):
+            if line == "":
+                continue
+            fields = line.split(" ")
+            if len(fields) > 3:
+                expected_rejects.add((no, line, len(fields)))
+                continue
+            padded = [f if f != "" else None for f in fields] + [None] * (3 - len(fields))
+            expected_rows.add((no, *padded))
+        assert {tuple(r) for r in man.parse_manifest(df).collect()} == expected_rows
+        assert {tuple(r) for r in man.manifest_rejects(df).collect()} == expected_rejects
+
+    check()
