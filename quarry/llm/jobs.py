@@ -6,8 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.llm import packing
+from quarry.llm import fingerprints, packing, quality, toxicity
 from quarry.llm.tables import documents
+from quarry.sources.tables import read_table
 
 
 def tokenizer_file(name: str) -> str:
@@ -19,3 +20,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents tokenised, cut and packed into sequences of 4096 tokens."""
     pieces = packing.token_pieces(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
     return packing.pack(pieces)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document judged by text statistics and by its distance from the corpus's languages."""
+    counts = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = quality.judge_quality(documents(spark, folder))
+    return judged.select(*counts, "base_failed", "kept", "class_distance", "word_distance")
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its half-replaced text, and how near they are."""
+    return fingerprints.compare_edited(documents(spark, folder))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document scored for toxicity by a model trained on the labelled ones."""
+    return toxicity.score_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
