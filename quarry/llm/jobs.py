@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, packing, quality, toxicity
+from quarry.llm import fingerprints, packing, passages, quality, sharding, toxicity
 from quarry.llm.tables import documents
 from quarry.sources.tables import read_table
 
@@ -37,3 +38,23 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document scored for toxicity by a model trained on the labelled ones."""
     return toxicity.score_toxicity(documents(spark, folder), read_table(spark, folder, "labels"))
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents in 16 random shards of equal counts, with the size and checksum of each text."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shard_rows(documents(spark, folder), 16).select(
+        "doc_id",
+        (F.octet_length(text) + 1).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"),
+        "shard",
+        "slot",
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 13 words or more that an earlier one has."""
+    kept = passages.remove_repeated_passages(documents(spark, folder))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
