@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, packing, passages, quality, sharding, toxicity
+from quarry.llm import fingerprints, lines, near_duplicates, packing, passages, quality, sharding, toxicity
 from quarry.llm.tables import documents
 from quarry.sources.tables import read_table
 
@@ -58,3 +58,14 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages of 13 words or more that an earlier one has."""
     kept = passages.remove_repeated_passages(documents(spark, folder))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near duplicates (0.85 or more alike) that it belongs to."""
+    return near_duplicates.near_duplicate_classes(documents(spark, folder))
+
+
+def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines that equal or resemble an earlier one."""
+    kept = lines.remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

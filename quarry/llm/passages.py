@@ -132,7 +132,8 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
     one space.  Null and empty texts and those shorter than a window lose nothing; rows with
     the same id don't remove each other's words.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), "text", "doc_id")
+    # Both joins below use the same two columns, so the texts are shuffled once for both.
+    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), "text")
 
     def short_windows(block, batch):
         words, _, at, smallest = _windows(block, length)
@@ -147,7 +148,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
         candidate = _in_row(row, smallest, batch.column(2).slice(block.low, block.rows))
         return hashes[candidate], row[candidate]
 
-    shared = _meet(texts.select("place", "text").mapInArrow(_emit(short_windows), _ROWS), later_only=False)
+    shared = _meet(texts.mapInArrow(_emit(short_windows), _ROWS), later_only=False)
     candidates = texts.join(shared, "place").select("place", "text", "keys")
     repeated = _meet(candidates.mapInArrow(_emit(long_windows), _ROWS), later_only=True)
 
@@ -175,5 +176,6 @@ def remove_repeated_passages(docs: DataFrame, length: int = WINDOW_WORDS) -> Dat
                 yield pa.RecordBatch.from_arrays([ids, pa.array(words.per_row), pa.array(removed), pa.array(out, pa.string())], names=schema.names)
 
     none = F.array().cast("array<bigint>")
-    joined = texts.join(repeated, "place", "left").select("doc_id", "text", F.coalesce("keys", none).alias("keys"))
+    doc_id = F.when(F.col("place") != NO_ID, F.col("place")).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    joined = texts.join(repeated, "place", "left").select(doc_id, "text", F.coalesce("keys", none).alias("keys"))
     return joined.mapInArrow(remove, schema)
