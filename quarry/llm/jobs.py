@@ -7,7 +7,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import fingerprints, lines, near_duplicates, packing, passages, quality, sharding, toxicity
+from quarry.llm import (
+    fingerprints,
+    lines,
+    near_duplicates,
+    packing,
+    passages,
+    personal_data,
+    pieces,
+    quality,
+    sharding,
+    toxicity,
+)
 from quarry.llm.tables import documents
 from quarry.sources.tables import read_table
 
@@ -69,3 +80,24 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     """Every document without the lines that equal or resemble an earlier one."""
     kept = lines.remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _of_kind(name: str):
+    return lambda span: span["kind"] == personal_data.KINDS.index(name)
+
+
+def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document has personal data."""
+    found = personal_data.find_personal_data(documents(spark, folder))
+    counts = [F.size(F.filter("base", _of_kind(k))).cast("long").alias(f"n_{k}") for k in ("email", "ip", "card", "phone")]
+    base = F.sha2(personal_data.written(F.col("base")), 256).alias("base_sha256")
+    return found.select("doc_id", *counts, base, personal_data.written(F.col("spans")).alias("spans"))
+
+
+def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """The SentencePiece ids of every document, and whether they decode to its text."""
+    model = tokenizer_file("piece_bpe_32k.model")
+    docs = documents(spark, folder)
+    encoded = pieces.encode_documents(docs.select("doc_id", "text"), model)
+    decoded = pieces.decode_documents(encoded, model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))

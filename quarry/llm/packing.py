@@ -14,7 +14,6 @@ import re
 import zlib
 from collections.abc import Iterator
 from functools import reduce
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,11 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.llm.tables import stored
-from quarry.llm.textblocks import find_words, text_blocks
+from quarry.llm.textblocks import text_blocks
+from quarry.llm.wordids import WordIds
 
 SEQUENCE_TOKENS = 4096
 END_OF_TEXT = 1
-CACHED_WORDS = 1_500_000
 ITEMS_PER_TASK = 200_000
 ENCODED_AT_ONCE = 20_000
 
@@ -41,30 +40,23 @@ _printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
 BYTE_CHARACTERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _printable)}
 
 
-class WordTokenizer:
-    """Token ids of white-space separated words, remembered for the words seen lately.
+class WordTokenizer(WordIds):
+    """Token ids of white-space separated words by a Hugging Face tokenizer file.
 
-    The tokenizers this serves never join characters across white space, so the ids of
-    a text are the ids of its words in order.  At most ``CACHED_WORDS`` words are kept.
+    The tokenizers this serves never join characters across white space.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         steps = json.loads(self.tokenizer.to_str())
         kinds = [x["type"] for part in ("normalizer", "pre_tokenizer") for x in (steps[part] or {}).get(PARTS[part], [])]
         self.letters_stay_whole = kinds == LETTER_STEPS and r"[\p{L}]+" in steps["pre_tokenizer"]["pretokenizers"][0]["pattern"].get("Regex", "")
-        self.forget()
 
-    def forget(self) -> None:
-        self.known = np.zeros(0, np.uint64)
-        self.place = np.zeros(0, np.int64)
-        self.first = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-
-    def learn(self, hashes: np.ndarray, words: list[str]) -> None:
+    def encode_words(self, words: list[str]) -> list[list[int]]:
         found: list[list[int] | None] = [None] * len(words)
         rest = range(len(words))
         if self.letters_stay_whole:
@@ -84,36 +76,7 @@ class WordTokenizer:
             part = rest[a : a + ENCODED_AT_ONCE]
             for i, x in zip(part, self.tokenizer.encode_batch_fast([words[i] for i in part], add_special_tokens=False), strict=True):
                 found[i] = x.ids
-        lengths = [len(x) for x in found]
-        ids = list(chain.from_iterable(found))
-        n = len(self.first) - 1
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.array(ids, np.uint32)])
-        at = np.searchsorted(self.known, hashes)
-        self.known = np.insert(self.known, at, hashes)
-        self.place = np.insert(self.place, at, np.arange(n, n + len(hashes)))
-
-    def encode(self, block) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts of a block one after another, and each text's number of ids."""
-        words = find_words(block)
-        hashes, example, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
-        if len(self.known) + len(hashes) > CACHED_WORDS:
-            self.forget()
-        at = np.searchsorted(self.known, hashes)
-        new = np.ones(len(hashes), bool)
-        inside = at < len(self.known)
-        new[inside] = self.known[at[inside]] != hashes[inside]
-        if new.any():
-            raw = block.data.tobytes()
-            spans = zip(words.start[example[new]].tolist(), words.end[example[new]].tolist(), strict=True)
-            self.learn(hashes[new], [raw[a:b].decode("utf-8", "replace") for a, b in spans])
-            at = np.searchsorted(self.known, hashes)
-        place = self.place[at][inverse]
-        start, count = self.first[place], self.first[place + 1] - self.first[place]
-        ends = np.cumsum(count)
-        ids = self.ids[np.repeat(start - ends + count, count) + np.arange(ends[-1] if len(ends) else 0)]
-        before = np.concatenate([[0], ends])
-        return ids, np.diff(before[words.first])
+        return found
 
 
 _tokenizers: dict[str, WordTokenizer] = {}

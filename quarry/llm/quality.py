@@ -187,6 +187,31 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(1) > 0, np.sqrt(np.maximum(0, (part(p) + part(q)) / 2)), 0)
 
 
+def _nearest(references: list, classes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
+    """Distances of each text's two histograms from the nearest reference (0 if there is none)."""
+    if not references:
+        return [np.zeros(len(classes)), np.zeros(len(common))]
+    return [np.min([js_distance(own, r[i]) for r in references], axis=0) for i, own in enumerate((classes, common))]
+
+
+def keep_good_documents(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns, without a shuffle."""
+    references = list(language_references(profiles(docs)).values())
+    text = docs.columns.index("text")
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column(text)):
+                counts, classes, common = measure(block)
+                n_words, repeated = counts[0], counts[4]
+                by_class, by_word = _nearest(references, classes, common)
+                good = (n_words >= LEAST_WORDS) & (repeated <= MOST_REPEATED * n_words) & (by_class <= MOST_CLASS_DISTANCE)
+                good &= (n_words < LEAST_WORDS_FOR_COMMON) | (by_word <= MOST_WORD_DISTANCE)
+                yield batch.slice(block.low, block.rows).filter(pa.array(good))
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def judge_quality(docs: DataFrame) -> DataFrame:
     """Judge every document by the rules and by its distance from the languages of the corpus.
 
@@ -203,11 +228,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nearest = [np.zeros(batch.num_rows)] * 2
-            if references and batch.num_rows:
-                for i in range(2):
-                    own = batch.column(batch.num_columns - 2 + i).flatten().to_numpy().reshape(batch.num_rows, -1)
-                    nearest[i] = np.min([js_distance(own, r[i]) for r in references], axis=0)
+            if not batch.num_rows:
+                continue
+            nearest = _nearest(references, *(batch.column(i).flatten().to_numpy().reshape(batch.num_rows, -1) for i in (-2, -1)))
             yield pa.RecordBatch.from_arrays(batch.columns[:-2] + [pa.array(x) for x in nearest], names=schema.names)
 
     judged = measured.select("doc_id", *COUNTS, failed_rules().alias("base_failed"), "classes", "common").mapInArrow(compare, schema)
