@@ -44,7 +44,7 @@ def bucket_classes(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]
     """
     shared = buckets.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high").select("key")
     live = stored(buckets.join(shared, "key").withColumn("component", F.col("place")), "buckets")
-    found, classes, hubs = links, None, 2
+    found, classes, hubs = links, None, 1
     while not live.isEmpty():
         first = Window.partitionBy("key").orderBy("place")
         ranked = live.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= hubs)
@@ -60,7 +60,7 @@ def bucket_classes(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame]
         rest = stored(rest, "rest-of-buckets")
         apart = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
         live = stored(rest.join(apart, "key"), "buckets")
-        hubs *= 8
+        hubs *= 4
     if classes is None:
         empty = buckets.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)
         classes = components(empty if found is None else found)

@@ -23,8 +23,8 @@ SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS, BAND_ROWS = 32, 6
 SKETCH_WORDS = 8
-#: Bits in which the sketches of texts of similarity 0.6 differ, of 512; at 0.85 it is about 52.
-MOST_DIFFERENT_BITS = 115
+#: Of 512 bits, sketches of texts of similarity 0.85 differ in 52, give or take 8.5 (one deviation).
+MOST_DIFFERENT_BITS = 92
 STAR_ROWS = 5_000
 NO_ID = 2**63 - 1
 
@@ -125,7 +125,8 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     hubs = parts.select(F.col("hub").alias("place"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     hubs = hubs.select("place", F.struct(F.col("place").alias("hub"), "part", F.lit(False).alias("member")).alias("role"))
     roles = stored(members.union(hubs), "near-roles")
-    rows = texts.join(roles, "place").select("role.hub", "role.part", "role.member", "place", "text")
+    # The roles grow with the corpus, so they are never broadcast, whatever the size.
+    rows = texts.join(roles.hint("merge"), "place").select("role.hub", "role.part", "role.member", "place", "text")
     stars = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
     return stars.mapInArrow(_confirm(percent), "a long, b long")
 
