@@ -9,9 +9,10 @@ from quarry.functions.text import as_column
 
 MICROS_PER_SECOND = 1_000_000
 
-# ISO-8601 date-time text carrying an explicit offset, e.g.
-# 2026-12-05T18:05:07.857Z or 2026-12-05T18:05:07+01:00.
-ISO_WITH_OFFSET = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})$"
+# ISO-8601 date-time text carrying an explicit offset, e.g. 2026-12-05T18:05:07.857Z,
+# 2026-12-05T18:05+0100 or 2026-12-05T18:05:07.123456789+01.  Groups: date and minute,
+# seconds, up to six fraction digits, offset sign with hours (or Z), offset minutes.
+ISO_WITH_OFFSET = r"^(\d{4}-\d{2}-\d{2}T\d{2}:\d{2})(?:(:\d{2})(?:[.,](\d{1,6})\d*)?)?(Z|[+-]\d{2})(?::?(\d{2}))?\z"
 
 
 def compact_datetime(value: str | Column) -> Column:
@@ -20,7 +21,7 @@ def compact_datetime(value: str | Column) -> Column:
     Anything that is not exactly 14 digits forming a valid date-time is null.
     """
     v = as_column(value).cast("string")
-    ok = v.rlike(r"^[0-9]{14}$")
+    ok = v.rlike(r"^[0-9]{12}[0-5][0-9]\z")
     n = v.cast("bigint")
     return F.when(
         ok,
@@ -55,9 +56,20 @@ def floor_seconds_between(later: str | Column, earlier: str | Column, unit_secon
 
 
 def iso_instant(text: str | Column) -> Column:
-    """ISO-8601 text with an offset as an instant; other text is null."""
+    """ISO-8601 text with an offset as an instant; other text is null.
+
+    Seconds may be missing; fractions beyond microseconds are cut off.
+    """
     t = as_column(text)
-    return F.when(t.rlike(ISO_WITH_OFFSET), t.try_cast("timestamp"))
+
+    def part(group: int, default: str) -> Column:
+        found = F.regexp_extract(t, ISO_WITH_OFFSET, group)
+        return F.when(found == "", default).otherwise(found)
+
+    hours = part(4, "Z")
+    offset = F.when(hours == "Z", "+00:00").otherwise(F.concat(hours, F.lit(":"), part(5, "00")))
+    whole = F.concat(part(1, ""), part(2, ":00"), F.lit("."), part(3, "0"), offset)
+    return F.when(t.rlike(ISO_WITH_OFFSET), whole.try_cast("timestamp"))
 
 
 def epoch_seconds_instant(seconds: str | Column) -> Column:

@@ -19,8 +19,8 @@ from quarry.operators.keyed import KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTION_KEY
 
 FIELD_COUNT = len(MENTION_FIELDS)
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Rejection reasons, in the order they are checked.
 FIELD_COUNT_REASON = "field_count"

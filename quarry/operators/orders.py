@@ -48,8 +48,15 @@ def event_time(v: Column) -> Column:
 
 
 def parse_value(messages: DataFrame, value: str = "value") -> DataFrame:
-    """Adds ``_v``: the message value parsed as VARIANT (null for invalid JSON)."""
-    return messages.withColumn("_v", F.try_parse_json(F.col(value).cast("string")))
+    """Adds ``_v``: the message value parsed as VARIANT (null for invalid JSON).
+
+    The parser stops at the end of the first value.  Text after it would be accepted, so the
+    value must also parse as the only element of an array and as a field of an object.
+    """
+    text = F.col(value).cast("string")
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return messages.withColumn("_v", F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text)))
 
 
 def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:

@@ -83,10 +83,10 @@ def lookup(table: DataFrame, value: str, key: str = MENTION_KEY) -> DataFrame:
     """Rows whose ``key`` equals ``value`` read as a decimal integer.
 
     The comparison is a literal equality, which reaches the Parquet scan as a
-    pushed filter; text that is not an integer matches nothing.
+    pushed filter; text that is not an integer of 64 bits matches nothing.
     """
     text = value.strip()
-    if not re.fullmatch(r"[+-]?[0-9]+", text):
+    if not re.fullmatch(r"[+-]?[0-9]+", text) or not -(2**63) <= int(text) < 2**63:
         return table.where(F.lit(False))
     return table.where(F.col(key) == F.lit(int(text)).cast("bigint"))
 

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_small
 from quarry.schemas import MENTION_COLUMNS
 from quarry.sources.text import read_text_lines
 
@@ -22,17 +21,9 @@ def read_landed_files(spark: SparkSession, folder: str, glob: str = "*.CSV") ->
     skips ``.csv`` files.  ``landed_at`` is the file's modification time.
     Type and validate the lines with ``operators.mentions.parse_mention_lines``.
     """
-    lines = read_text_lines(spark, folder, glob=glob, recursive=False)
-    times = (
-        spark.read.format("binaryFile")
-        .option("pathGlobFilter", glob)
-        .load(folder)
-        .select(F.col("path"), F.col("modificationTime").alias("landed_at"))
-    )
-    named = lines.withColumn("name", F.substring_index("file_name", "/", -1))
-    stamped = times.withColumn("name", F.substring_index("path", "/", -1)).drop("path")
-    return join_small(named, stamped, "name").select(
-        F.col("name").alias("file_name"), "landed_at", F.col("line_no").cast("int"), "line"
+    lines = read_text_lines(spark, folder, glob=glob, recursive=False, with_time=True)
+    return lines.select(
+        F.substring_index("file_name", "/", -1).alias("file_name"), "landed_at", F.col("line_no").cast("int"), "line"
     )
 
 

@@ -13,8 +13,12 @@ from pyspark.sql import functions as F
 from quarry.schemas import CORPUS_LINES_SCHEMA, LANDED_LINES_SCHEMA, MESSAGE_SCHEMA
 
 
-def _file_stream(spark: SparkSession, schema, max_files_per_trigger: int | None):
-    reader = spark.readStream.schema(schema)
+#: Spark skips files that are this much older than the newest one; by default none is.
+MAX_FILE_AGE = "36500d"
+
+
+def _file_stream(spark: SparkSession, schema, max_files_per_trigger: int | None, max_file_age: str = MAX_FILE_AGE):
+    reader = spark.readStream.schema(schema).option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader
@@ -57,7 +61,7 @@ def landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 
 
 def landed_text_stream(
-    spark: SparkSession, path: str, glob: str = "*.CSV", max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, glob: str = "*.CSV", max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
     """A stream of landed tab-separated text files as numbered lines.
 
@@ -65,6 +69,7 @@ def landed_text_stream(
     modification time, and lines are split on ``\\n``.
     """
     reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.load(path).select(

@@ -164,6 +164,8 @@ def mentions_incremental(
     def apply(batch: DataFrame, epoch_id: int) -> None:
         parsed = men.parse_mention_lines(_new_first_landings(table, batch)).persist()
         try:
+            if parsed.isEmpty():  # a batch run again after its commit must not empty its quarantine
+                return
             parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
                 "overwrite"
             ).parquet(f"{quarantine}/epoch={epoch_id}")

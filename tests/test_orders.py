@@ -205,3 +205,11 @@ def test_windows_and_delays_against_plain_python(spark, odd):
             d = int((r.msg_time - r.timestamp) / dt.timedelta(microseconds=1)) // 1_000_000
             delays[d] = delays.get(d, 0) + 1
     assert {r.delay_s: r.messages for r in plans.order_arrival_delay(spark, odd).collect()} == delays
+
+
+def test_text_after_the_object_makes_a_message_invalid(spark):
+    from quarry.operators.orders import parse_value
+
+    values = ['{"a":1}', '{"a":1} more', '{"a":1}, {"b":2}', '{"a":1},"w":1', None, ""]
+    rows = parse_value(spark.createDataFrame([(v,) for v in values], "value string")).selectExpr("_v is not null").collect()
+    assert [r[0] for r in rows] == [True] + [False] * 5

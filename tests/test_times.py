@@ -31,3 +31,17 @@ def test_buckets_days_and_epoch_seconds(spark):
     assert [r.b for r in rows] == [dt.datetime(2025, 12, 5, 22, 30), dt.datetime(2025, 12, 5, 22, 45), dt.datetime(1969, 12, 31, 23, 45)]
     assert [r.d for r in rows] == [dt.date(2025, 12, 5), dt.date(2025, 12, 5), dt.date(1969, 12, 31)]
     assert spark.range(1).select(epoch_seconds_instant(F.lit(10**15)).alias("x")).first().x is None
+
+
+def test_iso_forms_and_second_sixty(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.functions.times import compact_datetime, iso_instant
+
+    same = ["2026-12-05T18:05:00Z", "2026-12-05T19:05+0100", "2026-12-05T19:05:00.000000999+01", "2026-12-05T18:05:00.0+00:00"]
+    bad = ["2026-12-05T18:05:00", "2026-12-05T18:05.5Z", "2026-12-05T18:05:00Z\n", "2026-13-05T18:05:00Z", ""]
+    df = spark.createDataFrame([(t,) for t in same + bad], "t string")
+    found = [r[0] for r in df.select(F.unix_micros(iso_instant("t"))).collect()]
+    assert found == [1796493900000000] * len(same) + [None] * len(bad)
+    compact = spark.createDataFrame([("20261205180560",), ("20261205180559",)], "t string").select(compact_datetime("t")).collect()
+    assert compact[0][0] is None and compact[1][0] is not None
