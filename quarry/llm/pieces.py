@@ -25,6 +25,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
 WORDS_AT_ONCE = 1 << 21  # characters in a matrix
+DECODED_ROWS = 300
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -212,7 +213,8 @@ def decode_documents(encoded: DataFrame, model: str) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(model)
-        for batch in batches:
+        # Few rows at a time: gathering the bytes takes many times their size.
+        for batch in (b.slice(low, DECODED_ROWS) for b in batches for low in range(0, b.num_rows, DECODED_ROWS)):
             lists = batch.column(batch.schema.get_field_index("ids"))
             counts = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
             data, sizes = tokenizer.decode(lists.flatten().to_numpy(), counts)
