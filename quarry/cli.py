@@ -9,7 +9,7 @@ Each subcommand runs one job on real paths::
     python -m quarry download --manifest manifest/ --sink payloads/ --partitions 64
     python -m quarry expand --source downloads/feeds/2026/12/01 --sink members/
     python -m quarry mention-load --source 'landed/*.CSV' --table mentions/ --lookup 474969244
-    python -m quarry mention-ingest --source landed-lines/ --table mentions/ --checkpoint cp/ --trigger '5 minutes'
+    python -m quarry mention-ingest --source landed/ --files '*.CSV' --table mentions/ --checkpoint cp/ --trigger '5 minutes'
     python -m quarry order-windows --source log/ --sink windows/ --checkpoint cp/ --mode complete
 """
 
@@ -32,26 +32,34 @@ from quarry.plans.mentions import lookup
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY, MENTION_SCHEMA
 from quarry.sinks.files import write_pairs_text, write_partitioned_parquet, write_sorted_csv
 from quarry.sources import feeds, streams
-from quarry.sources.text import read_text_lines
+from quarry.sources.tables import stored
+from quarry.sources.text import read_lines
 from quarry.streaming import jobs
 
 
 def word_report(spark: SparkSession, args: argparse.Namespace) -> None:
-    counts = txt.word_counts(read_text_lines(spark, args.source))
+    counts = txt.word_counts(read_lines(spark, args.source))
     write_sorted_csv(counts, args.sink, [F.desc("count"), F.asc("word")])
 
 
 def word_index(spark: SparkSession, args: argparse.Namespace) -> None:
-    index = txt.token_initials(read_text_lines(spark, args.source), args.alphabet)
+    index = txt.token_initials(read_lines(spark, args.source), args.alphabet)
     write_partitioned_parquet(index, args.sink, "capital", ["word"], args.codec)
 
 
 def token_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_pairs_text(txt.token_counts(read_text_lines(spark, args.source)), args.sink, "token")
+    write_pairs_text(txt.token_counts(read_lines(spark, args.source)), args.sink, "token")
 
 
 def manifest_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
-    lines = feeds.read_manifest_text(spark, args.source)
+    if args.fetch:
+        fetched = stored(fetch_http(spark.createDataFrame([(args.source,)], "url string")), "fetched-list")
+        answer = fetched.select("status", "error").first()
+        if answer.status != 200:
+            raise SystemExit(f"{args.source}: {answer.error}")
+        lines = man.manifest_lines_from_bodies(fetched)
+    else:
+        lines = feeds.read_manifest_text(spark, args.source)
     man.parse_manifest(lines).write.mode("overwrite").parquet(args.sink)
     man.manifest_rejects(lines).write.mode("overwrite").parquet(f"{args.sink.rstrip('/')}-rejects")
 
@@ -88,7 +96,10 @@ def mention_load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def mention_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
-    source = streams.landed_lines_stream(spark, args.source, args.max_files)
+    if args.files:
+        source = streams.landed_text_stream(spark, args.source, args.files, args.max_files)
+    else:
+        source = streams.landed_lines_stream(spark, args.source, args.max_files)
     seed = spark.createDataFrame([], MENTION_SCHEMA)
     query = jobs.mentions_incremental(
         source, args.table, args.checkpoint, seed, f"{args.table.rstrip('/')}-rejects", args.trigger
@@ -97,7 +108,7 @@ def mention_ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def order_windows(spark: SparkSession, args: argparse.Namespace) -> None:
-    kafka = {"kafka.bootstrap.servers": args.kafka, "subscribe": args.topic} if args.kafka else None
+    kafka = streams.broker_options(args.kafka, args.topic) if args.kafka else None
     source = streams.message_stream(spark, None if kafka else args.source, kafka, args.max_files)
     query = jobs.order_windows_stream(source, args.sink, args.checkpoint, args.mode, args.trigger)
     query.awaitTermination()
@@ -126,6 +137,7 @@ def parser() -> argparse.ArgumentParser:
     c = command("manifest-snapshot", manifest_snapshot, "parse the master file list into a Parquet snapshot")
     c.add_argument("--source", required=True)
     c.add_argument("--sink", required=True)
+    c.add_argument("--fetch", action="store_true", help="the source is a web address; fetch it on an executor")
     c = command("download", download, "fetch the selected mention archives over HTTP on the executors")
     c.add_argument("--manifest", required=True)
     c.add_argument("--sink", required=True)
@@ -139,8 +151,9 @@ def parser() -> argparse.ArgumentParser:
     c.add_argument("--source", required=True, help="folder/glob, for example landed/*.CSV")
     c.add_argument("--table", required=True)
     c.add_argument("--lookup", default=None)
-    c = command("mention-ingest", mention_ingest, "keep ingesting newly landed mention lines")
+    c = command("mention-ingest", mention_ingest, "keep ingesting newly landed mention files")
     c.add_argument("--source", required=True)
+    c.add_argument("--files", default=None, help="name pattern of tab-separated files, such as *.CSV; without it, Parquet files of landed lines")
     c.add_argument("--table", required=True)
     c.add_argument("--checkpoint", required=True)
     c.add_argument("--trigger", default="5 minutes")

@@ -28,6 +28,11 @@ def body_md5(content: str | Column) -> Column:
     return F.md5(as_column(content))
 
 
+def body_measures(content: str | Column = "content") -> list[Column]:
+    """``length`` and ``md5`` of a binary body."""
+    return [body_length(content).alias("length"), body_md5(content).alias("md5")]
+
+
 def text_lines_of(content: str | Column) -> Column:
     """Array of the ``\\n``-separated lines of UTF-8 bytes.
 

@@ -9,12 +9,14 @@ The HTTP path spreads addresses over partitions and fetches them inside
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.files import base_name
 from quarry.operators import pyexec
-from quarry.operators.joins import join_small, sized
+from quarry.sources.tables import stored
 
 
 def status_columns(found: Column, missing_error: str = "not found") -> list[Column]:
@@ -31,12 +33,11 @@ def availability_by_key(requests: DataFrame, served: DataFrame, key: str) -> Dat
     """Mark each request row available when ``served`` holds at least one row with its key.
 
     ``served`` is reduced to its distinct keys before the join, so a key that
-    holds most of the served rows costs one row; the keys are broadcast when a
-    bounded count shows they are few.  Requests keep all columns and gain
+    holds most of the served rows costs one row.  Requests keep all columns and gain
     ``status, available, error``.
     """
     keys = served.select(key).where(F.col(key).isNotNull()).distinct().withColumn("_served", F.lit(True))
-    joined = join_small(requests, keys, key, "left")
+    joined = requests.join(stored(keys, "served-keys"), key, "left")
     return joined.select(*requests.columns, *status_columns(F.col("_served").isNotNull()))
 
 
@@ -52,39 +53,41 @@ def latest_by_name(listing: DataFrame, name: str = "file_name") -> DataFrame:
 
 
 def resolve_from_mirror(
-    requests: DataFrame, listing: DataFrame, with_body: bool = True, name: str = "file_name"
+    requests: DataFrame, listing: DataFrame, body: Sequence[str | Column] = ("content",), name: str = "file_name"
 ) -> DataFrame:
     """Answer each distinct ``url, file_name`` from a mirror listing.
 
     A url is found when the listing has a file whose last path segment equals
-    its ``file_name``.  Output ``url, file_name, status, available, error`` and,
-    with ``with_body``, ``content`` (null unless found).  Only the winning
-    copies' bodies are read.
+    its ``file_name``.  Output ``url, file_name, status, available, error`` and
+    the columns ``body`` of the listing (null unless found).  These are computed
+    beside the scan: a caller that needs only measures of the bodies, such as
+    :func:`quarry.functions.files.body_measures`, never moves the bodies.
+    Without ``body`` no body is read.
     """
     urls = requests.select("url", name).where(F.col("url").isNotNull()).distinct()
-    resolved = join_small(urls, latest_by_name(listing, name), name, "left")
+    resolved = urls.join(latest_by_name(listing, name), name, "left")
     cols = [F.col("url"), F.col(name), *status_columns(F.col("path").isNotNull())]
-    if not with_body:
+    if not body:
         return resolved.select(*cols)
-    # Bodies are read by joining the listing with the (checked small) resolved
-    # addresses, so file contents are scanned once and never shuffled.
-    found = listing.select("path", "content").join(sized(resolved.where(F.col("path").isNotNull())), "path")
-    missing = resolved.where(F.col("path").isNull()).withColumn("content", F.lit(None).cast("binary"))
-    return found.select(*cols, "content").unionByName(missing.select(*cols, "content"))
+    resolved = stored(resolved, "resolved-addresses")
+    bodies = listing.select("path", *body)
+    found = bodies.join(resolved.where(F.col("path").isNotNull()), "path")
+    missing = resolved.where(F.col("path").isNull()).select(*cols)
+    return found.select(*cols, *bodies.columns[1:]).unionByName(missing, allowMissingColumns=True)
 
 
 def fetch_http(
     requests: DataFrame, partitions: int | None = None, timeout: float = 60.0, with_body: bool = True
 ) -> DataFrame:
-    """GET every distinct ``url`` on the executors.
+    """GET every distinct ``url`` on the executors, spread over ``partitions`` tasks.
 
+    Without ``partitions`` there are as many tasks as the session has shuffle partitions.
     Output ``url, status, available, content, error``.  Failures are rows, not
     job errors.  Every action re-runs the fetches, so store the result once
     (see ``quarry.plans.feeds``) before using it twice.
     """
-    urls = requests.select("url").where(F.col("url").isNotNull()).distinct()
-    if partitions:
-        urls = urls.repartition(partitions)
+    tasks = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    urls = requests.select("url").where(F.col("url").isNotNull()).distinct().repartition(tasks)
     fetched = urls.mapInPandas(
         pyexec.fetch_urls(timeout, with_body), "url string, status int, content binary, error string"
     )

@@ -8,30 +8,42 @@ already logged is skipped, which makes replays and re-run micro-batches
 harmless.  One writer at a time is assumed.
 
 Merging a batch into the stored rows is an anti-join plus a union: the stored
-table is scanned, never aggregated, and the batch's keys are broadcast when a
-bounded count shows they are few, so the stored side is not shuffled.
+table is scanned, never aggregated.  The batch is stored first, so that Spark
+knows its size and need not shuffle the stored rows for a small one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import sized
+from quarry.session import remove_folder, scratch_path
 
 LOG_SCHEMA = "version BIGINT, batch STRING"
 
+#: Column of a keyed table with the order of the batch that each row came from; readers don't see it.
+ORDER = "_batch_order"
+
 
 class SnapshotTable:
-    """A table whose every version is a complete Parquet snapshot."""
+    """A table whose every version is a complete Parquet snapshot.
+
+    With ``keep_versions`` a commit removes the snapshots that this object wrote before the
+    last so many.  Those of earlier runs stay, as does what a slow reader of a kept version
+    needs.
+    """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, keep_versions: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
+        self.keep_versions = keep_versions
         self._version: int | None = None
+        self._written: list[int] = []
 
     @property
     def log_path(self) -> str:
@@ -75,7 +87,7 @@ class SnapshotTable:
 
     def unapplied(self, rows: DataFrame, batch: str) -> DataFrame:
         """Rows of ``rows`` whose batch id (column ``batch``) has not been applied."""
-        applied = sized(self.applied_batches().withColumnRenamed("batch", "_applied"))
+        applied = self.applied_batches().withColumnRenamed("batch", "_applied")
         return rows.join(applied, rows[batch] == applied["_applied"], "left_anti")
 
     def commit(self, state: DataFrame, batches: DataFrame | None = None) -> int:
@@ -93,6 +105,9 @@ class SnapshotTable:
             )
         entries.coalesce(1).write.mode("append").parquet(self.log_path)
         self._version = version
+        self._written.append(version)
+        while self.keep_versions and len(self._written) > self.keep_versions:
+            remove_folder(self.spark, self.snapshot_path(self._written.pop(0)))
         return version
 
     def initialize(self, seed: DataFrame, batch: str = "seed") -> int:
@@ -110,11 +125,16 @@ class KeyedTable(SnapshotTable):
     null key part is a value of its own and matches only itself.
     """
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], null_keys: bool = False) -> None:
-        super().__init__(spark, root)
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], null_keys: bool = False, keep_versions: int | None = None
+    ) -> None:
+        super().__init__(spark, root, keep_versions)
         self.keys = list(keys)
         self.null_keys = null_keys
 
+    def read(self, version: int | None = None) -> DataFrame:
+        return super().read(version).drop(ORDER)
+
     def commit(self, state: DataFrame, batches: DataFrame | None = None) -> int:
         """Write ``state`` sorted by key inside each file, then log ``batches``.
 
@@ -124,25 +144,37 @@ class KeyedTable(SnapshotTable):
         """
         return super().commit(state.sortWithinPartitions(*self.keys), batches)
 
+    def _same_key(self) -> Column:
+        """Condition of a join between ``stored`` and ``new`` rows."""
+        pairs = [(F.col(f"stored.{k}"), F.col(f"new.{k}")) for k in self.keys]
+        return reduce(and_, [a.eqNullSafe(b) if self.null_keys else a == b for a, b in pairs])
+
     def replace_rows(self, winners: DataFrame, batches: DataFrame) -> int:
         """New version where each key of ``winners`` replaces the stored row whole.
 
         ``winners`` must hold one row per key and the table's columns; keys it
-        lacks keep their stored rows.
+        lacks keep their stored rows.  If it has the column ``ORDER``, a stored
+        row of a higher order stays, so batches may be applied in any order.
         """
         if not self.null_keys:
             for k in self.keys:
                 winners = winners.where(F.col(k).isNotNull())
-        current = self.read()
-        incoming = winners.select(*current.columns)
-        replaced = incoming.select(*[F.col(k).alias(f"_k_{k}") for k in self.keys])
-        cond = None
-        for k in self.keys:
-            left, right = current[k], replaced[f"_k_{k}"]
-            part = left.eqNullSafe(right) if self.null_keys else left == right
-            cond = part if cond is None else cond & part
-        kept = current.join(sized(replaced), cond, "left_anti")
-        return self.commit(kept.unionByName(incoming), batches)
+        current = super().read()
+        columns = [c for c in current.columns if c != ORDER]
+        ordered = ORDER in winners.columns
+        path = scratch_path(self.spark, "changes")
+        winners.select(*columns, *([ORDER] if ordered else [])).write.parquet(path)
+        stored, new = current.alias("stored"), self.spark.read.parquet(path).alias("new")
+        if ordered and ORDER in current.columns:
+            stays = F.coalesce(F.col(f"stored.{ORDER}") > F.col(f"new.{ORDER}"), F.lit(False))
+            newer = stored.join(new, self._same_key() & stays, "left_semi").select(*self.keys)
+            kept = stored.join(new, self._same_key() & ~stays, "left_anti")
+            new = new.join(newer.alias("stored"), self._same_key(), "left_anti")
+        else:
+            kept = stored.join(new, self._same_key(), "left_anti")
+        version = self.commit(kept.unionByName(new, allowMissingColumns=True), batches)
+        remove_folder(self.spark, path)
+        return version
 
     def add_values(self, increments: DataFrame, values: Sequence[str], batches: DataFrame) -> int:
         """New version where ``values`` of ``increments`` are added to the stored rows per key.

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.functions.files import base_name, body_length, body_md5, text_lines_of
+from quarry.functions.files import base_name, text_lines_of
 
 MANIFEST_FIELDS = ("id", "number", "url")
 MENTIONS_ARCHIVE_SUFFIX = "mentions.CSV.zip"
@@ -69,18 +69,18 @@ def select_archives(parsed: DataFrame, suffix: str = MENTIONS_ARCHIVE_SUFFIX) ->
 def checksum_check(selected: DataFrame, fetched: DataFrame) -> DataFrame:
     """Compare each selected line's declared size and md5 with the fetched body.
 
-    ``fetched`` holds ``url, status, content``.  ``size_ok``: the id read as a
+    ``fetched`` holds ``url, status, length, md5``.  ``size_ok``: the id read as a
     decimal integer (leading zeros allowed) equals the body length;
     ``md5_ok``: the number equals the body's md5, ignoring case.  Both are null
     unless the fetch answered 200.
     """
     joined = selected.join(
-        fetched.select(F.col("url").alias("csv_url"), "status", "content"), "csv_url", "left"
+        fetched.select(F.col("url").alias("csv_url"), "status", "length", "md5"), "csv_url", "left"
     )
     declared = F.when(F.col("id").rlike("^[0-9]+$"), F.col("id").cast("decimal(38,0)"))
     ok = F.col("status") == 200
-    size_ok = F.coalesce(declared == body_length("content").cast("decimal(38,0)"), F.lit(False))
-    md5_ok = F.coalesce(F.lower(F.col("number")) == body_md5("content"), F.lit(False))
+    size_ok = F.coalesce(declared == F.col("length").cast("decimal(38,0)"), F.lit(False))
+    md5_ok = F.coalesce(F.lower(F.col("number")) == F.col("md5"), F.lit(False))
     return joined.select(
         "line_no",
         "file_name",

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.times import compact_datetime
-from quarry.operators.joins import broadcast_limit, row_count_at_most
-from quarry.operators.keyed import KeyedTable
+from quarry.operators.keyed import ORDER, KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTION_KEY
+from quarry.sources.tables import stored
 
 FIELD_COUNT = len(MENTION_FIELDS)
 INTEGER_TEXT = r"^[+-]?[0-9]+\z"
@@ -56,20 +56,13 @@ def replay_landings(lines: DataFrame) -> DataFrame:
 def first_landings(lines: DataFrame, suffix: str | None = ".CSV") -> DataFrame:
     """Keep the lines of each file's first landing; drop replays.
 
-    Replays are rare, so the lines are anti-joined with the replay landings:
-    not at all when there are none, through a broadcast when their count is
-    checked small, and through a shuffle join otherwise.  The count runs a
-    small job, so ``lines`` is a batch DataFrame or one streaming micro-batch
-    (as in :mod:`quarry.streaming.jobs`).
+    Replays are rare, so the lines are anti-joined with the stored table of
+    replay landings.  Storing it runs a small job over two columns, so ``lines``
+    is a batch DataFrame.
     """
     if suffix is not None:
         lines = lines.where(is_csv_file("file_name", suffix))
-    replays = replay_landings(lines)
-    n = row_count_at_most(replays, broadcast_limit(lines))
-    if n == 0:
-        return lines
-    side = F.broadcast(replays) if n is not None else replays
-    return lines.join(side, ["file_name", "landed_at"], "left_anti")
+    return lines.join(stored(replay_landings(lines), "replays"), ["file_name", "landed_at"], "left_anti")
 
 
 def _typed(raw: Column, dtype: T.DataType) -> tuple[Column, Column]:
@@ -142,10 +135,12 @@ def latest_per_key(rows: DataFrame, key: str = MENTION_KEY, batch_order: Column
 
     ``max`` over a struct is an ordinary aggregate with a partial step before
     the shuffle, so a key that holds a large share of the rows is reduced
-    inside each map task and moves as one row per task.
+    inside each map task and moves as one row per task.  With ``batch_order``
+    the winning row's order is kept in column ``ORDER``.
     """
     best = rows.groupBy(key).agg(F.max(winner_struct(batch_order)).alias("_w"))
-    return best.select(*[F.col(f"_w.{c}").alias(c) for c in MENTION_COLUMNS])
+    order = [] if batch_order is None else [F.col("_w._batch").alias(ORDER)]
+    return best.select(*[F.col(f"_w.{c}").alias(c) for c in MENTION_COLUMNS], *order)
 
 
 def mention_times(rows: DataFrame) -> DataFrame:
@@ -168,7 +163,7 @@ def upsert_batches(
     ``batch`` names the column holding each row's batch id (for landed files,
     the file name) and ``batch_order`` orders the batches.  Within the new
     batches the greatest (batch order, row order) wins per key and replaces
-    the stored row whole.
+    the stored row whole, unless that came from a batch of a higher order.
 
     ``batch_ids`` (column ``batch``) lists every batch being applied, including
     batches without valid rows, so they are logged as applied too; it is
@@ -192,11 +187,7 @@ def upsert_batches(
         ids = ids.distinct()
         if ids.isEmpty():
             return None
-        winners = latest_per_key(fresh, MENTION_KEY, batch_order).persist()
-        try:
-            return table.replace_rows(winners, ids)
-        finally:
-            winners.unpersist()
+        return table.replace_rows(latest_per_key(fresh, MENTION_KEY, batch_order), ids)
     finally:
         if cached:
             fresh.unpersist()

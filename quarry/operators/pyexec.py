@@ -1,7 +1,7 @@
 """Python code that runs inside executor tasks (``mapInPandas``).
 
-These are the only places where Python touches rows: zip expansion, HTTP
-fetches and the heavy-hitter summary.  The module is pickled by value, so
+These are the only places where Python touches rows: zip expansion and
+HTTP fetches.  The module is pickled by value, so
 executors do not need the package installed; functions here may only refer to
 the standard library, pandas and each other.
 """
@@ -16,57 +16,11 @@ import zipfile
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def misra_gries(k: int, weighted: bool = False) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Misra-Gries summary with ``k`` counters of the rows a task receives.
-
-    Input column ``value`` (one row per occurrence), or with ``weighted`` the
-    rows ``value, count`` of earlier summaries, where a null value carries a
-    number of rows seen.  Each Arrow batch is reduced to exact counts, merged
-    into the summary, and when it holds more than ``k`` values the (k+1)-th
-    largest count is subtracted from all and non-positive counters dropped;
-    merging summaries this way keeps the error bound of the whole input.
-    Emits ``value, count`` for the surviving counters and one row with a null
-    value whose count is the number of rows seen.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            if weighted:
-                frame = batch.to_pandas()
-                totals = frame["value"].isna()
-                seen += int(frame.loc[totals, "count"].sum())
-                counts = frame.loc[~totals].groupby("value")["count"].sum()
-            else:
-                column = batch.column(0)
-                seen += len(column) - column.null_count
-                counted = pc.value_counts(column.drop_null())
-                counts = pd.Series(
-                    counted.field("counts").to_numpy(zero_copy_only=False),
-                    index=counted.field("values").to_pylist(),
-                    dtype="int64",
-                )
-            if len(counts) == 0:
-                continue
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > k:
-                cut = summary.nlargest(k + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        values = pa.array(list(summary.index) + [None], pa.string())
-        totals_out = pa.array(list(summary.values) + [seen], pa.int64())
-        yield pa.RecordBatch.from_arrays([values, totals_out], names=["value", "count"])
-
-    return run
-
-
 def _zip_members(content: bytes) -> tuple[zipfile.ZipFile | None, str | None]:
     """Open an archive and check every member's CRC; (archive, None) or (None, error)."""
     try:
@@ -174,7 +128,8 @@ def fetch_urls(timeout: float, keep_body: bool) -> Callable[[Iterator[pd.DataFra
 
     A response other than 200, a timeout or a connection error becomes a row
     with that status (null when there was no response) and an error message.
-    ``file:`` URLs answer 200 when the file exists and 404 otherwise.
+    ``file:`` URLs answer 200 when the file exists and 404 otherwise.  Every
+    answer is passed on by itself, so a task holds one body at a time.
     """
 
     def get(url: str) -> tuple[int | None, bytes | None, str | None]:
@@ -196,14 +151,10 @@ def fetch_urls(timeout: float, keep_body: bool) -> Callable[[Iterator[pd.DataFra
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            results = [get(u) for u in pdf["url"]]
-            yield pd.DataFrame(
-                {
-                    "url": pdf["url"],
-                    "status": pd.array([r[0] for r in results], dtype="Int32"),
-                    "content": [r[1] for r in results],
-                    "error": [r[2] for r in results],
-                }
-            )
+            for url in pdf["url"]:
+                status, body, error = get(url)
+                yield pd.DataFrame(
+                    {"url": [url], "status": pd.array([status], dtype="Int32"), "content": [body], "error": [error]}
+                )
 
     return run

@@ -4,11 +4,8 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from quarry.operators import pyexec
 
 # Relative standard deviation of the HyperLogLog++ estimates: 1% keeps a 5%
 # error bound five standard deviations away, with about 13 KB of registers per
@@ -43,43 +40,20 @@ def approx_quantiles(
     return F.percentile_approx(col, quantiles, accuracy)
 
 
-def heavy_hitters(
-    df: DataFrame,
-    col: str,
-    support: float = 0.001,
-    error: float = 0.00025,
-    merge_partitions: int = 64,
-) -> DataFrame:
+#: Frequent-value sketches track at least this many values, so smaller inputs are counted exactly.
+LEAST_TRACKED = 10_000
+
+
+def heavy_hitters(df: DataFrame, col: str, support: float = 0.001, error: float = 0.00025) -> DataFrame:
     """Values whose frequency may reach ``support`` of all rows, with estimated counts.
 
-    Each partition keeps a Misra-Gries summary of ``k = ceil(1 / error)``
-    counters, fed with exact counts of each Arrow batch (``mapInArrow``).  The
-    partition summaries are shuffled into at most ``merge_partitions`` groups
-    (no more than the session's shuffle partitions)
-    and reduced again to ``k`` counters each (summaries are mergeable), so
-    the final summary has at most ``merge_partitions * k`` rows however large
-    the input.  Summing them per value gives, for every value, an estimate
-    ``c - error * N <= estimate <= c``.  Reported are the values with
-    ``estimate >= (support - error) * N``: every value at ``support`` or above,
-    and none below ``support - 2 * error``.  Memory per task is ``O(k)``.
+    One frequent-items sketch is kept per task and merged (``approx_top_k``).  It tracks
+    ``4 / error`` values, which keeps every estimate within ``error`` times the number of
+    rows; ``error`` should be at most half of ``support``.  Every value at ``support`` or
+    above is reported, and none below ``support - error``.  Nulls don't count.
     """
-    k = math.ceil(1 / error)
-    partial = (
-        df.select(F.col(col).cast("string").alias("value"))
-        .where(F.col("value").isNotNull())
-        .mapInArrow(pyexec.misra_gries(k), "value string, count long")
-    )
-    groups = min(merge_partitions, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    merged = partial.repartition(groups).mapInArrow(
-        pyexec.misra_gries(k, weighted=True), "value string, count long"
-    )
-    summaries = merged.groupBy("value").agg(F.sum("count").alias("count"))
-    # The row with a null value carries the number of rows seen, N.  The
-    # summary has at most groups * (k + 1) rows, so one window over all of it
-    # is bounded.
-    n = F.max(F.when(F.col("value").isNull(), F.col("count"))).over(Window.partitionBy())
-    threshold = F.lit(support - error) * n
-    reported = summaries.withColumn("_threshold", threshold).where(
-        F.col("value").isNotNull() & (F.col("count") >= F.col("_threshold"))
-    )
-    return reported.select(F.col("value").alias(col), F.col("count").cast(T.LongType()).alias("count"))
+    tracked = max(LEAST_TRACKED, math.ceil(4 / error))
+    values = df.select(F.col(col).cast("string").alias("item")).where(F.col("item").isNotNull())
+    top = F.expr(f"approx_top_k(item, {min(tracked, math.ceil(2 / support))}, {tracked})")
+    found = values.agg(top.alias("top"), F.count("item").alias("n")).select("n", F.inline("top"))
+    return found.where(F.col("count") >= support * F.col("n")).select(F.col("item").alias(col), F.col("count").cast("long").alias("count"))

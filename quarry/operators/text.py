@@ -14,7 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.operators.joins import join_small
 from quarry.functions.text import (
     initial_bucket,
     line_words,
@@ -140,5 +139,5 @@ def word_counts_by_attribute(
     attribute is its own group.
     """
     per_key = count_rows(words(lines, keep=[key]), key, "word")
-    joined = join_small(per_key, catalogue.select(key, attribute), key, "inner")
+    joined = per_key.join(catalogue.select(key, attribute), key)
     return joined.groupBy(attribute, "word").agg(F.sum("count").cast("bigint").alias("count"))

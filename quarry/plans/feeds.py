@@ -12,16 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.files import body_length, body_md5
+from quarry.functions.files import body_measures
 from quarry.operators import archives as arc
 from quarry.operators import manifest as man
 from quarry.operators import mentions as men
 from quarry.operators.fetch import resolve_from_mirror
-from quarry.operators.joins import join_small
 from quarry.operators.keyed import KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 
 def manifest_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,28 +75,23 @@ def manifest_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_availability(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct selected url: status, availability and error, without reading bodies."""
-    found = resolve_from_mirror(_requests(selected(spark, folder)), mirror(spark, folder), with_body=False)
+    found = resolve_from_mirror(_requests(selected(spark, folder)), mirror(spark, folder), body=())
     return found.select("url", "status", "available", "error")
 
 
-def fetched_bodies(spark: SparkSession, folder: str, sel: DataFrame | None = None) -> DataFrame:
-    """Each distinct selected url answered from the mirror, with its body."""
-    sel = selected(spark, folder) if sel is None else sel
-    return resolve_from_mirror(_requests(sel), mirror(spark, folder), with_body=True)
+def measured_bodies(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct selected url answered from the mirror, with length and md5 of its body."""
+    return resolve_from_mirror(_requests(selected(spark, folder)), mirror(spark, folder), body=body_measures())
 
 
 def url_fetch(spark: SparkSession, folder: str) -> DataFrame:
     """Per distinct selected url: status, body length and md5 (null unless 200), error."""
-    got = fetched_bodies(spark, folder)
-    return got.select(
-        "url", "file_name", "status", body_length("content").alias("length"), body_md5("content").alias("md5"), "error"
-    )
+    return measured_bodies(spark, folder).select("url", "file_name", "status", "length", "md5", "error")
 
 
 def archive_checksum_check(spark: SparkSession, folder: str) -> DataFrame:
     """Per selected line: does the fetched body match the declared size and md5?"""
-    sel = selected(spark, folder)
-    return man.checksum_check(sel, fetched_bodies(spark, folder, sel))
+    return man.checksum_check(selected(spark, folder), measured_bodies(spark, folder))
 
 
 def download_archives(spark: SparkSession, folder: str, root: str) -> DataFrame:
@@ -109,17 +103,15 @@ def download_archives(spark: SparkSession, folder: str, root: str) -> DataFrame:
     """
     snapshot = write_manifest_snapshot(spark, folder, f"{root}/manifest")
     sel = man.select_archives(snapshot)
-    got = fetched_bodies(spark, folder, sel)
+    got = resolve_from_mirror(_requests(sel), mirror(spark, folder))
     got.select("file_name", "url", "status", "content", "error").write.mode("overwrite").parquet(f"{root}/payloads")
     return spark.read.parquet(f"{root}/payloads")
 
 
 def archive_download(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The stored payload table: file name, url, status, length and md5 of each body."""
-    stored = download_archives(spark, folder, root or scratch_path(spark, "archive_download"))
-    return stored.select(
-        "file_name", "url", "status", body_length("content").alias("length"), body_md5("content").alias("md5")
-    )
+    payloads = download_archives(spark, folder, root or scratch_path(spark, "archive_download"))
+    return payloads.select("file_name", "url", "status", *body_measures())
 
 
 def archive_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,7 +143,7 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
 
     Steps, each written under ``root``: manifest snapshot and its rejects;
     payloads fetched once per selected url; members of each readable payload
-    keyed by (url, member name); rejected mention lines; the keyed table
+    keyed by (url, member name); parsed and rejected mention lines; the keyed table
     seeded from ``mention_index`` with one batch per url, applied in the order
     of the url's first line in the master list.
     """
@@ -159,10 +151,10 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
     payloads = download_archives(spark, folder, root)
     readable = payloads.where(F.col("status") == 200).select(F.col("url").alias("archive"), "content")
     arc.expand(readable, archive="archive", with_content=True).write.mode("overwrite").parquet(f"{root}/members")
-    lines = arc.expand_lines(readable, archive="archive", member_suffix=".CSV").select(
-        F.col("archive").alias("url"), "member", "line_no", "line"
-    )
-    parsed = men.parse_mention_lines(lines, keep=("url", "member", "line_no"))
+    members = spark.read.parquet(f"{root}/members").where(F.col("member").endswith(".CSV"))
+    lines = arc.member_lines(members).withColumnRenamed("archive", "url")
+    men.parse_mention_lines(lines, keep=("url", "member", "line_no")).write.mode("overwrite").parquet(f"{root}/parsed")
+    parsed = spark.read.parquet(f"{root}/parsed")
     parsed.where(F.col("reason").isNotNull()).select("url", "member", "line_no", "line", "reason").write.mode(
         "overwrite"
     ).parquet(f"{root}/rejects")
@@ -171,7 +163,7 @@ def mentions_end_to_end(spark: SparkSession, folder: str, root: str | None = Non
         .groupBy(F.col("csv_url").alias("url"))
         .agg(F.min("line_no").alias("first_line_no"))
     )
-    valid = join_small(parsed.where(F.col("reason").isNull()), first_line, "url")
+    valid = parsed.where(F.col("reason").isNull()).join(stored(first_line, "first-lines"), "url")
     table = KeyedTable(spark, f"{root}/table", [MENTION_KEY])
     table.initialize(read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS))
     fetched = payloads.where(F.col("status") == 200).select(F.col("url").alias("batch"))

@@ -14,7 +14,6 @@ from quarry.functions.text import unquote_pair_count, unquote_pair_token
 from quarry.operators import sketches
 from quarry.operators import text as ops
 from quarry.operators.fetch import availability_by_key
-from quarry.operators.joins import join_small
 from quarry.session import scratch_path
 from quarry.sinks.files import (
     read_csv_report,
@@ -24,7 +23,7 @@ from quarry.sinks.files import (
     write_sorted_csv,
 )
 from quarry.sources.tables import read_table
-from quarry.sources.text import read_text_lines
+from quarry.sources.text import read_lines
 
 
 def by_count_then_word() -> list:
@@ -43,8 +42,8 @@ def word_count(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_counts_of_files(spark: SparkSession, text_folder: str) -> DataFrame:
-    """Cleaned word counts of every text file under ``text_folder`` (read line by line, split-aware)."""
-    return ops.word_counts(read_text_lines(spark, text_folder))
+    """Cleaned word counts of every text file under ``text_folder`` (read once, in splits)."""
+    return ops.word_counts(read_lines(spark, text_folder))
 
 
 def top_words(spark: SparkSession, folder: str, n: int = 20) -> DataFrame:
@@ -92,7 +91,7 @@ def checked_token_count(spark: SparkSession, folder: str, sink: str | None = Non
     write_parquet(status.select("source_id", "url", "status", "available", "error"), f"{sink}/status")
     stored = spark.read.parquet(f"{sink}/status")
     available = stored.where("available").select("source_id")
-    counts = ops.token_counts(join_small(lines, available, "source_id", "left_semi"))
+    counts = ops.token_counts(lines.join(available, "source_id", "left_semi"))
     write_pairs_text(counts, f"{sink}/counts", "token")
     text = spark.read.option("lineSep", "\n").text(f"{sink}/counts")
     return text.select(

@@ -24,6 +24,11 @@ def _file_stream(spark: SparkSession, schema, max_files_per_trigger: int | None,
     return reader
 
 
+def broker_options(servers: str, topic: str) -> dict[str, str]:
+    """Options of Spark's Kafka source for one topic."""
+    return {"kafka.bootstrap.servers": servers, "subscribe": topic}
+
+
 def message_stream(
     spark: SparkSession,
     path: str | None = None,

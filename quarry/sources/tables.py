@@ -1,9 +1,11 @@
-"""Parquet tables kept one per ``<name>.parquet`` in a folder."""
+"""Parquet tables: those kept one per ``<name>.parquet`` in a folder, and stored intermediate ones."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import scratch_path
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -16,3 +18,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     columns a job uses are read.
     """
     return spark.read.parquet(table_path(folder, name))
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new folder under the session's work folder, and read back.
+
+    Spark knows the size of a stored table, so it broadcasts one in a join exactly when it
+    is small enough.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -22,6 +22,8 @@ from quarry.operators import text as txt
 from quarry.operators.keyed import KeyedTable, SnapshotTable
 
 AVAILABLE_NOW = "available-now"
+#: Snapshots that a running job keeps of its table; older ones of the same run are removed.
+KEEP_VERSIONS = 10
 
 
 def _triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
@@ -39,9 +41,11 @@ def _epoch_batch(df: DataFrame, epoch_id: int) -> DataFrame:
     return df.sparkSession.range(1).select(F.lit(f"epoch-{epoch_id}").alias("batch"))
 
 
-def publish_complete(stream: DataFrame, sink: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+def publish_complete(
+    stream: DataFrame, sink: str, checkpoint: str, trigger: str = AVAILABLE_NOW, keep_versions: int | None = KEEP_VERSIONS
+) -> StreamingQuery:
     """Run an aggregation in complete mode; each trigger's full result becomes a snapshot of ``sink``."""
-    table = SnapshotTable(stream.sparkSession, sink)
+    table = SnapshotTable(stream.sparkSession, sink, keep_versions)
 
     def publish(df: DataFrame, epoch_id: int) -> None:
         if table.version() is not None and _epoch_done(table, epoch_id):
@@ -53,22 +57,22 @@ def publish_complete(stream: DataFrame, sink: str, checkpoint: str, trigger: str
 
 
 def publish_updates(
-    stream: DataFrame, sink: str, checkpoint: str, keys: list[str], seed: DataFrame, trigger: str = AVAILABLE_NOW
+    stream: DataFrame,
+    sink: str,
+    checkpoint: str,
+    keys: list[str],
+    seed: DataFrame,
+    trigger: str = AVAILABLE_NOW,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Run an aggregation in update mode; changed rows replace stored rows by ``keys``."""
-    table = KeyedTable(stream.sparkSession, sink, keys, null_keys=True)
+    table = KeyedTable(stream.sparkSession, sink, keys, null_keys=True, keep_versions=keep_versions)
     table.initialize(seed)
 
     def merge(df: DataFrame, epoch_id: int) -> None:
         if _epoch_done(table, epoch_id):
             return
-        # The changed rows are read twice (size check and merge); keep them
-        # instead of re-running the micro-batch.
-        changed = df.persist()
-        try:
-            table.replace_rows(changed, _epoch_batch(df, epoch_id))
-        finally:
-            changed.unpersist()
+        table.replace_rows(df, _epoch_batch(df, epoch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
     return _triggered(writer, trigger).start()
@@ -140,7 +144,8 @@ def order_items_stream(messages: DataFrame, sink: str, checkpoint: str, trigger:
 
 def _new_first_landings(table: SnapshotTable, batch: DataFrame) -> DataFrame:
     """Lines of files never applied before, at their first landing in this batch."""
-    return men.first_landings(table.unapplied(batch, "file_name"))
+    lines = table.unapplied(batch, "file_name").where(men.is_csv_file())
+    return lines.join(men.replay_landings(lines), ["file_name", "landed_at"], "left_anti")
 
 
 def mentions_incremental(
@@ -150,15 +155,17 @@ def mentions_incremental(
     seed: DataFrame,
     quarantine: str,
     trigger: str = "5 minutes",
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Ingest newly landed mention files into the keyed table, each file once.
 
     Per micro-batch: files already applied (replays) are skipped, rejected
     lines go to ``quarantine/epoch=<id>``, and the valid rows of each new file
-    replace stored rows by event id, files applied in landing order.  The new
+    replace stored rows by event id, files applied in landing order even when
+    an earlier one comes in a later micro-batch.  The new
     table state is written before the micro-batch completes.
     """
-    table = KeyedTable(lines.sparkSession, table_root, [men.MENTION_KEY])
+    table = KeyedTable(lines.sparkSession, table_root, [men.MENTION_KEY], keep_versions=keep_versions)
     table.initialize(seed)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
@@ -180,7 +187,11 @@ def mentions_incremental(
 
 
 def mention_volume_stream(
-    lines: DataFrame, table_root: str, checkpoint: str, trigger: str = AVAILABLE_NOW
+    lines: DataFrame,
+    table_root: str,
+    checkpoint: str,
+    trigger: str = AVAILABLE_NOW,
+    keep_versions: int | None = KEEP_VERSIONS,
 ) -> StreamingQuery:
     """Mentions per 15-minute bucket, added up as files land; replays and late files handled.
 
@@ -189,7 +200,7 @@ def mention_volume_stream(
     bucket.
     """
     spark = lines.sparkSession
-    table = KeyedTable(spark, table_root, ["bucket_start"])
+    table = KeyedTable(spark, table_root, ["bucket_start"], keep_versions=keep_versions)
     table.initialize(spark.createDataFrame([], "bucket_start timestamp, mentions bigint"))
 
     def apply(batch: DataFrame, epoch_id: int) -> None:

@@ -53,6 +53,21 @@ def test_manifest_expand_and_mention_load(spark, tmp_folder):
     assert spark.read.parquet(f"{tmp_folder}/table-rejects").count() == 1
 
 
+def test_manifest_from_an_address_and_ingestion_of_files(spark, tmp_folder):
+    write(f"{tmp_folder}/list.txt", "10 aa http://h/1.mentions.CSV.zip\n1 2 3 4\n")
+    main(["manifest-snapshot", "--source", f"file://{tmp_folder}/list.txt", "--fetch", "--sink", f"{tmp_folder}/manifest"])
+    assert [r.id for r in spark.read.parquet(f"{tmp_folder}/manifest").collect()] == ["10"]
+    row = "\t".join(["5", "20261130000000", "20261201100000", "1", "s", "d", "1", "-1", "-1", "1", "1", "1", "1", "0.5", "", ""])
+    write(f"{tmp_folder}/landed/20261201100000.f0001.mentions.CSV", row + "\nbad line\n")
+    write(f"{tmp_folder}/landed/20261201101500.f0001.mentions.csv", row.replace("5", "6", 1) + "\n")
+    main(["mention-ingest", "--source", f"{tmp_folder}/landed", "--files", "*.CSV", "--table", f"{tmp_folder}/table",
+          "--checkpoint", f"{tmp_folder}/cp", "--trigger", "available-now"])
+    from quarry.operators.keyed import KeyedTable
+
+    assert [r.GLOBALEVENTID for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()] == [5]
+    assert spark.read.parquet(f"{tmp_folder}/table-rejects/epoch=0").count() == 1
+
+
 def test_download_over_file_urls(spark, tmp_folder):
     os.makedirs(f"{tmp_folder}/served", exist_ok=True)
     with open(f"{tmp_folder}/served/1.mentions.CSV.zip", "wb") as f:

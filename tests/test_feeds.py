@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import archives as arc
 from quarry.operators import manifest as man
+from quarry.functions.files import body_measures
 from quarry.operators.fetch import fetch_http, resolve_from_mirror
 from quarry.plans import feeds as plans
 from quarry.sources.feeds import read_binary_listing
@@ -131,6 +132,7 @@ def test_checksum_check(spark):
         "line_no long, id string, number string, csv_url string, file_name string",
     )
     fetched = spark.createDataFrame([("u1", 200, body), ("u2", 404, None)], "url string, status int, content binary")
+    fetched = fetched.select("url", "status", *body_measures())
     got = {r.line_no: (r.status, r.size_ok, r.md5_ok) for r in man.checksum_check(selected, fetched).collect()}
     assert got == {1: (200, True, True), 2: (200, False, True), 3: (404, None, None)}
 
@@ -146,6 +148,12 @@ def test_http_fetch_with_file_urls(spark, tmp_folder):
     assert got == {f"file://{path}": (200, True, b"zipbytes"), f"file://{tmp_folder}/missing.zip": (404, False, None)}
 
 
+def test_addresses_are_spread_over_tasks(spark):
+    requests = spark.createDataFrame([(f"file:///nowhere/{i}",) for i in range(400)], "url string")
+    got = fetch_http(requests).select("status", F.spark_partition_id().alias("task")).collect()
+    assert {r.status for r in got} == {404} and len({r.task for r in got}) > 1
+
+
 def test_binary_listing_hides_temporary_names(spark, tmp_folder):
     day = os.path.join(tmp_folder, "feeds", "2026", "12", "01")
     os.makedirs(os.path.join(day, "retry"))

@@ -1,12 +1,14 @@
-"""Physical plans: pruning, pushdown, partial aggregation, and the checked broadcast fallback."""
+"""Physical plans: pruning, pushdown, partial aggregation, and joins with and without broadcasts."""
 
 from __future__ import annotations
 
 from helpers import rows_of
 
 from quarry.operators import mentions as men
-from quarry.operators.joins import MAX_ROWS_SETTING
 from quarry.plans import feeds, mentions, orders, text
+from quarry.sources.text import read_lines
+
+BROADCAST_BYTES = "spark.sql.autoBroadcastJoinThreshold"
 
 
 def plan_of(df) -> str:
@@ -50,13 +52,27 @@ def test_shuffle_fallback_gives_the_same_results(spark, odd):
         lambda: text.source_availability(spark, odd),
     ]
     broadcast = [rows_of(job()) for job in jobs]
-    spark.conf.set(MAX_ROWS_SETTING, "0")
+    previous = spark.conf.get(BROADCAST_BYTES)
+    spark.conf.set(BROADCAST_BYTES, "-1")
     try:
         shuffled = [rows_of(job()) for job in jobs]
         lines = spark.read.parquet(f"{odd}/mention_lines.parquet")
         plan = men.first_landings(lines)._jdf.queryExecution().sparkPlan().toString()
     finally:
-        spark.conf.unset(MAX_ROWS_SETTING)
+        spark.conf.set(BROADCAST_BYTES, previous)
     assert broadcast == shuffled
-    if men.replay_landings(lines).count() > 0:
-        assert "BroadcastHashJoin" not in plan
+    assert "BroadcastHashJoin" not in plan
+
+
+def test_word_counts_read_files_once(spark, tmp_folder):
+    with open(f"{tmp_folder}/a.txt", "w", encoding="utf-8", newline="") as f:
+        f.write("the cat\r\n\nthe end")
+    assert [r.line for r in read_lines(spark, tmp_folder).collect()] == ["the cat", "", "the end"]
+    plan = text.word_counts_of_files(spark, tmp_folder)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.count("FileScan") == 1
+
+
+def test_bodies_do_not_cross_the_join(spark, sf0001):
+    plan = feeds.archive_checksum_check(spark, sf0001)._jdf.queryExecution().optimizedPlan()
+    joins = [line for line in plan.toString().splitlines() if "content#" in line and "Relation" not in line and "md5(" not in line]
+    assert joins == []

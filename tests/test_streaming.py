@@ -14,7 +14,7 @@ from quarry.operators import mentions as men
 from quarry.operators import orders as ords
 from quarry.operators import text as txt
 from quarry.operators.keyed import KeyedTable, SnapshotTable
-from quarry.schemas import MENTION_COLUMNS
+from quarry.schemas import MENTION_COLUMNS, MENTION_SCHEMA
 from quarry.sources import streams
 from quarry.streaming import jobs
 
@@ -185,6 +185,23 @@ def test_replay_in_a_later_micro_batch_is_ignored(spark, tmp_folder):
     assert volume == [(dt.datetime(2026, 12, 1, 10, 0), 1)]
 
 
+def test_files_of_equal_landing_time_win_by_name_in_any_trigger(spark, tmp_folder):
+    landed = dt.datetime(2026, 12, 1, 10, 20, tzinfo=dt.timezone.utc)
+    for i, name in enumerate("cfadbe"):  # one file a trigger, not in the order of their names
+        land(f"{tmp_folder}/in", i, landed_table([(f"{name}.CSV", landed, 1, mention_line("7", "20261201100000", name))]))
+    source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
+    seed = spark.createDataFrame([], MENTION_SCHEMA)
+    jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW, 3).awaitTermination()
+    table = KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read()
+    assert [r.MentionIdentifier for r in table.collect()] == ["f"] and table.columns == MENTION_COLUMNS
+    assert len([d for d in os.listdir(f"{tmp_folder}/table") if d.startswith("snapshot")]) == 3
+
+
+def test_broker_options():
+    options = streams.broker_options("one:9092,two:9092", "order_event")
+    assert options["kafka.bootstrap.servers"] == "one:9092,two:9092" and options["subscribe"] == "order_event"
+
+
 def test_landed_text_stream_numbers_lines(spark, tmp_folder):
     folder = f"{tmp_folder}/landing"
     os.makedirs(folder)

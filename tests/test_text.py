@@ -16,6 +16,7 @@ from quarry.operators import sketches
 from quarry.operators import text as ops
 from quarry.plans import text as plans
 from quarry.sinks.files import write_pairs_text, write_partitioned_parquet, write_sorted_csv
+from quarry.sources.tables import stored
 from quarry.sources.text import read_text_lines
 
 TOKENS = ["don't", "well-known", "'tis", "(The)", "3.14", "a_b", "café", "été-long", "ßen", "--", "x\ty", "A1b2"]
@@ -115,7 +116,7 @@ def test_heavy_hitters_guarantees(spark, sf001):
 
 
 def test_heavy_hitters_with_tiny_summary(spark):
-    # A summary of 4 counters on skewed data still bounds the error by N / 5.
+    # A small input on skewed data stays within the bound.
     values = ["a"] * 50 + ["b"] * 30 + [f"u{i}" for i in range(40)]
     df = spark.createDataFrame([(v,) for v in values], "word string").repartition(3)
     got = {r.word: r["count"] for r in sketches.heavy_hitters(df, "word", support=0.2, error=0.25).collect()}
@@ -225,7 +226,7 @@ def test_heavy_hitters_merge_keeps_the_bound(spark):
     rng.shuffle(values)
     df = spark.createDataFrame([(v,) for v in values], "word string").repartition(23)
     support, error = 0.02, 0.01
-    got = {r.word: r["count"] for r in sketches.heavy_hitters(df, "word", support, error, merge_partitions=3).collect()}
+    got = {r.word: r["count"] for r in sketches.heavy_hitters(df, "word", support, error).collect()}
     exact = Counter(values)
     n = len(values)
     for w, c in exact.items():
@@ -237,6 +238,18 @@ def test_heavy_hitters_merge_keeps_the_bound(spark):
         assert exact[w] - error * n <= est <= exact[w]
 
 
+def test_heavy_hitters_with_more_values_than_tracked(spark):
+    n, support, error = 400_000, 0.01, 0.004
+    # Twenty words share 30 % of the rows unevenly; the others are all different.
+    word = F.when(F.rand(3) < 0.3, F.floor(F.pow(F.rand(4), 2) * 20).cast("string")).otherwise(F.concat(F.lit("u"), "id"))
+    df = stored(spark.range(n, numPartitions=7).select(word.alias("word")), "words")
+    exact = {r.word: r["count"] for r in df.groupBy("word").count().where("count > 1").collect()}
+    assert df.select("word").distinct().count() > 10 * sketches.LEAST_TRACKED
+    got = {r.word: r["count"] for r in sketches.heavy_hitters(df, "word", support, error).collect()}
+    assert {w for w, c in exact.items() if c >= support * n} <= got.keys() <= {w for w, c in exact.items() if c >= (support - error) * n}
+    assert all(abs(exact[w] - c) <= error * n for w, c in got.items())
+
+
 @settings(max_examples=25, deadline=None)
 @given(st.lists(st.text(alphabet="a'\\\t\r é,()", max_size=12), min_size=1, max_size=6, unique=True))
 def test_pairs_text_round_trips_any_token(spark, tokens):
