@@ -1,22 +1,11 @@
-"""Intermediate tables of the corpus operators: written once to the shared work folder and read back.
-
-A written table cuts lineage, survives lost executors and is computed only once.
-"""
+"""The table that the corpus operators start from."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
 
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new folder under the session's work folder, and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents")
