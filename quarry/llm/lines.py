@@ -15,23 +15,26 @@ from quarry.sources.tables import stored
 
 PERCENT = 80
 LEAST_CHARS = 20
-BANDS = 8
-#: Nine characters from the start of a word, or from any character after a CJK one.
-SHINGLE = r"(?:(?<![^\s])|(?<=[぀-鿿가-힣]))(?=([^\s].{0,8}))"
+#: Nine characters from the start of a word on; letters beyond U+303F (CJK, emoji) are words of their own.
+SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]*.?"
+#: The eight largest primes below 2^31; a hash value's remainders by them order shingles independently.
+MODULI = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497]
 
 
 def _shingles(line: Column) -> Column:
-    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda s: F.xxhash64(s))
+    """One non-negative hash value per shingle."""
+    found = F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
+    return F.transform(found, lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
 
 
 def _bands(shingles: Column) -> Column:
     """Band keys of two MinHash values each: the smallest and the largest value of one hash function."""
 
-    def band(i: int) -> Column:
-        values = F.transform(shingles, lambda x: F.xxhash64(x, F.lit(i)))
+    def band(i: int, modulus: int) -> Column:
+        values = F.transform(shingles, lambda x: x % F.lit(modulus))
         return F.xxhash64(F.array_min(values), F.array_max(values), F.lit(i))
 
-    return F.array(*[band(i) for i in range(BANDS)])
+    return F.array(*[band(i, modulus) for i, modulus in enumerate(MODULI)])
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -54,7 +57,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     shingles = lines.withColumn("shingles", _shingles(F.col("line")))
     signed = stored(shingles.select("doc_id", "version", "number", "place", _bands(F.col("shingles")).alias("keys")), "line-signatures")
     buckets = signed.select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high").select("key")
+    shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
     buckets = stored(buckets.join(shared, "key"), "line-buckets")
     wanted = stored(buckets.select("place").distinct(), "candidate-lines")
     firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
