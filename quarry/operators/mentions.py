@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.times import compact_datetime
+from quarry.functions.times import compact_datetime, utc_day
 from quarry.operators.keyed import ORDER, KeyedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTION_KEY
 from quarry.sources.tables import stored
@@ -198,6 +198,38 @@ def landing_order() -> Column:
     return F.struct(F.col("landed_at"), F.col("file_name"))
 
 
+def lookup_requests(table: DataFrame, requests: DataFrame, key: str = MENTION_KEY) -> DataFrame:
+    """Answer every request (``request_id, event_id``) from ``table``: ``found`` and the stored columns.
+
+    ``event_id`` is text.  Only ASCII digits with an optional leading minus are an id; all
+    other text, and numbers beyond 64 bits, match nothing.
+    """
+    event_id = F.col("event_id")
+    asked = requests.select("request_id", "event_id", F.when(event_id.rlike(r"^-?[0-9]+\z"), event_id.try_cast("bigint")).alias("_asked"))
+    answers = asked.join(table, F.col("_asked") == F.col(key), "left")
+    return answers.select("request_id", "event_id", F.col(key).isNotNull().alias("found"), *MENTION_COLUMNS)
+
+
+def changed_rows(after: DataFrame, before: DataFrame, key: str = MENTION_KEY) -> DataFrame:
+    """Rows of ``after`` whose key is new (``change`` is ``insert``) or that differ in any column (``update``)."""
+    old = before.select(F.col(key).alias("_key"), F.struct(*MENTION_COLUMNS).alias("_old"))
+    joined = after.select(*MENTION_COLUMNS).join(old, F.col(key) == F.col("_key"), "left")
+    same = F.struct(*MENTION_COLUMNS).eqNullSafe(F.col("_old"))
+    change = F.when(F.col("_key").isNull(), "insert").when(~same, "update")
+    return joined.select(*MENTION_COLUMNS, change.alias("change")).where("change is not null")
+
+
+def add_to_history(history: DataFrame, rows: DataFrame, path: str) -> None:
+    """Append the distinct mentions of ``rows`` that ``history``, stored at ``path``, doesn't have yet.
+
+    Nulls equal each other.  The new rows are spread by day and event before they are
+    written, so a busy day is written by several tasks.
+    """
+    dated = rows.select(*MENTION_COLUMNS, utc_day(compact_datetime("MentionTimeDate")).alias("day"))
+    fresh = dated.subtract(history).repartitionByRange("day", MENTION_KEY)
+    fresh.write.mode("append").partitionBy("day").parquet(path)
+
+
 def batch_report(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per applied batch: lines read and rejected, keys inserted and keys replaced.
 

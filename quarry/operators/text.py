@@ -20,6 +20,7 @@ from quarry.functions.text import (
     raw_tokens,
     strip_cr,
 )
+from quarry.sources.tables import stored
 
 
 def _cols(keep: Sequence[str]) -> list[Column]:
@@ -128,6 +129,23 @@ def file_profile(lines: DataFrame, file: str = "file_name") -> DataFrame:
     )
 
 
+def word_weights(lines: DataFrame, file: str = "file_name", line_no: str = "line_no") -> DataFrame:
+    """How much each word sets its file apart: its count there, weighed by how few files have it.
+
+    ``weight`` is ``count * ln(files in all / files with the word)``, so a word of every file
+    weighs nothing.  Lines with equal file and number are copies and count once.  Result:
+    the file, ``word, count, first_line, files, weight``.
+    """
+    once = lines.groupBy(file, line_no).agg(F.min("line").alias("line"))
+    per_file = words(once, keep=[file, line_no]).groupBy(file, "word")
+    # Read twice below, and much smaller than the text.
+    counts = stored(per_file.agg(F.count("*").alias("count"), F.min(line_no).alias("first_line")), "word-weights")
+    all_files = lines.select(file).distinct().count()
+    joined = counts.join(count_rows(counts, "word", name="files"), "word")
+    weight = F.col("count") * F.log(F.lit(all_files) / F.col("files"))
+    return joined.select(file, "word", "count", "first_line", "files", weight.alias("weight"))
+
+
 def word_counts_by_attribute(
     lines: DataFrame, catalogue: DataFrame, key: str, attribute: str
 ) -> DataFrame:

@@ -12,6 +12,7 @@ import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quarry.operators import mention_stats as stats
 from quarry.operators import mentions as ops
@@ -106,6 +107,34 @@ def mention_load_lookup(
     return lookup(table.read(), value).select(*MENTION_COLUMNS)
 
 
+def mentions_lookup_many(spark: SparkSession, folder: str) -> DataFrame:
+    """Every lookup request answered from the stored keyed table, with one join for all."""
+    return ops.lookup_requests(read_table(spark, folder, "mention_index"), read_table(spark, folder, "lookup_requests"))
+
+
+def mention_change_feed(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Events whose stored row is new or changed after the landed files are applied."""
+    table = upsert_landed(spark, folder, root or scratch_path(spark, "mention_change_feed"))
+    return ops.changed_rows(table.read(), read_table(spark, folder, "mention_index"))
+
+
+def mention_history(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every distinct mention of every event, stored by day under ``root`` and read back.
+
+    A further run with the same ``root`` adds only mentions that the history lacks.
+    Rejected lines go to ``<root>-quarantine``.
+    """
+    root = root or scratch_path(spark, "mention_history")
+    ops.rejected_mentions(landed_lines(spark, folder)).write.mode("overwrite").parquet(f"{root}-quarantine")
+    known = read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS)
+    schema = T.StructType([*known.schema, T.StructField("day", T.DateType())])
+    # An empty append makes the folder on the first run and changes nothing later.
+    spark.createDataFrame([], schema).write.mode("append").partitionBy("day").parquet(root)
+    history = spark.read.schema(schema).parquet(root)
+    ops.add_to_history(history, known.union(mentions(spark, folder).select(*MENTION_COLUMNS)), root)
+    return spark.read.schema(schema).parquet(root)
+
+
 def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per applied batch: lines read and rejected, keys inserted and keys replaced."""
     parsed = ops.parse_mention_lines(ops.first_landings(landed_lines(spark, folder)))

@@ -49,6 +49,28 @@ CLEANED_WORD_COUNTS_PER_FILE = "WITH" + _WORDS + r"""
 SELECT file_name, word, count(*)::BIGINT AS "count" FROM words WHERE word <> '' GROUP BY file_name, word
 """
 
+WORD_WEIGHTS_PER_FILE = r"""
+WITH once AS (SELECT file_name, line_no, min(line) AS line FROM corpus_lines GROUP BY file_name, line_no),
+tokens AS (
+  SELECT file_name, line_no,
+         unnest(string_split(CASE WHEN suffix(line, chr(13)) THEN left(line, length(line) - 1) ELSE line END, ' ')) AS token
+  FROM once
+),
+words AS (
+  SELECT file_name, line_no,
+         regexp_extract(token, '(?:^|[^\p{L}\p{Nd}_])([a-zA-Z0-9]+)(?:$|[^\p{L}\p{Nd}_])', 1) AS word
+  FROM tokens
+),
+counts AS (
+  SELECT file_name, word, count(*) AS n, min(line_no) AS first_line
+  FROM words WHERE word <> '' GROUP BY file_name, word
+),
+spread AS (SELECT word, count(*) AS files FROM counts GROUP BY word)
+SELECT file_name, word, n AS "count", first_line, files,
+       n * ln((SELECT count(*) FROM (SELECT DISTINCT file_name FROM corpus_lines)) / files) AS weight
+FROM counts JOIN spread USING (word)
+"""
+
 FILE_SIZE_PROFILE = "WITH" + _WORDS + r""",
 per_line AS (SELECT file_name, count(*) AS lines, sum(len(string_split(line, ' '))) AS tokens
              FROM lines GROUP BY file_name),
@@ -197,6 +219,29 @@ STORED_EVENT_474969244 = f"""
 SELECT {_MENTION_COLS} FROM mention_index WHERE GLOBALEVENTID = 474969244
 """
 
+ANSWERED_LOOKUP_REQUESTS = f"""
+SELECT r.request_id, r.event_id, GLOBALEVENTID IS NOT NULL AS found, {_MENTION_COLS}
+FROM lookup_requests r LEFT JOIN mention_index m
+  ON m.GLOBALEVENTID = CASE WHEN regexp_full_match(r.event_id, '-?[0-9]+') THEN TRY_CAST(r.event_id AS BIGINT) END
+"""
+
+CHANGED_EVENTS = f"""
+WITH changed AS (
+  SELECT * FROM ({KEYED_TABLE_AFTER_UPSERT}) EXCEPT SELECT {_MENTION_COLS} FROM mention_index
+)
+SELECT {_MENTION_COLS},
+       CASE WHEN GLOBALEVENTID IN (SELECT GLOBALEVENTID FROM mention_index) THEN 'update' ELSE 'insert' END AS change
+FROM changed
+"""
+
+DISTINCT_MENTIONS_BY_DAY = "WITH" + _PARSED_MENTIONS + f""",
+every AS (SELECT {_MENTION_COLS} FROM mention_index UNION SELECT {_MENTION_COLS} FROM mentions)
+SELECT {_MENTION_COLS},
+       CASE WHEN regexp_full_match(CAST(MentionTimeDate AS VARCHAR), '[0-9]{{14}}')
+            THEN try_strptime(CAST(MentionTimeDate AS VARCHAR), '%Y%m%d%H%M%S')::DATE END AS day
+FROM every
+"""
+
 MENTION_DELAY_HOURS = "WITH" + _PARSED_MENTIONS + r""",
 timed AS (
   SELECT GLOBALEVENTID,
@@ -272,6 +317,7 @@ REFERENCE_SQL: dict[str, str] = {
     "top_words": TWENTY_MOST_FREQUENT_WORDS,
     "raw_token_count": RAW_TOKEN_COUNTS,
     "word_count_by_file": CLEANED_WORD_COUNTS_PER_FILE,
+    "word_weights_by_file": WORD_WEIGHTS_PER_FILE,
     "file_token_totals": FILE_SIZE_PROFILE,
     "words_by_language": CLEANED_WORD_COUNTS_PER_LANGUAGE,
     "delimited_value_counts": SECOND_FIELD_VALUE_COUNTS,
@@ -285,6 +331,9 @@ REFERENCE_SQL: dict[str, str] = {
     "mentions_upsert": KEYED_TABLE_AFTER_UPSERT,
     "mentions_per_event": EVENT_COVERAGE,
     "duplicate_mentions": REPEATED_EVENT_DOCUMENTS,
+    "mentions_lookup_many": ANSWERED_LOOKUP_REQUESTS,
+    "mention_change_feed": CHANGED_EVENTS,
+    "mention_history": DISTINCT_MENTIONS_BY_DAY,
     "mentions_lookup": STORED_EVENT_474969244,
     "mention_delay_histogram": MENTION_DELAY_HOURS,
     "order_title_totals": TITLE_TOTALS,

@@ -134,6 +134,11 @@ def word_count_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_counts_by(corpus(spark, folder), "file_name")
 
 
+def word_weights_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """What sets each file apart: its words weighed by how few files share them."""
+    return ops.word_weights(corpus(spark, folder))
+
+
 def file_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, raw tokens, cleaned words and distinct words."""
     return ops.file_profile(corpus(spark, folder))

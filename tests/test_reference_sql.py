@@ -17,6 +17,7 @@ JOBS = {
     "top_words": text.top_words,
     "raw_token_count": text.raw_token_count,
     "word_count_by_file": text.word_count_by_file,
+    "word_weights_by_file": text.word_weights_by_file,
     "file_token_totals": text.file_token_totals,
     "words_by_language": text.words_by_language,
     "delimited_value_counts": text.delimited_value_counts,
@@ -30,6 +31,9 @@ JOBS = {
     "mentions_upsert": mentions.mentions_upsert,
     "mentions_per_event": mentions.mentions_per_event,
     "duplicate_mentions": mentions.duplicate_mentions,
+    "mentions_lookup_many": mentions.mentions_lookup_many,
+    "mention_change_feed": mentions.mention_change_feed,
+    "mention_history": mentions.mention_history,
     "mentions_lookup": mentions.mentions_lookup,
     "mention_delay_histogram": mentions.mention_delay_histogram,
     "order_title_totals": orders.order_title_totals,
