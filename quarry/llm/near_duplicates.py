@@ -8,6 +8,7 @@ be compared in full.
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,9 +23,9 @@ from quarry.sources.tables import stored
 SHINGLE_WORDS = 5
 PERCENT = 85
 BANDS, BAND_ROWS = 32, 6
-SKETCH_WORDS = 8
-#: Of 512 bits, sketches of texts of similarity 0.85 differ in 52, give or take 8.5 (one deviation).
-MOST_DIFFERENT_BITS = 92
+SKETCH_BITS = 512
+#: Texts are compared in full unless their sketches differ by so many deviations more than those of just similar enough texts.
+SKETCH_MARGIN = 4.75
 STAR_ROWS = 5_000
 NO_ID = 2**63 - 1
 
@@ -53,6 +54,20 @@ def _odd_sketches(minima: np.ndarray) -> np.ndarray:
     return np.packbits(parity.astype(np.uint8).reshape(n, 512), axis=1).view(np.int64)
 
 
+def _most_different_bits(percent: int) -> int:
+    """The limit for sketches of texts whose similarity is ``percent``: the mean and ``SKETCH_MARGIN`` deviations.
+
+    Each sample in which two texts differ flips two bits.  Both the number of such samples
+    and the bits they fall on vary.  At 85 percent, 52 bits differ, give or take 8.5.
+    """
+    bits, samples, unlike = SKETCH_BITS, BANDS * BAND_ROWS, 1 - percent / 100
+    flips = 2 * samples * unlike
+    even, both_even = (1 - 2 / bits) ** flips, (1 - 4 / bits) ** flips
+    by_samples = samples * unlike * (1 - unlike) * (2 * even) ** 2
+    by_bits = (bits + bits * (bits - 1) * both_even - (bits * even) ** 2) / 4
+    return math.ceil(bits * (1 - even) / 2 + SKETCH_MARGIN * math.sqrt(by_samples + by_bits))
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for block in text_blocks(batch.column(1)):
@@ -152,7 +167,7 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame
 
     def confirm(pairs: DataFrame) -> DataFrame:
         sketched = pairs.join(sketches.toDF("hub", "hub_sketch"), "hub").join(sketches, "place")
-        near = _different_bits(F.col("hub_sketch"), F.col("sketch")) <= MOST_DIFFERENT_BITS
+        near = _different_bits(F.col("hub_sketch"), F.col("sketch")) <= _most_different_bits(percent)
         return _confirmed(texts, stored(sketched.filter(near).select("hub", "place"), "near-pairs"), percent)
 
     classes = bucket_classes(unique.select(F.explode("keys").alias("key"), "place"), confirm, stored(copies, "near-copies"))

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 
+from corpus_pipeline import drop_near_duplicates
 from quarry.llm.components import components
 from quarry.llm.lines import remove_repeated_lines
 from quarry.llm.near_duplicates import near_duplicate_classes
@@ -45,6 +46,14 @@ def test_near_duplicates_equal_all_pairs(odd_documents, no_documents):
     assert near_duplicate_classes(no_documents).count() == 0
 
 
+def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
+    words = [f"w{i}" for i in range(104)]
+    near = ["other" if i in (30, 60) else w for i, w in enumerate(words)]  # 90 of 110 shingles in common
+    far = ["other" if i in (20, 40, 60) else w for i, w in enumerate(words)]  # 85 of 115
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate([words, near, far])], "doc_id long, text string")
+    assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
+
+
 def test_passages_equal_a_scan_in_order(odd_documents, no_documents):
     rows = sorted({(r.doc_id, r.text or "") for r in odd_documents.collect() if r.doc_id is not None})
     seen, expected = set(), {}
@@ -81,3 +90,15 @@ def test_odd_sketches_follow_similarity():
     sketches = _odd_sketches(_min_hashes(hashes, np.repeat([0, 1], 925)))
     bits = Counter(np.unpackbits((sketches[0] ^ sketches[1]).view(np.uint8)).tolist())[1]
     assert 20 < bits < 92
+
+
+def test_sketch_limit_keeps_its_margin_at_every_similarity():
+    from quarry.llm.near_duplicates import BAND_ROWS, BANDS, _most_different_bits, _odd_sketches
+
+    assert _most_different_bits(85) == 92
+    random = np.random.default_rng(4)
+    for percent in (60, 80, 85, 95):
+        a = random.integers(0, 2**64, (4000, BANDS * BAND_ROWS), dtype=np.uint64)
+        b = np.where(random.random(a.shape) < percent / 100, a, random.integers(0, 2**64, a.shape, dtype=np.uint64))
+        bits = np.unpackbits((_odd_sketches(a) ^ _odd_sketches(b)).view(np.uint8), axis=1).sum(1)
+        assert abs((_most_different_bits(percent) - bits.mean()) / bits.std() - 4.75) < 0.3
