@@ -32,7 +32,8 @@ LEAST_WORDS = 50
 MOST_REPEATED = 0.5
 SYMBOLS = b"#*$%&|<>"
 MOST_CLASS_DISTANCE = 0.3
-MOST_WORD_DISTANCE = 0.6
+#: As a share of the distance that a text without any common word has from the same language.
+MOST_WORD_DISTANCE = 0.75
 LEAST_WORDS_FOR_COMMON = 100
 
 # Frequent function words of each language.
@@ -188,10 +189,20 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
 
 
 def _nearest(references: list, classes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
-    """Distances of each text's two histograms from the nearest reference (0 if there is none)."""
+    """Distances of each text's two histograms from the nearest reference (0 if there is none).
+
+    Third comes whether the common words are too far from every reference.  One that has no
+    common words itself can't tell, so no text is too far from it.
+    """
     if not references:
-        return [np.zeros(len(classes)), np.zeros(len(common))]
-    return [np.min([js_distance(own, r[i]) for r in references], axis=0) for i, own in enumerate((classes, common))]
+        return [np.zeros(len(classes)), np.zeros(len(common)), np.zeros(len(common), bool)]
+    by_class = np.min([js_distance(classes, r[0]) for r in references], axis=0)
+    by_word = np.array([js_distance(common, r[1]) for r in references])
+    without = np.zeros((1, common.shape[1]))
+    without[0, -1] = 1
+    farthest = np.array([js_distance(without, r[1]) for r in references])
+    too_far = (by_word > MOST_WORD_DISTANCE * farthest) & (farthest > 0)
+    return [by_class, by_word.min(axis=0), too_far.all(axis=0)]
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
@@ -204,9 +215,9 @@ def keep_good_documents(docs: DataFrame) -> DataFrame:
             for block in text_blocks(batch.column(text)):
                 counts, classes, common = measure(block)
                 n_words, repeated = counts[0], counts[4]
-                by_class, by_word = _nearest(references, classes, common)
+                by_class, _, too_far = _nearest(references, classes, common)
                 good = (n_words >= LEAST_WORDS) & (repeated <= MOST_REPEATED * n_words) & (by_class <= MOST_CLASS_DISTANCE)
-                good &= (n_words < LEAST_WORDS_FOR_COMMON) | (by_word <= MOST_WORD_DISTANCE)
+                good &= (n_words < LEAST_WORDS_FOR_COMMON) | ~too_far
                 yield batch.slice(block.low, block.rows).filter(pa.array(good))
 
     return docs.mapInArrow(keep, docs.schema)
@@ -217,14 +228,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     Needs doc_id, text and lang.  Returns doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, class_distance, word_distance and kept.  The
-    distances are those from the nearest language reference.  Character classes count for
+    distances are those from the nearest language reference; how far common words may be
+    depends on how common they are in the language (``MOST_WORD_DISTANCE``).  Character classes count for
     every text that passes the rules, common words only from ``LEAST_WORDS_FOR_COMMON``
     words on.  A null or empty text has no words and fails; unknown or null languages are
     judged like any other; without any reference, the distances are 0.
     """
     measured = stored(profiles(docs), "quality-profiles")
     references = list(language_references(measured).values())
-    schema = T.StructType([f for f in measured.schema if f.name in ("doc_id", *COUNTS)] + [T.StructField("base_failed", T.BooleanType()), T.StructField("class_distance", T.DoubleType()), T.StructField("word_distance", T.DoubleType())])
+    schema = T.StructType([f for f in measured.schema if f.name in ("doc_id", *COUNTS)] + [T.StructField("base_failed", T.BooleanType()), T.StructField("class_distance", T.DoubleType()), T.StructField("word_distance", T.DoubleType()), T.StructField("too_far", T.BooleanType())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,7 +246,5 @@ def judge_quality(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(batch.columns[:-2] + [pa.array(x) for x in nearest], names=schema.names)
 
     judged = measured.select("doc_id", *COUNTS, failed_rules().alias("base_failed"), "classes", "common").mapInArrow(compare, schema)
-    diverges = (F.col("class_distance") > MOST_CLASS_DISTANCE) | (
-        (F.col("n_words") >= LEAST_WORDS_FOR_COMMON) & (F.col("word_distance") > MOST_WORD_DISTANCE)
-    )
-    return judged.withColumn("kept", ~F.col("base_failed") & ~diverges)
+    diverges = (F.col("class_distance") > MOST_CLASS_DISTANCE) | ((F.col("n_words") >= LEAST_WORDS_FOR_COMMON) & F.col("too_far"))
+    return judged.withColumn("kept", ~F.col("base_failed") & ~diverges).drop("too_far")

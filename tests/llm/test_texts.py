@@ -77,6 +77,16 @@ def test_quality_counts_and_verdicts(spark, odd_documents, no_documents):
     assert quality.judge_quality(no_documents).count() == 0
 
 
+def test_texts_without_common_words_are_not_prose(spark):
+    def text(start: int, common: list[str]) -> str:
+        return " ".join(common[i // 5 % len(common)] if common and i % 5 == 0 else f"word{chr(97 + i % 26)}{chr(97 + (start + i) // 26 % 26)}" for i in range(300))
+
+    prose = [text(i, ["the", "of", "and", "to"]) for i in range(40)]
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, text(50, [])])], "doc_id int, text string, lang string")
+    assert {r.doc_id for r in quality.judge_quality(docs).collect() if not r.kept} == {40}
+    assert {r.doc_id for r in quality.keep_good_documents(docs).collect()} == set(range(40))
+
+
 def test_fingerprints_estimate_and_merge(odd_documents, no_documents):
     assert fingerprints.compare_edited(odd_documents).count() == odd_documents.count()
     assert fingerprints.compare_edited(no_documents).count() == 0
