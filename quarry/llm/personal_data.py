@@ -27,6 +27,7 @@ IP_PART = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})"
 TOKEN = r"(?:(?<![A-Za-z0-9])|\G)[A-Za-z]*+[0-9][A-Za-z0-9_/-]*+"
 
 SPAN = "start: int, kind: int, end: int"
+HIT = f"{SPAN}, token: string, before: string"
 FOUND_TOKEN = "start: int, end: int, token: string, before: string"
 
 ROUNDS = 3
@@ -63,19 +64,26 @@ def _matches(text: Column, pattern: str, valid, record, fields: str) -> Column:
     return F.aggregate(parts, F.struct(F.lit(0).alias("at"), _none(fields).alias("found")), step)["found"]
 
 
-def _span(kind: int):
-    return lambda hit, start, end, gap: F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"))
+def _last_word(gap: Column) -> Column:
+    words = F.rtrim(F.translate(gap, "\t\n\r\"'(", "      "))
+    return F.lower(F.substring_index(words, " ", -1))
 
 
-def base_spans(text: Column) -> Column:
-    """Spans (start, kind, end) of the four fixed formats, by start, then kind."""
+def _hit(kind: int):
+    return lambda hit, start, end, gap: F.struct(
+        start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), F.lower(hit).alias("token"), _last_word(gap).alias("before")
+    )
+
+
+def base_hits(text: Column) -> Column:
+    """Spans (start, kind, end) of the four fixed formats, by start, then kind, each with its text and the word before it."""
     kinds = [
         (EMAIL, lambda hit: hit.isNotNull(), F.contains(text, F.lit("@"))),
         (IP, lambda hit: hit.rlike(rf"^{IP_PART}(?:\.{IP_PART}){{3}}$"), text.rlike(r"[0-9]\.[0-9]")),
         (CARD, _valid_card, text.rlike("[0-9][ -]?[0-9]")),
         (PHONE, lambda hit: _digits(hit).between(10, 15), F.contains(text, F.lit("+"))),
     ]
-    found = [F.when(may, _matches(text, pattern, valid, _span(i), SPAN)).otherwise(_none(SPAN)) for i, (pattern, valid, may) in enumerate(kinds)]
+    found = [F.when(may, _matches(text, pattern, valid, _hit(i), HIT)).otherwise(_none(HIT)) for i, (pattern, valid, may) in enumerate(kinds)]
     return F.array_sort(F.concat(*found))
 
 
@@ -83,8 +91,7 @@ def _tokens(text: Column) -> Column:
     """Tokens with digits that could be identifiers, each with the word before it."""
 
     def record(hit: Column, start: Column, end: Column, gap: Column) -> Column:
-        words = F.rtrim(F.translate(gap, "\t\n\r\"'(", "      "))
-        return F.struct(start.alias("start"), end.alias("end"), F.lower(hit).alias("token"), F.lower(F.substring_index(words, " ", -1)).alias("before"))
+        return F.struct(start.alias("start"), end.alias("end"), F.lower(hit).alias("token"), _last_word(gap).alias("before"))
 
     def valid(hit: Column) -> Column:
         return (F.length(hit) >= LEAST_TOKEN_CHARS) & (_digits(hit) >= LEAST_TOKEN_DIGITS)
@@ -94,10 +101,12 @@ def _tokens(text: Column) -> Column:
 
 def _discovered(docs: DataFrame, found: DataFrame) -> DataFrame:
     """doc_id, version and added: the spans that context reveals, for documents that have any."""
-    token = F.explode("tokens").alias("t")
-    seen = found.filter(F.size("tokens") > 0).select("doc_id", "version", "base", token).select(
-        "doc_id", "version", "t.*", F.exists("base", lambda b: (b["start"] < F.col("t.end")) & (b["end"] > F.col("t.start"))).alias("seed")
-    )
+    def seen_as(t: Column, seed: bool) -> Column:
+        return F.struct(t["start"].alias("start"), t["end"].alias("end"), t["token"].alias("token"), t["before"].alias("before"), F.lit(seed).alias("seed"))
+
+    others = F.filter("tokens", lambda t: ~F.exists("hits", lambda h: (h["start"] < t["end"]) & (h["end"] > t["start"])))
+    both = F.concat(F.transform("hits", lambda h: seen_as(h, True)), F.transform(others, lambda t: seen_as(t, False)))
+    seen = found.select("doc_id", "version", F.explode(both).alias("t")).select("doc_id", "version", "t.*")
     seen = stored(seen.filter("before <> ''"), "identifier-tokens")
     patterns = seen.filter("seed").groupBy("before").agg(F.countDistinct("token").alias("seeds")).filter(F.col("seeds") >= LEAST_SEEDS).select("before")
     patterns = stored(patterns, "context-words")
@@ -127,11 +136,12 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     text = F.coalesce("text", F.lit(""))
     may = text.rlike("[0-9@]")
     docs = docs.select("doc_id", F.xxhash64(text).alias("version"), text.alias("text"), may.alias("may"))
-    base = F.when(F.col("may"), base_spans(F.col("text"))).otherwise(_none(SPAN))
+    hits = F.when(F.col("may"), base_hits(F.col("text"))).otherwise(_none(HIT))
     tokens = F.when(F.col("may"), _tokens(F.col("text"))).otherwise(_none(FOUND_TOKEN))
-    found = docs.select("doc_id", "version", base.alias("base"), tokens.alias("tokens"))
+    found = docs.select("doc_id", "version", hits.alias("hits"), tokens.alias("tokens"))
     found = stored(found, "personal-data")
     added = stored(_discovered(docs, found), "added-identifiers").withColumnRenamed("doc_id", "id").withColumnRenamed("version", "of")
+    found = found.select("doc_id", "version", F.transform("hits", lambda h: F.struct(h["start"].alias("start"), h["kind"].alias("kind"), h["end"].alias("end"))).alias("base"))
     same = found.doc_id.eqNullSafe(added.id) & (found.version == added.of)
     spans = F.when(F.col("added").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", "added")))
     return found.join(added, same, "left").select("doc_id", "version", "base", spans.alias("spans"))

@@ -64,6 +64,22 @@ def test_context_reveals_further_identifiers(spark):
     assert found[4] == "id:17:25" and found[5] == ""
 
 
+def test_every_kind_of_seed_reveals_identifiers(spark):
+    # Made-up addresses and numbers; each kind follows a word of its own.
+    seeds = {
+        "phone:": ["+1 (564) 555-0101", "+15645550102", "+1 564 555 0103", "+1 (564) 555-0104"],
+        "contact": [f"{name}@mail.example" for name in ("ann", "bob", "cy", "di")],
+        "host": ["10.0.0.1", "10.0.0.2", "10.0.0.3", "10.0.0.4"],
+        "card": ["4111 1111 1111 1111", "5500 0055 5555 5559", "4012 8888 8888 1881", "6011 1111 1111 1117"],
+    }
+    texts = [f"see {word} {seed} today" for word, found in seeds.items() for seed in found]
+    wanted = {len(texts) + i: f"id:{5 + len(word)}:{13 + len(word)}" for i, word in enumerate(seeds)}
+    texts += [f"see {word} 9988776{i} today" for i, word in enumerate(seeds)] + ["see room 99887755 today"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r[1] for r in personal_data.find_personal_data(docs).select("doc_id", personal_data.written(F.col("spans"))).collect()}
+    assert {i: found[i] for i in wanted} == wanted and found[len(texts) - 1] == ""
+
+
 def test_quality_counts_and_verdicts(spark, odd_documents, no_documents):
     prose = " ".join(f"the word{i} of" for i in range(30))
     texts = [prose, "too short", "%%% $$$ ### " * 5 + " ".join(f"#{i}$%&*" for i in range(200)), None, "a\nb\na\n \n"]
