@@ -34,8 +34,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near duplicates (0.8 or more alike)."""
-    others = near_duplicates.near_duplicate_classes(docs, percent=80).filter("not kept").select("doc_id").distinct()
-    return docs.join(stored(others, "near-duplicates"), "doc_id", "left_anti").select(docs.columns)
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

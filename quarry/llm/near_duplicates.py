@@ -27,7 +27,6 @@ SKETCH_BITS = 512
 #: Texts are compared in full unless their sketches differ by so many deviations more than those of just similar enough texts.
 SKETCH_MARGIN = 4.75
 STAR_ROWS = 5_000
-NO_ID = 2**63 - 1
 
 _random = np.random.Generator(np.random.PCG64(17))
 _XOR, _FACTOR = _random.integers(0, 2**64, (2, BANDS * BAND_ROWS), dtype=np.uint64)
@@ -85,12 +84,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             words = [b" ".join(raw[a:b].split()) for a, b in zip(block.offsets[:-1].tolist(), block.offsets[1:].tolist(), strict=True)]
             columns = [
                 batch.column(0).slice(block.low, block.rows),
+                batch.column(2).slice(block.low, block.rows),
                 pa.array([hashlib.md5(w).digest() if w else None for w in words], pa.binary()),
                 pa.array(distinct_per_row(hashes, row, block.rows)),
                 pa.array(keys, pa.list_(pa.int64())),
                 pa.array(sketches, pa.list_(pa.int64())),
             ]
-            yield pa.RecordBatch.from_arrays(columns, names=["place", "digest", "n_shingles", "keys", "sketch"])
+            yield pa.RecordBatch.from_arrays(columns, names=["place", "id", "digest", "n_shingles", "keys", "sketch"])
 
 
 def _confirm(percent: int):
@@ -146,20 +146,23 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     return stars.mapInArrow(_confirm(percent), "a long, b long")
 
 
-def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Every row of ``docs`` as doc, with a number of its own as place.
 
-    Words are compared with A-Z folded; a text with fewer than five words has its whole
-    sequence as its only shingle, and one without words (null, empty) is linked with none.
-    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links) and
-    kept (true for that document).  Rows with the same id are one document; a null id is an
-    id of its own that sorts last.
+    Ids may be null or repeated, so they can't tell rows apart.  The numbers hold only once stored.
+    """
+    return stored(docs.select(F.monotonically_increasing_id().alias("place"), F.struct("*").alias("doc")), "numbered-documents")
+
+
+def _classes(rows: DataFrame, percent: int) -> DataFrame:
+    """place, id, n_shingles, first_id and kept of numbered rows.
 
     Exact copies are reduced to one text first; of the others, those with an equal band are
     compared as :func:`bucket_classes` says.
     """
-    texts = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("place"), "text")
-    signed = stored(texts.mapInArrow(_signatures, "place long, digest binary, n_shingles long, keys array<long>, sketch array<long>"), "near-signatures")
+    texts = rows.select("place", F.col("doc.text").alias("text"))
+    signed = rows.select("place", "doc.text", F.col("doc.doc_id").cast("long").alias("id"))
+    signed = stored(signed.mapInArrow(_signatures, "place long, id long, digest binary, n_shingles long, keys array<long>, sketch array<long>"), "near-signatures")
     firsts = signed.filter("digest is not null").groupBy("digest").agg(F.min("place").alias("first"))
     copies = signed.select("place", "digest").join(firsts, "digest").select(F.col("place").alias("a"), F.col("first").alias("b")).filter("a <> b")
     unique = signed.join(firsts, (signed.digest == firsts.digest) & (signed.place == firsts["first"])).select("place", "keys", "sketch")
@@ -171,13 +174,36 @@ def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame
         return _confirmed(texts, stored(sketched.filter(near).select("hub", "place"), "near-pairs"), percent)
 
     classes = bucket_classes(unique.select(F.explode("keys").alias("key"), "place"), confirm, stored(copies, "near-copies"))
-    doc_id = F.when(F.col("place") != NO_ID, F.col("place"))
-    component = F.coalesce("component", "place")
-    joined = signed.select("place", "n_shingles").join(classes.withColumnRenamed("node", "place"), "place", "left")
-    kind = docs.schema["doc_id"].dataType
-    return joined.select(
-        doc_id.cast(kind).alias("doc_id"),
+    joined = signed.select("place", "id", "n_shingles").join(classes.withColumnRenamed("node", "place"), "place", "left")
+    joined = stored(joined.withColumn("component", F.coalesce("component", "place")), "near-components")
+    order = F.struct(F.col("id").isNull().alias("no_id"), "id", "place")
+    groups = joined.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("rows")).filter("rows > 1")
+    alone = F.col("first").isNull()
+    return joined.join(groups, "component", "left").select(
+        "place",
+        "id",
         "n_shingles",
-        F.when(component != NO_ID, component).cast(kind).alias("component_id"),
-        (component == F.col("place")).alias("kept"),
+        F.when(alone, F.col("id")).otherwise(F.col("first.id")).alias("first_id"),
+        (alone | (F.col("first.place") == F.col("place"))).alias("kept"),
     )
+
+
+def near_duplicate_classes(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """Group documents whose sets of five-word shingles have a Jaccard similarity of ``percent`` or more.
+
+    Words are compared with A-Z folded; a text with fewer than five words has its whole
+    sequence as its only shingle, and one without words (null, empty) is linked with none.
+    Returns doc_id, n_shingles, component_id (the smallest doc_id reachable over links, null
+    if none has an id) and kept (true for one row of each group, one with that id).  Every row
+    is a document of its own, whether its id is null, repeated or neither.
+    """
+    kind = docs.schema["doc_id"].dataType
+    classes = _classes(_numbered(docs.select("doc_id", "text")), percent)
+    return classes.select(F.col("id").cast(kind).alias("doc_id"), "n_shingles", F.col("first_id").cast(kind).alias("component_id"), "kept")
+
+
+def keep_one_of_each(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
+    """The rows of ``docs`` that :func:`near_duplicate_classes` keeps, with all their columns."""
+    rows = _numbered(docs)
+    others = stored(_classes(rows, percent).filter("not kept").select("place"), "near-duplicates")
+    return rows.join(others, "place", "left_anti").select("doc.*")

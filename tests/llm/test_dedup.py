@@ -54,6 +54,16 @@ def test_pipeline_drops_copies_that_are_four_fifths_alike(spark):
     assert sorted(r.doc_id for r in drop_near_duplicates(spark, docs, "").collect()) == [0, 2]
 
 
+def test_rows_without_an_id_of_their_own_link_nothing_else(spark):
+    a, b, c = (" ".join(f"{x}{i}" for i in range(40)) for x in "abc")
+    rows = [(3, a), (7, b), (None, a), (None, b), (None, c), (None, c), (9, c + " end"), (9, "alone in this table"), (3, a), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicate_classes(docs).collect()
+    assert sorted((r.doc_id, r.component_id) for r in found if r.kept and r.doc_id is not None) == [(3, 3), (7, 7), (9, 9), (9, 9)]
+    left = [(r.doc_id, r.text) for r in drop_near_duplicates(spark, docs, "").collect()]
+    assert sorted(left, key=str) == sorted([(3, a), (7, b), (9, c + " end"), (9, "alone in this table"), (None, None), (None, None)], key=str)
+
+
 def test_passages_equal_a_scan_in_order(odd_documents, no_documents):
     rows = sorted({(r.doc_id, r.text or "") for r in odd_documents.collect() if r.doc_id is not None})
     seen, expected = set(), {}
