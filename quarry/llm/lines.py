@@ -14,6 +14,7 @@ from quarry.llm.components import bucket_classes
 from quarry.sources.tables import stored
 
 PERCENT = 80
+#: Shorter lines have too few shingles to tell like from unlike, so only equal ones repeat each other.
 LEAST_CHARS = 20
 #: Nine characters from the start of a word on; letters beyond U+303F (CJK, emoji) are words of their own.
 SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]*.?"
@@ -38,9 +39,9 @@ def _bands(shingles: Column) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line of at least ``LEAST_CHARS`` characters: its document, number and text."""
+    """Every line that isn't blank: its document, number and text."""
     split = docs.select("doc_id", F.xxhash64("text").alias("version"), F.posexplode(F.split("text", "\n")).alias("number", "line"))
-    return split.filter(F.length(F.trim("line")) >= LEAST_CHARS).withColumn("place", F.xxhash64("line"))
+    return split.filter(F.col("line").rlike(r"[^\x00- ]")).withColumn("place", F.xxhash64("line"))
 
 
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -49,14 +50,15 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     Earlier means a smaller doc_id, then a smaller line number; null ids come first.  Returns
     all columns, with ``text`` less the removed lines and with n_lines and n_removed added
     (columns of these names are replaced).  No document is dropped.  Lines of fewer than
-    ``LEAST_CHARS`` characters always stay; a null text stays null and has no lines; rows with
+    ``LEAST_CHARS`` characters go only if they equal an earlier one; blank lines always stay; a null text stays null and has no lines; rows with
     equal id and text are treated alike.
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = _lines(docs)
     shingles = lines.withColumn("shingles", _shingles(F.col("line")))
-    signed = stored(shingles.select("doc_id", "version", "number", "place", _bands(F.col("shingles")).alias("keys")), "line-signatures")
-    buckets = signed.select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
+    keys = F.when(F.length(F.trim("line")) >= LEAST_CHARS, _bands(F.col("shingles")))
+    signed = stored(shingles.select("doc_id", "version", "number", "place", keys.alias("keys")), "line-signatures")
+    buckets = signed.filter("keys is not null").select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
     shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
     buckets = stored(buckets.join(shared, "key"), "line-buckets")
     wanted = stored(buckets.select("place").distinct(), "candidate-lines")

@@ -84,13 +84,20 @@ def test_lines_keep_the_first_of_like_ones(spark, odd_documents, no_documents):
     texts = [line + "\nshort", "short\n" + line.replace("sure", "surf"), None, line, "unlike all others in this little corpus\n\n"]
     docs = spark.createDataFrame([(i, t, 9) for i, t in enumerate(texts)], "doc_id int, text string, numbers int")
     found = {r.doc_id: r for r in remove_repeated_lines(docs).collect()}
-    assert [found[i].text for i in range(5)] == [texts[0], "short", None, "", texts[4]]
-    assert [found[i].n_removed for i in range(5)] == [0, 1, 0, 1, 0]
+    assert [found[i].text for i in range(5)] == [texts[0], "", None, "", texts[4]]
+    assert [found[i].n_removed for i in range(5)] == [0, 2, 0, 1, 0]
     assert found[0].numbers == 9
     assert remove_repeated_lines(odd_documents).count() == odd_documents.count()
     assert remove_repeated_lines(no_documents).count() == 0
 
 
+def test_short_lines_go_only_if_equal(spark):
+    texts = ["Privacy Policy\n\nIntroduction", "Privacy Policy\n\n \t\nIntroductory"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {0: texts[0], 1: "\n \t\nIntroductory"}
+
+
 def test_odd_sketches_follow_similarity():
     from quarry.llm.near_duplicates import _min_hashes, _odd_sketches
 
