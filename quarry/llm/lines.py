@@ -63,7 +63,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     buckets = stored(buckets.join(shared, "key"), "line-buckets")
     wanted = stored(buckets.select("place").distinct(), "candidate-lines")
     firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
-    sets = lines.join(stored(firsts, "candidate-places").drop("place"), ["doc_id", "version", "number"])
+    at = stored(firsts, "candidate-places").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.col("number").alias("nth"))
+    sets = lines.join(at, lines.doc_id.eqNullSafe(at.id) & (lines.version == at.of) & (lines.number == at.nth))
     sets = stored(sets.dropDuplicates(["place"]).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
 
     def confirm(pairs: DataFrame) -> DataFrame:

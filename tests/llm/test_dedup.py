@@ -98,6 +98,12 @@ def test_short_lines_go_only_if_equal(spark):
     assert found == {0: texts[0], 1: "\n \t\nIntroductory"}
 
 
+def test_lines_of_documents_without_id_are_compared_too(spark):
+    line = "a line of some twenty words that will come again with one small change near to its very end for sure"
+    docs = spark.createDataFrame([(None, line), (1, line.replace("sure", "surf"))], "doc_id int, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()} == {None: line, 1: ""}
+
+
 def test_odd_sketches_follow_similarity():
     from quarry.llm.near_duplicates import _min_hashes, _odd_sketches
 
