@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm import (
+    collocations,
     fingerprints,
     lines,
     near_duplicates,
@@ -16,8 +17,10 @@ from quarry.llm import (
     personal_data,
     pieces,
     quality,
+    related_packing,
     sharding,
     toxicity,
+    whitening,
 )
 from quarry.llm.tables import documents
 from quarry.sources.tables import read_table
@@ -101,3 +104,18 @@ def sentence_pieces(spark: SparkSession, folder: str) -> DataFrame:
     encoded = pieces.encode_documents(docs.select("doc_id", "text"), model)
     decoded = pieces.decode_documents(encoded, model)
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids", F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def corpus_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of two and three words that are most typical of each language."""
+    return collocations.find_collocations(documents(spark, folder))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the 16 leading components of all, scaled to a variance of one."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"))
+
+
+def related_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents tokenised and packed into sequences of 2048 tokens beside related ones."""
+    return related_packing.pack_related(documents(spark, folder), tokenizer_file("word_bpe_49k.json"))
