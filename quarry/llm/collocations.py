@@ -12,9 +12,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,15 +74,27 @@ class Phrases:
         hashes = hash_spans(self.text, self.start[first], self.end[first + n - 1])
         return mix(hashes + self.language[self.row[first]])
 
-    def likely(self, n: int, marks: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
-        """Phrases of ``n`` words whose phrases of one word less are all marked, and their fingerprints."""
-        first = self.first_words(n)
-        if n > 1 and len(first):
-            shorter = self.first_words(n - 1)
-            good = np.zeros(len(self.start) + 1, bool)
-            good[shorter[marked(marks, self.fingerprints(shorter, n - 1))]] = True
+    def growing(self, shortest: int, longest: int, marks: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """For each number of words: where its phrases start, and their fingerprints.
+
+        From the second length on, only phrases whose two parts of one word less are marked.
+        """
+        good = np.ones(len(self.start) + 1, bool)
+        for n in range(shortest, longest + 1):
+            first = self.first_words(n)
             first = first[good[first] & good[first + 1]]
-        return first, self.fingerprints(first, n)
+            fingerprints = self.fingerprints(first, n)
+            yield n, first, fingerprints
+            if n < longest:
+                good[:] = False
+                good[first[marked(marks, fingerprints)]] = True
+
+    @cached_property
+    def word(self) -> np.ndarray:
+        """A number for each word; equal words have equal ones."""
+        ends = pa.array(np.append(self.start, len(self.text)).astype(np.int64))
+        words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(self.start), [None, ends.buffers()[1], pa.py_buffer(self.text)])
+        return words.dictionary_encode().indices.to_numpy()
 
 
 def marked(marks: np.ndarray, fingerprints: np.ndarray) -> np.ndarray:
@@ -97,9 +111,7 @@ def count_phrases(phrases: Phrases, first: np.ndarray, fingerprints: np.ndarray,
     """
     if not len(first):
         return first, first
-    ends = pa.array(np.append(phrases.start, len(phrases.text)).astype(np.int64))
-    words = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(phrases.start), [None, ends.buffers()[1], pa.py_buffer(phrases.text)])
-    word = words.dictionary_encode().indices.to_numpy()
+    word = phrases.word
     _, example, group = np.unique(fingerprints, return_index=True, return_inverse=True)
     pointer = first[example][group]
     same = phrases.language[phrases.row[pointer]] == phrases.language[phrases.row[first]]
@@ -118,12 +130,14 @@ def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, Phras
             yield batch.column(1).slice(block.low, block.rows), Phrases.of(block, hashes[block.low : block.high])
 
 
-def _frequent_marks(texts: DataFrame, n: int, known, least_count: int, bits: int) -> np.ndarray:
+def _frequent_marks(texts: DataFrame, n: int, known: Broadcast, least_count: int, bits: int) -> np.ndarray:
     """Marks of the fingerprints that phrases of ``n`` words have ``least_count`` times or more."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, phrases in _blocks(batches):
-            found, counts = np.unique(phrases.likely(n, known and known.value)[1], return_counts=True)
+            for _, _, fingerprints in phrases.growing(max(1, n - 1), n, known.value):
+                pass
+            found, counts = np.unique(fingerprints, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["fingerprint", "n"])
 
     counts = texts.mapInArrow(count, "fingerprint long, n long").groupBy("fingerprint").agg(F.sum("n").alias("n"))
@@ -146,7 +160,8 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: i
     lang = F.coalesce("lang", F.lit(NO_LANGUAGE))
     texts = docs.select("text", lang.alias("lang"), F.xxhash64(lang).alias("hash"))
     context = docs.sparkSession.sparkContext
-    marks, known = np.zeros(1 << (mark_bits - 6), np.uint64), None
+    marks = np.zeros(1 << (mark_bits - 6), np.uint64)
+    known = context.broadcast(marks)
     for n in range(1, most_words + 1):
         marks |= _frequent_marks(texts, n, known, least_count, mark_bits)
         known = context.broadcast(marks)
@@ -155,8 +170,7 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: i
         for languages, phrases in _blocks(batches):
             raw = phrases.text.tobytes()
             rows, texts, words, counts = [], [], [], []
-            for n in range(1, most_words + 1):
-                first, fingerprints = phrases.likely(n, known.value)
+            for n, first, fingerprints in phrases.growing(1, most_words, known.value):
                 frequent = marked(known.value, fingerprints)
                 at, count = count_phrases(phrases, first[frequent], fingerprints[frequent], n)
                 rows.append(phrases.row[at])
