@@ -51,12 +51,14 @@ def parse_value(messages: DataFrame, value: str = "value") -> DataFrame:
     """Adds ``_v``: the message value parsed as VARIANT (null for invalid JSON).
 
     The parser stops at the end of the first value.  Text after it would be accepted, so the
-    value must also parse as the only element of an array and as a field of an object.
+    value must also parse as the only element of an array and as a field of an object.  The
+    generator keeps Spark from copying the parsing into every later use of the column.
     """
     text = F.col(value).cast("string")
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
-    return messages.withColumn("_v", F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text)))
+    parsed = F.when(in_array.isNotNull() & in_object.isNotNull(), F.try_parse_json(text))
+    return messages.select("*", F.inline(F.array(F.struct(parsed.alias("_v")))))
 
 
 def decode_items(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",)) -> DataFrame:
@@ -94,11 +96,8 @@ def decode_orders(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",))
     """One row per message: ``keep``, ``order_id, timestamp`` (items not expanded)."""
     parsed = parse_value(messages)
     v = F.col("_v")
-    return parsed.select(
-        *keep,
-        _string(_at(v, "$.payload.orderId")).alias("order_id"),
-        event_time(v).alias("timestamp"),
-    )
+    order = F.struct(_string(_at(v, "$.payload.orderId")).alias("order_id"), event_time(v).alias("timestamp"))
+    return parsed.select(*keep, F.inline(F.array(order)))
 
 
 def corrupt_flag(v: Column) -> Column:

@@ -21,16 +21,19 @@ from pyspark import cloudpickle
 cloudpickle.register_pickle_by_value(__import__(__name__, fromlist=["_"]))
 
 
-def _zip_members(content: bytes) -> tuple[zipfile.ZipFile | None, str | None]:
-    """Open an archive and check every member's CRC; (archive, None) or (None, error)."""
+def _open_zip(content: bytes | None) -> zipfile.ZipFile:
+    if content is None:
+        raise ValueError("no content")
+    return zipfile.ZipFile(io.BytesIO(bytes(content)))
+
+
+def _intact_zip(content: bytes | None) -> zipfile.ZipFile | None:
+    """The archive, if every member's CRC is right."""
     try:
-        archive = zipfile.ZipFile(io.BytesIO(content))
-        bad = archive.testzip()
-    except Exception as exc:  # any failure means the archive cannot be read as zip
-        return None, f"{type(exc).__name__}: {exc}"
-    if bad is not None:
-        return None, f"BadZipFile: bad CRC in member {bad!r}"
-    return archive, None
+        archive = _open_zip(content)
+        return archive if archive.testzip() is None else None
+    except Exception:  # any failure means the archive cannot be read as zip
+        return None
 
 
 def expand_zips(with_content: bool) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -46,18 +49,15 @@ def expand_zips(with_content: bool) -> Callable[[Iterator[pd.DataFrame]], Iterat
         for pdf in batches:
             for name, content in zip(pdf["archive"], pdf["content"]):
                 rows: dict[str, list] = {k: [] for k in ("archive", "member", "size", "md5", "content", "error")}
-                archive, error = _zip_members(bytes(content)) if content is not None else (None, "no content")
-                if archive is None:
-                    for key, value in (("archive", name), ("member", None), ("size", None), ("md5", None), ("content", None), ("error", error)):
-                        rows[key].append(value)
-                else:
+                try:
+                    archive = _open_zip(content)
                     for info in archive.infolist():
                         if info.is_dir():
                             continue
                         digest = hashlib.md5()
                         chunks = [] if with_content else None
                         size = 0
-                        with archive.open(info) as member:
+                        with archive.open(info) as member:  # fails at the end if the CRC is wrong
                             while chunk := member.read(1 << 20):
                                 digest.update(chunk)
                                 size += len(chunk)
@@ -69,6 +69,8 @@ def expand_zips(with_content: bool) -> Callable[[Iterator[pd.DataFrame]], Iterat
                         rows["md5"].append(digest.hexdigest())
                         rows["content"].append(b"".join(chunks) if chunks is not None else None)
                         rows["error"].append(None)
+                except Exception as exc:  # one bad member makes the whole archive unreadable
+                    rows = {"archive": [name], "member": [None], "size": [None], "md5": [None], "content": [None], "error": [f"{type(exc).__name__}: {exc}"]}
                 if rows["archive"]:
                     out = pd.DataFrame(rows)
                     out["size"] = out["size"].astype("Int64")
@@ -92,7 +94,7 @@ def expand_zip_lines(
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             for name, content in zip(pdf["archive"], pdf["content"]):
-                archive, error = _zip_members(bytes(content)) if content is not None else (None, "no content")
+                archive = _intact_zip(content)
                 if archive is None:
                     continue
                 for info in archive.infolist():

@@ -52,6 +52,12 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether Spark has finished writing the table at ``path``."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the work root for one run of a job."""
     return f"{work_root(spark)}/quarry/{name}-{uuid.uuid4().hex[:12]}"

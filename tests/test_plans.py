@@ -76,3 +76,9 @@ def test_bodies_do_not_cross_the_join(spark, sf0001):
     plan = feeds.archive_checksum_check(spark, sf0001)._jdf.queryExecution().optimizedPlan()
     joins = [line for line in plan.toString().splitlines() if "content#" in line and "Relation" not in line and "md5(" not in line]
     assert joins == []
+
+
+def test_order_messages_are_parsed_once(spark, sf0001):
+    for job in (orders.order_windows, orders.order_arrival_delay, orders.order_items):
+        plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("parseJson") == 3  # the value itself, and two checks for text after it
