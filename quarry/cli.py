@@ -27,12 +27,12 @@ from quarry.operators import manifest as man
 from quarry.operators import mentions as men
 from quarry.operators import text as txt
 from quarry.operators.fetch import fetch_http
-from quarry.operators.keyed import KeyedTable
+from quarry.operators.keyed import KeyedTable, SnapshotTable
+from quarry.plans.feeds import refresh_manifest
 from quarry.plans.mentions import lookup
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY, MENTION_SCHEMA
 from quarry.sinks.files import write_pairs_text, write_partitioned_parquet, write_sorted_csv
 from quarry.sources import feeds, streams
-from quarry.sources.tables import stored
 from quarry.sources.text import read_lines
 from quarry.streaming import jobs
 
@@ -53,19 +53,19 @@ def token_pairs(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def manifest_snapshot(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.fetch:
-        fetched = stored(fetch_http(spark.createDataFrame([(args.source,)], "url string")), "fetched-list")
-        answer = fetched.select("status", "error").first()
-        if answer.status != 200:
-            raise SystemExit(f"{args.source}: {answer.error}")
-        lines = man.manifest_lines_from_bodies(fetched)
-    else:
-        lines = feeds.read_manifest_text(spark, args.source)
+        answer = refresh_manifest(spark, args.source, args.sink)
+        if not answer["available"]:
+            raise SystemExit(f"{args.source}: {answer['error']}; the stored list is unchanged")
+        return
+    lines = feeds.read_manifest_text(spark, args.source)
     man.parse_manifest(lines).write.mode("overwrite").parquet(args.sink)
     man.manifest_rejects(lines).write.mode("overwrite").parquet(f"{args.sink.rstrip('/')}-rejects")
 
 
 def download(spark: SparkSession, args: argparse.Namespace) -> None:
-    selected = man.select_archives(spark.read.parquet(args.manifest))
+    fetched_list = SnapshotTable(spark, args.manifest)
+    manifest = spark.read.parquet(args.manifest) if fetched_list.version() is None else fetched_list.read()
+    selected = man.select_archives(manifest)
     requests = selected.select(F.col("csv_url").alias("url"), "file_name")
     fetched = fetch_http(requests, partitions=args.partitions, timeout=args.timeout)
     names = requests.select("url", "file_name").distinct()

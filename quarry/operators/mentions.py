@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.times import compact_datetime, utc_day
 from quarry.operators.keyed import ORDER, KeyedTable
+from quarry.operators.parted import PartedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_FIELDS, MENTION_KEY
 from quarry.sources.tables import stored
 
@@ -151,7 +152,7 @@ def mention_times(rows: DataFrame) -> DataFrame:
 
 
 def upsert_batches(
-    table: KeyedTable,
+    table: KeyedTable | PartedTable,
     rows: DataFrame,
     batch: str,
     batch_order: Column,
@@ -193,6 +194,10 @@ def upsert_batches(
             fresh.unpersist()
 
 
+#: Type of :func:`landing_order`.
+LANDING_ORDER_TYPE = "struct<landed_at: timestamp, file_name: string>"
+
+
 def landing_order() -> Column:
     """Batch order of landed files: first landing time, then file name."""
     return F.struct(F.col("landed_at"), F.col("file_name"))

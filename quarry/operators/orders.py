@@ -100,6 +100,30 @@ def decode_orders(messages: DataFrame, keep: tuple[str, ...] = ("msg_offset",))
     return parsed.select(*keep, F.inline(F.array(order)))
 
 
+def first_messages(messages: DataFrame) -> DataFrame:
+    """One row per order id: the content of its message with the smallest offset, and its messages.
+
+    ``order_id, msg_offset, timestamp, items, quantity, messages``: ``items`` counts the entries of
+    the message's item list (0 if there is none) and ``quantity`` adds up those that are integers
+    (null if none is).  Messages without a readable order id give nothing.  Works on batch and
+    streaming DataFrames alike; the aggregation reduces an order's messages before the shuffle.
+    """
+    parsed = parse_value(messages)
+    v = F.col("_v")
+    content = F.struct(
+        _string(_at(v, "$.payload.orderId")).alias("order_id"),
+        event_time(v).alias("timestamp"),
+        F.try_variant_get(v, "$.payload.items", "array<variant>").alias("_items"),
+    )
+    orders = parsed.select("msg_offset", F.inline(F.array(content))).where(F.col("order_id").isNotNull())
+    quantities = F.transform("_items", lambda item: _integer(_at(item, "$.quantity")))
+    quantities = F.filter(quantities, lambda q: q.between(INT_MIN, INT_MAX))
+    quantity = F.when(F.size(quantities) > 0, F.aggregate(quantities, F.lit(0).cast("bigint"), lambda total, q: total + q))
+    items = F.when(F.col("_items").isNull(), 0).otherwise(F.size("_items")).cast("bigint")
+    first = F.min(F.struct("msg_offset", "timestamp", items.alias("items"), quantity.alias("quantity"))).alias("first")
+    return orders.groupBy("order_id").agg(first, F.count(F.lit(1)).alias("messages")).select("order_id", "first.*", "messages")
+
+
 def corrupt_flag(v: Column) -> Column:
     """True when a message is not a JSON object or a present field has the wrong type."""
     is_object = _kind(v).startswith("OBJECT")

@@ -17,10 +17,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.keyed import ORDER
 from quarry.session import is_written, remove_folder
 
-#: Column with the order of the batch that each row came from; readers don't see it.
-ORDER = "_batch_order"
 PART = "part"
 #: Rows of a part are merged by one task, so there should be enough parts for each to have some hundred megabytes.
 PARTS = 32

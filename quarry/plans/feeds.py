@@ -9,15 +9,15 @@ url's file name (several copies: the latest, then the greatest path).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.files import body_measures
 from quarry.operators import archives as arc
 from quarry.operators import manifest as man
 from quarry.operators import mentions as men
-from quarry.operators.fetch import resolve_from_mirror
-from quarry.operators.keyed import KeyedTable
+from quarry.operators.fetch import fetch_http, resolve_from_mirror
+from quarry.operators.keyed import KeyedTable, SnapshotTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table, stored
@@ -68,6 +68,26 @@ def manifest_snapshot(spark: SparkSession, folder: str, sink: str | None = None)
     return write_manifest_snapshot(spark, folder, sink or scratch_path(spark, "manifest_snapshot"))
 
 
+def refresh_manifest(spark: SparkSession, address: str, root: str, timeout: float = 60.0) -> Row:
+    """Fetch the master list from ``address`` and make it the current snapshot of the table at ``root``.
+
+    Returns ``url, status, available, error`` of the fetch.  Readers of the table
+    (:class:`quarry.operators.keyed.SnapshotTable`) see the earlier snapshot until the new one is
+    complete, so a failed fetch or write leaves it as it was.  Lines with too many fields go
+    to ``<root>/rejects-<version>``.
+    """
+    request = spark.createDataFrame([(address,)], "url string")
+    fetched = stored(fetch_http(request, partitions=1, timeout=timeout), "fetched-list")
+    answer = fetched.drop("content").first()
+    if answer["available"]:
+        table = SnapshotTable(spark, root)
+        lines = man.manifest_lines_from_bodies(fetched)
+        version = 0 if table.version() is None else table.version() + 1
+        man.manifest_rejects(lines).write.mode("overwrite").parquet(f"{table.root}/rejects-{version:012d}")
+        table.commit(man.parse_manifest(lines))
+    return answer
+
+
 def manifest_select(spark: SparkSession, folder: str) -> DataFrame:
     """Mention archives picked from the master list by exact file-name suffix."""
     return selected(spark, folder).select("line_no", "csv_url", "file_name")

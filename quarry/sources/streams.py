@@ -68,26 +68,28 @@ def landed_lines_stream(spark: SparkSession, path: str, max_files_per_trigger: i
 def landed_text_stream(
     spark: SparkSession, path: str, glob: str = "*.CSV", max_files_per_trigger: int | None = None, max_file_age: str = MAX_FILE_AGE
 ) -> DataFrame:
-    """A stream of landed tab-separated text files as numbered lines.
+    """A stream of the lines of landed text files: ``file_name, landed_at, line``.
 
-    Each file arrives whole: ``file_name`` is its name, ``landed_at`` its
-    modification time, and lines are split on ``\\n``.
+    ``landed_at`` is the file's modification time, and only ``\\n`` ends a line.  Spark splits
+    large files over several tasks, so no file has to fit in memory.  ``path`` may be a pattern
+    of folders; file names are matched case-sensitively by ``glob``.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true").option("pathGlobFilter", glob)
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("pathGlobFilter", glob)
     reader = reader.option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.load(path).select(
+    return reader.load(path).select(
         F.col("_metadata.file_name").alias("file_name"),
         F.col("_metadata.file_modification_time").alias("landed_at"),
-        "value",
+        F.col("value").alias("line"),
     )
-    body = F.when(F.col("value").endswith("\n"), F.expr("substring(value, 1, length(value) - 1)")).otherwise(F.col("value"))
-    return raw.select(
-        "file_name", "landed_at", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "line")
-    ).select("file_name", "landed_at", (F.col("_pos") + 1).cast("int").alias("line_no"), "line")
 
 
 def corpus_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of text lines (``source_id, file_name, line_no, line``) from Parquet files."""
     return _file_stream(spark, CORPUS_LINES_SCHEMA, max_files_per_trigger).parquet(path)
+
+
+def manifest_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of master-list lines (``line_no, line``) from Parquet files, each with later lines than the one before."""
+    return _file_stream(spark, "line_no BIGINT, line STRING", max_files_per_trigger).parquet(path)

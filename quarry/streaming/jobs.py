@@ -20,13 +20,15 @@ from quarry.operators import mentions as men
 from quarry.operators import orders as ords
 from quarry.operators import text as txt
 from quarry.operators.keyed import KeyedTable, SnapshotTable
+from quarry.operators.parted import PartedTable
 
 AVAILABLE_NOW = "available-now"
 #: Snapshots that a running job keeps of its table; older ones of the same run are removed.
 KEEP_VERSIONS = 10
 
 
-def _triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
+def triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
+    """``writer`` with the given trigger."""
     if trigger == AVAILABLE_NOW:
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
@@ -37,7 +39,8 @@ def _epoch_done(table: SnapshotTable, epoch_id: int) -> bool:
     return not applied.isEmpty()
 
 
-def _epoch_batch(df: DataFrame, epoch_id: int) -> DataFrame:
+def epoch_batch(df: DataFrame, epoch_id: int) -> DataFrame:
+    """The id under which a table logs a micro-batch (column ``batch``)."""
     return df.sparkSession.range(1).select(F.lit(f"epoch-{epoch_id}").alias("batch"))
 
 
@@ -50,10 +53,10 @@ def publish_complete(
     def publish(df: DataFrame, epoch_id: int) -> None:
         if table.version() is not None and _epoch_done(table, epoch_id):
             return
-        table.commit(df, _epoch_batch(df, epoch_id))
+        table.commit(df, epoch_batch(df, epoch_id))
 
     writer = stream.writeStream.outputMode("complete").foreachBatch(publish).option("checkpointLocation", checkpoint)
-    return _triggered(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def publish_updates(
@@ -72,10 +75,10 @@ def publish_updates(
     def merge(df: DataFrame, epoch_id: int) -> None:
         if _epoch_done(table, epoch_id):
             return
-        table.replace_rows(df, _epoch_batch(df, epoch_id))
+        table.replace_rows(df, epoch_batch(df, epoch_id))
 
     writer = stream.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
-    return _triggered(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def append_files(stream: DataFrame, sink: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -86,7 +89,7 @@ def append_files(stream: DataFrame, sink: str, checkpoint: str, trigger: str = A
         .option("path", sink)
         .option("checkpointLocation", checkpoint)
     )
-    return _triggered(writer, trigger).start()
+    return triggered(writer, trigger).start()
 
 
 def word_count_stream(lines: DataFrame, sink: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
@@ -125,7 +128,7 @@ def order_windows_stream(
             .option("truncate", "false")
             .option("checkpointLocation", checkpoint)
         )
-        return _triggered(writer, trigger).start()
+        return triggered(writer, trigger).start()
     if mode == "complete":
         return publish_complete(windows.orderBy("window_start", "Title"), sink, checkpoint, trigger)
     if mode == "update":
@@ -142,40 +145,34 @@ def order_items_stream(messages: DataFrame, sink: str, checkpoint: str, trigger:
     return append_files(items, sink, checkpoint, trigger)
 
 
-def _new_first_landings(table: SnapshotTable, batch: DataFrame) -> DataFrame:
+def _new_first_landings(table: SnapshotTable | PartedTable, batch: DataFrame) -> DataFrame:
     """Lines of files never applied before, at their first landing in this batch."""
     lines = table.unapplied(batch, "file_name").where(men.is_csv_file())
     return lines.join(men.replay_landings(lines), ["file_name", "landed_at"], "left_anti")
 
 
 def mentions_incremental(
-    lines: DataFrame,
-    table_root: str,
-    checkpoint: str,
-    seed: DataFrame,
-    quarantine: str,
-    trigger: str = "5 minutes",
-    keep_versions: int | None = KEEP_VERSIONS,
+    lines: DataFrame, table_root: str, checkpoint: str, seed: DataFrame, quarantine: str, trigger: str = "5 minutes"
 ) -> StreamingQuery:
     """Ingest newly landed mention files into the keyed table, each file once.
 
-    Per micro-batch: files already applied (replays) are skipped, rejected
-    lines go to ``quarantine/epoch=<id>``, and the valid rows of each new file
-    replace stored rows by event id, files applied in landing order even when
-    an earlier one comes in a later micro-batch.  The new
-    table state is written before the micro-batch completes.
+    ``lines`` has ``file_name, landed_at, line`` and maybe ``line_no``.  Per micro-batch: files
+    already applied (replays) are skipped, rejected lines go to ``quarantine/epoch=<id>``, and
+    the valid rows of each new file replace stored rows by event id, files applied in landing
+    order even when an earlier one comes in a later micro-batch.  Only the parts of the table
+    that hold the new events are rewritten, before the micro-batch completes.
     """
-    table = KeyedTable(lines.sparkSession, table_root, [men.MENTION_KEY], keep_versions=keep_versions)
+    table = PartedTable(lines.sparkSession, table_root, men.MENTION_KEY, men.LANDING_ORDER_TYPE)
     table.initialize(seed)
+    place = [c for c in lines.columns if c != "line"]
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        parsed = men.parse_mention_lines(_new_first_landings(table, batch)).persist()
+        parsed = men.parse_mention_lines(_new_first_landings(table, batch), place).persist()
         try:
             if parsed.isEmpty():  # a batch run again after its commit must not empty its quarantine
                 return
-            parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "line", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{quarantine}/epoch={epoch_id}")
+            rejected = parsed.where(F.col("reason").isNotNull()).drop("landed_at", *men.MENTION_COLUMNS)
+            rejected.write.mode("overwrite").parquet(f"{quarantine}/epoch={epoch_id}")
             files = parsed.select(F.col("file_name").alias("batch")).distinct()
             valid = parsed.where(F.col("reason").isNull())
             men.upsert_batches(table, valid, "file_name", men.landing_order(), batch_ids=files, already_filtered=True)
@@ -183,7 +180,28 @@ def mentions_incremental(
             parsed.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _triggered(writer, trigger).start()
+    return triggered(writer, trigger).start()
+
+
+def order_store(messages: DataFrame, table_root: str, checkpoint: str, trigger: str = AVAILABLE_NOW) -> StreamingQuery:
+    """Keep one row per order id: the content of its first message, and how many messages it had.
+
+    Spark's aggregation state remembers each order, so a repeated message only adds to
+    ``messages``, whichever micro-batch it comes in.  After each trigger the changed orders
+    replace their rows in the table, of which only the parts that hold them are rewritten.
+    """
+    spark = messages.sparkSession
+    orders = ords.first_messages(messages)
+    table = PartedTable(spark, table_root, "order_id")
+    table.initialize(spark.createDataFrame([], orders.schema))
+
+    def merge(changed: DataFrame, epoch_id: int) -> None:
+        epoch = epoch_batch(changed, epoch_id)
+        if not table.unapplied(epoch, "batch").isEmpty():
+            table.replace_rows(changed, epoch)
+
+    writer = orders.writeStream.outputMode("update").foreachBatch(merge).option("checkpointLocation", checkpoint)
+    return triggered(writer, trigger).start()
 
 
 def mention_volume_stream(
@@ -216,4 +234,4 @@ def mention_volume_stream(
             fresh.unpersist()
 
     writer = lines.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    return _triggered(writer, trigger).start()
+    return triggered(writer, trigger).start()

@@ -68,3 +68,40 @@ def initial(word: str, alphabet: str = "unicode") -> str:
     if first == "ß":
         return "SS"
     return first.upper() if unicodedata.category(first).startswith("L") else "other"
+
+
+def read_integer(text, bits):
+    import re
+
+    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
+        return None, text is not None
+    v = int(text)
+    ok = -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
+    return (v if ok else None), not ok
+
+
+def read_mention(line):
+    """Validate one mention line in plain Python: (row or None)."""
+    import re
+
+    f = line.split("\t")
+    if len(f) != 16 or f[0] == "":
+        return None
+    raw = [x if x != "" else None for x in f]
+    out = []
+    for i, r in enumerate(raw):
+        if i in (4, 5, 14, 15):
+            out.append(r)
+        elif i == 13:
+            if r is None:
+                out.append(None)
+            elif re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", r):
+                out.append(float(r))
+            else:
+                return None
+        else:
+            v, bad = read_integer(r, 64 if i < 3 else 32)
+            if bad:
+                return None
+            out.append(v)
+    return tuple(out)

@@ -8,6 +8,8 @@ import os
 import zipfile
 
 from quarry.cli import main
+from quarry.operators.keyed import SnapshotTable
+from quarry.operators.parted import PartedTable
 
 
 def write(path: str, text: str) -> None:
@@ -30,7 +32,7 @@ def test_word_report_and_index(spark, tmp_folder):
 
 
 def test_manifest_expand_and_mention_load(spark, tmp_folder):
-    write(f"{tmp_folder}/list.txt", "10 aa http://h/1.mentions.CSV.zip\n1 2 3 4\n")
+    write(f"{tmp_folder}/list.txt", f"10 aa file:{tmp_folder}/1.mentions.CSV.zip\n1 2 3 4\n")
     main(["manifest-snapshot", "--source", f"{tmp_folder}/list.txt", "--sink", f"{tmp_folder}/manifest"])
     assert spark.read.parquet(f"{tmp_folder}/manifest").count() == 1
     assert spark.read.parquet(f"{tmp_folder}/manifest-rejects").count() == 1
@@ -54,17 +56,17 @@ def test_manifest_expand_and_mention_load(spark, tmp_folder):
 
 
 def test_manifest_from_an_address_and_ingestion_of_files(spark, tmp_folder):
-    write(f"{tmp_folder}/list.txt", "10 aa http://h/1.mentions.CSV.zip\n1 2 3 4\n")
+    write(f"{tmp_folder}/list.txt", f"10 aa file:{tmp_folder}/1.mentions.CSV.zip\n1 2 3 4\n")
     main(["manifest-snapshot", "--source", f"file://{tmp_folder}/list.txt", "--fetch", "--sink", f"{tmp_folder}/manifest"])
-    assert [r.id for r in spark.read.parquet(f"{tmp_folder}/manifest").collect()] == ["10"]
+    assert [r.id for r in SnapshotTable(spark, f"{tmp_folder}/manifest").read().collect()] == ["10"]
+    main(["download", "--manifest", f"{tmp_folder}/manifest", "--sink", f"{tmp_folder}/payloads", "--partitions", "1"])
+    assert [r.url for r in spark.read.parquet(f"{tmp_folder}/payloads").collect()] == [f"file:{tmp_folder}/1.mentions.CSV.zip"]
     row = "\t".join(["5", "20261130000000", "20261201100000", "1", "s", "d", "1", "-1", "-1", "1", "1", "1", "1", "0.5", "", ""])
     write(f"{tmp_folder}/landed/20261201100000.f0001.mentions.CSV", row + "\nbad line\n")
     write(f"{tmp_folder}/landed/20261201101500.f0001.mentions.csv", row.replace("5", "6", 1) + "\n")
     main(["mention-ingest", "--source", f"{tmp_folder}/landed", "--files", "*.CSV", "--table", f"{tmp_folder}/table",
           "--checkpoint", f"{tmp_folder}/cp", "--trigger", "available-now"])
-    from quarry.operators.keyed import KeyedTable
-
-    assert [r.GLOBALEVENTID for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()] == [5]
+    assert [r.GLOBALEVENTID for r in PartedTable(spark, f"{tmp_folder}/table", "GLOBALEVENTID").read().collect()] == [5]
     assert spark.read.parquet(f"{tmp_folder}/table-rejects/epoch=0").count() == 1
 
 
@@ -116,8 +118,6 @@ def run_streaming_commands(spark, tmp_folder):
           "--mode", "append", "--trigger", "available-now"])
     main(["order-windows", "--source", f"{tmp_folder}/log", "--sink", f"{tmp_folder}/windows-all", "--checkpoint", f"{tmp_folder}/cp2",
           "--mode", "complete", "--trigger", "available-now"])
-    from quarry.operators.keyed import SnapshotTable
-
     got = {(r.window_start, r["count"]) for r in SnapshotTable(spark, f"{tmp_folder}/windows-all").read().collect()}
     assert got == {(dt.datetime(2023, 12, 31, 23, 59, 54), 2), (dt.datetime(2023, 12, 31, 23, 59, 57), 2), (dt.datetime(2024, 1, 1), 2)}
     line = "\t".join(["5", "20261130000000", "20261201100000", "1", "s", "d", "1", "-1", "-1", "1", "1", "1", "1", "0.5", "", ""])
@@ -129,7 +129,5 @@ def run_streaming_commands(spark, tmp_folder):
     )
     main(["mention-ingest", "--source", f"{tmp_folder}/landed", "--table", f"{tmp_folder}/table", "--checkpoint", f"{tmp_folder}/mcp",
           "--trigger", "available-now"])
-    from quarry.operators.keyed import KeyedTable
-
-    assert [r.GLOBALEVENTID for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()] == [5]
+    assert [r.GLOBALEVENTID for r in PartedTable(spark, f"{tmp_folder}/table", "GLOBALEVENTID").read().collect()] == [5]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("RocksDBStateStoreProvider")

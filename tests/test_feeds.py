@@ -8,6 +8,7 @@ import io
 import os
 import zipfile
 
+from brute import read_mention
 from pyspark.sql import functions as F
 
 from quarry.operators import archives as arc
@@ -178,43 +179,6 @@ def test_feed_jobs_agree(spark, odd):
     assert members.count() == plans.archive_members(spark, odd).count()
 
 
-def _brute_int(text, bits):
-    import re
-
-    if text is None or not re.fullmatch(r"[+-]?[0-9]+", text):
-        return None, text is not None
-    v = int(text)
-    ok = -(2 ** (bits - 1)) <= v < 2 ** (bits - 1)
-    return (v if ok else None), not ok
-
-
-def _brute_mention(line):
-    """Validate one mention line in plain Python: (row or None)."""
-    import re
-
-    f = line.split("\t")
-    if len(f) != 16 or f[0] == "":
-        return None
-    raw = [x if x != "" else None for x in f]
-    out = []
-    for i, r in enumerate(raw):
-        if i in (4, 5, 14, 15):
-            out.append(r)
-        elif i == 13:
-            if r is None:
-                out.append(None)
-            elif re.fullmatch(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?", r):
-                out.append(float(r))
-            else:
-                return None
-        else:
-            v, bad = _brute_int(r, 64 if i < 3 else 32)
-            if bad:
-                return None
-            out.append(v)
-    return tuple(out)
-
-
 def test_end_to_end_against_plain_python(spark, odd):
     from helpers import normalise, rows_of
 
@@ -255,7 +219,7 @@ def test_end_to_end_against_plain_python(spark, odd):
             text = z.read(info).decode("utf-8", errors="replace")
             body = text[:-1] if text.endswith("\n") else text
             for line in body.split("\n") if text else []:
-                row = _brute_mention(line)
+                row = read_mention(line)
                 if row is not None and (row[0] not in winners or key(row) > key(winners[row[0]])):
                     winners[row[0]] = row
         table.update(winners)

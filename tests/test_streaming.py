@@ -14,6 +14,7 @@ from quarry.operators import mentions as men
 from quarry.operators import orders as ords
 from quarry.operators import text as txt
 from quarry.operators.keyed import KeyedTable, SnapshotTable
+from quarry.operators.parted import PartedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_SCHEMA
 from quarry.sources import streams
 from quarry.streaming import jobs
@@ -127,7 +128,7 @@ def test_incremental_mentions_equal_batch_upsert(spark, tmp_folder, odd):
     for _ in range(2):  # the second run finds nothing new and changes nothing
         source = streams.landed_lines_stream(spark, f"{root}/in", per_trigger)
         jobs.mentions_incremental(source, f"{root}/table", f"{root}/cp", seed, f"{root}/q", jobs.AVAILABLE_NOW).awaitTermination()
-    streamed = KeyedTable(spark, f"{root}/table", ["GLOBALEVENTID"])
+    streamed = PartedTable(spark, f"{root}/table", "GLOBALEVENTID")
     batch = KeyedTable(spark, f"{tmp_folder}/batch", ["GLOBALEVENTID"])
     batch.initialize(seed)
     men.upsert_batches(batch, men.valid_mentions(lines), "file_name", men.landing_order())
@@ -177,7 +178,7 @@ def test_replay_in_a_later_micro_batch_is_ignored(spark, tmp_folder):
                                      "MentionDocTone double, MentionDocTranslationInfo string, Extras string")
     source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
     jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW).awaitTermination()
-    got = [(r.GLOBALEVENTID, r.MentionIdentifier) for r in KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read().collect()]
+    got = [(r.GLOBALEVENTID, r.MentionIdentifier) for r in PartedTable(spark, f"{tmp_folder}/table", "GLOBALEVENTID").read().collect()]
     assert got == [(7, "first")]
     source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
     jobs.mention_volume_stream(source, f"{tmp_folder}/volume", f"{tmp_folder}/vcp").awaitTermination()
@@ -191,10 +192,9 @@ def test_files_of_equal_landing_time_win_by_name_in_any_trigger(spark, tmp_folde
         land(f"{tmp_folder}/in", i, landed_table([(f"{name}.CSV", landed, 1, mention_line("7", "20261201100000", name))]))
     source = streams.landed_lines_stream(spark, f"{tmp_folder}/in", 1)
     seed = spark.createDataFrame([], MENTION_SCHEMA)
-    jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW, 3).awaitTermination()
-    table = KeyedTable(spark, f"{tmp_folder}/table", ["GLOBALEVENTID"]).read()
+    jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW).awaitTermination()
+    table = PartedTable(spark, f"{tmp_folder}/table", "GLOBALEVENTID").read()
     assert [r.MentionIdentifier for r in table.collect()] == ["f"] and table.columns == MENTION_COLUMNS
-    assert len([d for d in os.listdir(f"{tmp_folder}/table") if d.startswith("snapshot")]) == 3
 
 
 def test_broker_options():
@@ -202,16 +202,19 @@ def test_broker_options():
     assert options["kafka.bootstrap.servers"] == "one:9092,two:9092" and options["subscribe"] == "order_event"
 
 
-def test_landed_text_stream_numbers_lines(spark, tmp_folder):
-    folder = f"{tmp_folder}/landing"
-    os.makedirs(folder)
-    files = {"a.mentions.CSV": "1\tx\n\n3\tz\r\n", "b.mentions.CSV": "only\n", "c.mentions.csv": "skipped\n"}
-    for i, (name, text) in enumerate(files.items()):
+def write_files(folder: str, files: dict[str, str], start: int = 0) -> None:
+    """Text files whose modification times follow their order."""
+    for i, (name, text) in enumerate(files.items(), start):
+        os.makedirs(os.path.dirname(f"{folder}/{name}"), exist_ok=True)
         with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as f:
             f.write(text)
         os.utime(f"{folder}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+
+
+def test_landed_text_stream_splits_lines(spark, tmp_folder):
+    write_files(f"{tmp_folder}/landing", {"a.mentions.CSV": "1\tx\n\n3\tz\r\n", "b.mentions.CSV": "only\n", "c.mentions.csv": "skipped\n"})
     query = (
-        streams.landed_text_stream(spark, folder, max_files_per_trigger=1)
+        streams.landed_text_stream(spark, f"{tmp_folder}/landing", max_files_per_trigger=1)
         .writeStream.format("parquet")
         .option("path", f"{tmp_folder}/out")
         .option("checkpointLocation", f"{tmp_folder}/cp")
@@ -219,11 +222,53 @@ def test_landed_text_stream_numbers_lines(spark, tmp_folder):
         .start()
     )
     query.awaitTermination()
-    got = sorted((r.file_name, r.line_no, r.line, int(r.landed_at.replace(tzinfo=dt.timezone.utc).timestamp()))
+    got = sorted((r.file_name, r.line, int(r.landed_at.replace(tzinfo=dt.timezone.utc).timestamp()))
                  for r in spark.read.parquet(f"{tmp_folder}/out").collect())
     assert got == [
-        ("a.mentions.CSV", 1, "1\tx", 1_700_000_000),
-        ("a.mentions.CSV", 2, "", 1_700_000_000),
-        ("a.mentions.CSV", 3, "3\tz\r", 1_700_000_000),
-        ("b.mentions.CSV", 1, "only", 1_700_000_001),
+        ("a.mentions.CSV", "", 1_700_000_000),
+        ("a.mentions.CSV", "1\tx", 1_700_000_000),
+        ("a.mentions.CSV", "3\tz\r", 1_700_000_000),
+        ("b.mentions.CSV", "only", 1_700_000_001),
     ]
+
+
+def test_large_mention_file_is_read_by_several_tasks_and_replays_are_ignored(spark, tmp_folder):
+    lines = [mention_line(str(i), "20261201100000", f"first{i}") for i in range(3000)] + ["not a mention"]
+    write_files(f"{tmp_folder}/in", {"1/a.mentions.CSV": "\n".join(lines) + "\n"})
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    tasks = spark.sparkContext.accumulator(0)
+    try:
+        for day in (1, 2):
+            source = streams.landed_text_stream(spark, f"{tmp_folder}/in/*")
+            parts = source.writeStream.trigger(availableNow=True).option("checkpointLocation", f"{tmp_folder}/parts{day}")
+            if day == 1:
+                parts.foreachBatch(lambda df, _: tasks.add(df.rdd.getNumPartitions())).start().awaitTermination()
+            seed = spark.createDataFrame([], MENTION_SCHEMA)
+            jobs.mentions_incremental(source, f"{tmp_folder}/table", f"{tmp_folder}/cp", seed, f"{tmp_folder}/q", jobs.AVAILABLE_NOW).awaitTermination()
+            write_files(f"{tmp_folder}/in", {"2/a.mentions.CSV": mention_line("5", "20261205100000", "replay") + "\n", "2/b.mentions.CSV": mention_line("6", "20261101100000", "b")}, 1)
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert tasks.value >= 5
+    table = PartedTable(spark, f"{tmp_folder}/table", "GLOBALEVENTID").read()
+    assert table.count() == 3000
+    assert {r.GLOBALEVENTID: r.MentionIdentifier for r in table.where("GLOBALEVENTID in (5, 6, 7)").collect()} == {5: "first5", 6: "b", 7: "first7"}
+    assert [(r.file_name, r.line, r.reason) for r in spark.read.parquet(f"{tmp_folder}/q").collect()] == [("a.mentions.CSV", "not a mention", "field_count")]
+
+
+def test_repeated_messages_count_an_order_once(spark, tmp_folder):
+    def order(order_id, *quantities, **more):
+        return {"timestamp": "2024-01-01T00:00:00Z", "payload": {"orderId": order_id, "items": [{"title": "t", "quantity": q} for q in quantities], **more}}
+
+    messages = [order("a", 1, 2), order("b", None, "3"), order("a", 9), order(None, 4), order(7, 4), order("A"), order("b", 5), {"payload": {"orderId": "c", "items": "none"}}, order("a", 1, 2)]
+    cuts = {"one": [0, 9], "three": [0, 2, 3, 9], "each": list(range(10))}
+    expected = [("A", 5, 0, None, 1), ("a", 0, 2, 3, 3), ("b", 1, 2, None, 2), ("c", 7, 0, None, 1)]
+    for name, at in cuts.items():
+        root = f"{tmp_folder}/{name}"
+        for i, (a, b) in enumerate(zip(at[:-1], at[1:], strict=True)):
+            land(f"{root}/in", i, message_table([(0, m) for m in messages[a:b]], a))
+            if i in (0, 1, len(at) - 2):  # stopped and started again in between
+                source = streams.message_stream(spark, f"{root}/in", max_files_per_trigger=1)
+                jobs.order_store(source, f"{root}/orders", f"{root}/cp").awaitTermination()
+        rows = PartedTable(spark, f"{root}/orders", "order_id").read()
+        assert sorted((r.order_id, r.msg_offset, r["items"], r.quantity, r.messages) for r in rows.collect()) == expected
+        assert rows.where("timestamp is null").select("order_id").collect() == [("c",)]
