@@ -1,7 +1,8 @@
 """Remove lines that repeat, exactly or nearly, anywhere in the corpus.
 
-Only DataFrame functions are used.  A line's shingles are the characters from each word's
-start on.  MinHash bands over them propose pairs, the full sets confirm those of a Jaccard
+Only DataFrame functions are used.  A line's shingles are nine characters each, from every
+word's start on and, in words longer than that, from every eighth character on, so each
+character counts.  MinHash bands over them propose pairs, the full sets confirm those of a Jaccard
 similarity of 0.8 or more, and of every component of like lines one occurrence stays.
 """
 
@@ -16,8 +17,8 @@ from quarry.sources.tables import stored
 PERCENT = 80
 #: Shorter lines have too few shingles to tell like from unlike, so only equal ones repeat each other.
 LEAST_CHARS = 20
-#: Nine characters from the start of a word on; letters beyond U+303F (CJK, emoji) are words of their own.
-SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]*.?"
+#: Nine characters, then on to the next word or by eight characters; letters beyond U+303F (CJK, emoji) are words of their own.
+SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]{0,7}.?"
 #: The eight largest primes below 2^31; a hash value's remainders by them order shingles independently.
 MODULI = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497]
 
@@ -69,6 +70,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     def confirm(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.toDF("hub", "others"), "hub").join(sets, "place")
+        both = both.filter(100 * F.least(F.size("shingles"), F.size("others")) >= percent * F.greatest(F.size("shingles"), F.size("others")))
         common = F.size(F.array_intersect("shingles", "others"))
         alike = 100 * common >= percent * (F.size("shingles") + F.size("others") - common)
         return both.filter(alike).select(F.col("hub").alias("a"), F.col("place").alias("b"))

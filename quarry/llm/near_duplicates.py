@@ -165,11 +165,13 @@ def _classes(rows: DataFrame, percent: int) -> DataFrame:
     signed = stored(signed.mapInArrow(_signatures, "place long, id long, digest binary, n_shingles long, keys array<long>, sketch array<long>"), "near-signatures")
     firsts = signed.filter("digest is not null").groupBy("digest").agg(F.min("place").alias("first"))
     copies = signed.select("place", "digest").join(firsts, "digest").select(F.col("place").alias("a"), F.col("first").alias("b")).filter("a <> b")
-    unique = signed.join(firsts, (signed.digest == firsts.digest) & (signed.place == firsts["first"])).select("place", "keys", "sketch")
-    sketches = unique.select("place", "sketch")
+    unique = signed.join(firsts, (signed.digest == firsts.digest) & (signed.place == firsts["first"])).select("place", "keys", "sketch", signed.n_shingles)
+    sketches = unique.select("place", "sketch", "n_shingles")
 
     def confirm(pairs: DataFrame) -> DataFrame:
-        sketched = pairs.join(sketches.toDF("hub", "hub_sketch"), "hub").join(sketches, "place")
+        sketched = pairs.join(sketches.toDF("hub", "hub_sketch", "hub_shingles"), "hub").join(sketches, "place")
+        # Sets of too different sizes can't be alike.
+        sketched = sketched.filter(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
         near = _different_bits(F.col("hub_sketch"), F.col("sketch")) <= _most_different_bits(percent)
         return _confirmed(texts, stored(sketched.filter(near).select("hub", "place"), "near-pairs"), percent)
 

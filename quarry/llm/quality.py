@@ -1,8 +1,9 @@
 """Quality rules: plain text statistics, and how far a text's make-up lies from known languages.
 
 Each document gets a histogram of character classes and one of common words.  Summed over
-the corpus, they give a reference for every language; a document whose histograms diverge
-from all of them (Jensen-Shannon distance) is not running text.
+the corpus, they give a reference for every language whose common words are known; a document
+in such a language whose histograms diverge from all references (Jensen-Shannon distance) is
+not running text.  In other languages the plain statistics decide.
 """
 
 from __future__ import annotations
@@ -188,34 +189,36 @@ def js_distance(counts: np.ndarray, reference: np.ndarray) -> np.ndarray:
     return np.where(counts.sum(1) > 0, np.sqrt(np.maximum(0, (part(p) + part(q)) / 2)), 0)
 
 
-def _nearest(references: list, classes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
-    """Distances of each text's two histograms from the nearest reference (0 if there is none).
+def _nearest(known: dict, language: pa.Array, classes: np.ndarray, common: np.ndarray) -> list[np.ndarray]:
+    """Distances of each text's two histograms from the nearest reference (0 if its language has none).
 
     Third comes whether the common words are too far from every reference.  One that has no
     common words itself can't tell, so no text is too far from it.
     """
+    references = list(known.values())
     if not references:
         return [np.zeros(len(classes)), np.zeros(len(common)), np.zeros(len(common), bool)]
+    judged = np.array([lang in known for lang in language.to_pylist()], bool)
     by_class = np.min([js_distance(classes, r[0]) for r in references], axis=0)
     by_word = np.array([js_distance(common, r[1]) for r in references])
     without = np.zeros((1, common.shape[1]))
     without[0, -1] = 1
     farthest = np.array([js_distance(without, r[1]) for r in references])
     too_far = (by_word > MOST_WORD_DISTANCE * farthest) & (farthest > 0)
-    return [by_class, by_word.min(axis=0), too_far.all(axis=0)]
+    return [by_class * judged, by_word.min(axis=0) * judged, too_far.all(axis=0) & judged]
 
 
 def keep_good_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`judge_quality` keeps, with all their columns, without a shuffle."""
-    references = list(language_references(profiles(docs)).values())
-    text = docs.columns.index("text")
+    references = language_references(profiles(docs))
+    text, lang = docs.columns.index("text"), docs.columns.index("lang")
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in text_blocks(batch.column(text)):
                 counts, classes, common = measure(block)
                 n_words, repeated = counts[0], counts[4]
-                by_class, _, too_far = _nearest(references, classes, common)
+                by_class, _, too_far = _nearest(references, batch.column(lang).slice(block.low, block.rows), classes, common)
                 good = (n_words >= LEAST_WORDS) & (repeated <= MOST_REPEATED * n_words) & (by_class <= MOST_CLASS_DISTANCE)
                 good &= (n_words < LEAST_WORDS_FOR_COMMON) | ~too_far
                 yield batch.slice(block.low, block.rows).filter(pa.array(good))
@@ -231,20 +234,21 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     distances are those from the nearest language reference; how far common words may be
     depends on how common they are in the language (``MOST_WORD_DISTANCE``).  Character classes count for
     every text that passes the rules, common words only from ``LEAST_WORDS_FOR_COMMON``
-    words on.  A null or empty text has no words and fails; unknown or null languages are
-    judged like any other; without any reference, the distances are 0.
+    words on.  A null or empty text has no words and fails.  Texts in a null language, or one
+    without a reference, are judged by the rules alone, and their distances are 0.
     """
     measured = stored(profiles(docs), "quality-profiles")
-    references = list(language_references(measured).values())
+    references = language_references(measured)
     schema = T.StructType([f for f in measured.schema if f.name in ("doc_id", *COUNTS)] + [T.StructField("base_failed", T.BooleanType()), T.StructField("class_distance", T.DoubleType()), T.StructField("word_distance", T.DoubleType()), T.StructField("too_far", T.BooleanType())])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            nearest = _nearest(references, *(batch.column(i).flatten().to_numpy().reshape(batch.num_rows, -1) for i in (-2, -1)))
-            yield pa.RecordBatch.from_arrays(batch.columns[:-2] + [pa.array(x) for x in nearest], names=schema.names)
+            histograms = (batch.column(i).flatten().to_numpy().reshape(batch.num_rows, -1) for i in (-2, -1))
+            nearest = _nearest(references, batch.column(-3), *histograms)
+            yield pa.RecordBatch.from_arrays(batch.columns[:-3] + [pa.array(x) for x in nearest], names=schema.names)
 
-    judged = measured.select("doc_id", *COUNTS, failed_rules().alias("base_failed"), "classes", "common").mapInArrow(compare, schema)
+    judged = measured.select("doc_id", *COUNTS, failed_rules().alias("base_failed"), "lang", "classes", "common").mapInArrow(compare, schema)
     diverges = (F.col("class_distance") > MOST_CLASS_DISTANCE) | ((F.col("n_words") >= LEAST_WORDS_FOR_COMMON) & F.col("too_far"))
     return judged.withColumn("kept", ~F.col("base_failed") & ~diverges).drop("too_far")

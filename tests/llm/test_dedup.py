@@ -91,6 +91,65 @@ def test_lines_keep_the_first_of_like_ones(spark, odd_documents, no_documents):
     assert remove_repeated_lines(no_documents).count() == 0
 
 
+def test_lines_that_differ_inside_long_words_stay(spark):
+    texts = [
+        "https://example.com/first-article\n/usr/share/doc/readme/first.txt\nid=a81f0c22-77aa-4be1-9d0e-0123456789ab",
+        "https://elsewhere.org/contact-us/today\n/usr/share/locale/de/other.txt\nid=a81f0c22-9911-4cd2-8f3f-ba9876543210",
+        "You can read more about this at https://example.com/first-article",
+        "You can read more about this at https://example.org/contact-us/today",
+        "You can read more about this at https://example.org/contact-us/today!",
+    ]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == dict(enumerate([*texts[:4], ""]))
+
+
+def line_shingles(line):
+    """Nine characters from every word's start, and from every eighth character of longer words."""
+    found, at = set(), 0
+    line = line.lower()
+    while at < len(line):
+        if line[at] <= " ":
+            at += 1
+            continue
+        found.add(line[at : at + 9])
+        end = at
+        while end < len(line) and end < at + 7 and "!" <= line[end] <= "\u303f":
+            end += 1
+        at = end + 1
+    return found
+
+
+def test_lines_equal_all_pairs(spark, odd_documents):
+    texts = [r.text for r in odd_documents.collect()]
+    lines = [x for t in texts if t for x in t.split("\n") if len(x) > 30][:40]
+    texts += [x.replace(x.split()[len(x.split()) // 2], "changed", 1) + "\nOwn line" for x in lines]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    places = [(i, n, x) for i, t in enumerate(texts) for n, x in enumerate((t or "").split("\n")) if re.search(r"[^\x00- ]", x)]
+    sets = {x: line_shingles(x) for _, _, x in places}
+    root = {x: x for x in sets}
+
+    def top(x):
+        while root[x] != x:
+            x = root[x]
+        return x
+
+    distinct = list(sets)
+    for i, a in enumerate(distinct):
+        for b in distinct[:i]:
+            if min(len(a.strip()), len(b.strip())) >= 20 and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                root[top(a)] = top(b)
+    seen, kept = set(), {i: [] for i in range(len(texts))}
+    for i, t in enumerate(texts):
+        for x in (t or "").split("\n"):
+            component = top(x) if x in sets else None
+            if component is None or component not in seen:
+                kept[i].append(x)
+            seen.add(component)
+    found = {r.doc_id: r.text for r in remove_repeated_lines(docs).collect()}
+    assert found == {i: None if t is None else "\n".join(kept[i]) for i, t in enumerate(texts)}
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["Privacy Policy\n\nIntroduction", "Privacy Policy\n\n \t\nIntroductory"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import random
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -135,3 +136,15 @@ def test_toxicity_learns_words_and_ignores_held_out_labels(spark, no_documents):
     assert len(rows) == 602
     assert all(r.predicted == int(r.doc_id % 3 == 0) for r in rows if r.held_out)
     assert toxicity.score_toxicity(no_documents, labels).count() == 0
+
+
+def test_texts_in_other_languages_are_judged_by_the_rules_alone(spark):
+    rng = random.Random(8)
+    english = ["the", "of", "and", "to", "in", "is"] * 5 + ["river", "boat", "morning", "letter", "garden", "answer", "window", "paper"] * 4
+    russian = "и в не на я что он с как это по река лодка утро письмо сад ответ окно бумага дом снег".split()
+    texts = [("en", rng.choices(english, k=150)) for _ in range(20)]
+    texts += [("ru", rng.choices(russian, k=150)), (None, rng.choices(russian, k=150)), ("en", rng.choices(russian, k=150)), ("ru", ["дом"] * 150), ("ru", russian)]
+    docs = spark.createDataFrame([(i, lang, " ".join(words)) for i, (lang, words) in enumerate(texts)], "doc_id int, lang string, text string")
+    expected = [*range(22)]
+    assert sorted(r.doc_id for r in quality.judge_quality(docs).filter("kept").collect()) == expected
+    assert sorted(r.doc_id for r in quality.keep_good_documents(docs).collect()) == expected
