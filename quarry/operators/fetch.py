@@ -9,7 +9,9 @@ The HTTP path spreads addresses over partitions and fetches them inside
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import time
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -77,17 +79,21 @@ def resolve_from_mirror(
 
 
 def fetch_http(
-    requests: DataFrame, partitions: int | None = None, timeout: float = 60.0, with_body: bool = True
+    requests: DataFrame, partitions: int | None = None, timeout: float = 60.0, with_body: bool = True, per_host: int | None = None
 ) -> DataFrame:
     """GET every distinct ``url`` on the executors, spread over ``partitions`` tasks.
 
     Without ``partitions`` there are as many tasks as the session has shuffle partitions.
+    With ``per_host``, no host gets more than so many requests at a time: its addresses are
+    dealt to as many groups, and one task works through a group.
     Output ``url, status, available, content, error``.  Failures are rows, not
     job errors.  Every action re-runs the fetches, so store the result once
     (see ``quarry.plans.feeds``) before using it twice.
     """
     tasks = partitions or int(requests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    urls = requests.select("url").where(F.col("url").isNotNull()).distinct().repartition(tasks)
+    urls = requests.select("url").where(F.col("url").isNotNull()).distinct()
+    group = [F.try_parse_url("url", F.lit("HOST")), F.pmod(F.xxhash64("url"), F.lit(per_host))] if per_host else []
+    urls = urls.repartition(tasks, *group)
     fetched = urls.mapInPandas(
         pyexec.fetch_urls(timeout, with_body), "url string, status int, content binary, error string"
     )
@@ -98,3 +104,39 @@ def fetch_http(
         "content",
         "error",
     )
+
+
+def fetch_persistently(
+    requests: DataFrame,
+    fetch: Callable[[DataFrame], DataFrame],
+    root: str,
+    attempts: int = 3,
+    wait: float = 30.0,
+    again: Sequence[int | None] = (503, 429, None),
+) -> DataFrame:
+    """Fetch every distinct ``url, file_name``, repeating requests that failed for the moment.
+
+    ``fetch`` answers a table of requests with ``url, status, content, error``, as
+    :func:`fetch_http` does.  Addresses whose status is in ``again`` (None: no answer) are asked
+    again together, ``wait`` seconds later and then after twice as long each time, ``attempts``
+    times at most.  Each round's answers are stored under ``root`` before the next begins, so
+    nothing is fetched twice for a later failure.  Returns the last answer of each address:
+    ``url, file_name, attempts, status, content, error``.
+    """
+    spark = requests.sparkSession
+    pending = requests.select("url", "file_name").where(F.col("url").isNotNull()).distinct()
+    momentary = F.col("status").isin([s for s in again if s is not None])
+    momentary = F.coalesce(momentary, F.lit(None in again))
+    rounds: list[DataFrame] = []
+    for attempt in range(1, attempts + 1):
+        names = stored(pending, "pending-addresses")
+        answers = fetch(names).select("url", "status", "content", "error").join(names, "url")
+        path = f"{root.rstrip('/')}/attempt-{attempt}"
+        answers.select("url", "file_name", F.lit(attempt).alias("attempts"), "status", "content", "error").write.mode("overwrite").parquet(path)
+        answered = spark.read.parquet(path)
+        pending = answered.where(momentary).select("url", "file_name")
+        if attempt == attempts or pending.isEmpty():
+            return reduce(DataFrame.unionByName, rounds, answered)
+        rounds.append(answered.where(~momentary))
+        time.sleep(wait * 2 ** (attempt - 1))
+    raise ValueError("at least one attempt is needed")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quarry.operators import archives as arc
 from quarry.operators import manifest as man
 from quarry.functions.files import body_measures
-from quarry.operators.fetch import fetch_http, resolve_from_mirror
+from quarry.operators.fetch import fetch_http, fetch_persistently, resolve_from_mirror
 from quarry.plans import feeds as plans
 from quarry.sources.feeds import read_binary_listing
 
@@ -289,3 +289,35 @@ def test_manifest_parse_matches_python_split(spark):
         assert {tuple(r) for r in man.manifest_rejects(df).collect()} == expected_rejects
 
     check()
+
+
+def test_requests_are_repeated_until_the_server_answers(spark, tmp_folder):
+    asked = []
+
+    def flaky(requests):
+        """Host n fails n times; host 9 never answers, and host 4 has no such file."""
+        urls = sorted(r.url for r in requests.collect())
+        asked.append(urls)
+        rows = []
+        for url in urls:
+            host = int(url[7])
+            if host == 4:
+                rows.append((url, 404, None, "HTTP 404"))
+            elif host >= len(asked):
+                rows.append((url, 503 if host < 9 else None, None, "busy"))
+            else:
+                rows.append((url, 200, b"body", None))
+        return spark.createDataFrame(rows, "url string, status int, content binary, error string")
+
+    requests = spark.createDataFrame([(f"http://{i}/x", "x") for i in (0, 1, 2, 3, 4, 9, 0)] + [(None, None)], "url string, file_name string")
+    found = {r.url[7]: (r.attempts, r.status, r.content and bytes(r.content)) for r in fetch_persistently(requests, flaky, tmp_folder, wait=0.01).collect()}
+    assert found == {"0": (1, 200, b"body"), "1": (2, 200, b"body"), "2": (3, 200, b"body"), "3": (3, 503, None), "4": (1, 404, None), "9": (3, None, None)}
+    assert [len(urls) for urls in asked] == [6, 4, 3]
+
+
+def test_each_host_gets_few_requests_at_a_time(spark, tmp_folder):
+    urls = spark.createDataFrame([(f"file:{tmp_folder}/{i}",) for i in range(90)], "url string")  # all on one host
+    for per_host, tasks in ((2, 2), (None, 40)):
+        fetched = fetch_http(urls, partitions=40, per_host=per_host).select("url", F.spark_partition_id().alias("task")).collect()
+        assert len(fetched) == 90 and len({r.task for r in fetched}) <= tasks
+        assert per_host or len({r.task for r in fetched}) > 10
