@@ -13,11 +13,6 @@ def base_name(path: str | Column) -> Column:
     return F.substring_index(as_column(path), "/", -1)
 
 
-def last_extension(name: str | Column) -> Column:
-    """The last ``.ext`` of a file name, dot included, or empty."""
-    return F.regexp_extract(as_column(name), r"(\.[^./]*)$", 1)
-
-
 def body_length(content: str | Column) -> Column:
     """Byte length of a binary body."""
     return F.octet_length(as_column(content)).cast("bigint")

@@ -27,15 +27,6 @@ MENTION_COLUMNS: list[str] = [name for name, _ in MENTION_FIELDS]
 MENTION_KEY = "GLOBALEVENTID"
 MENTION_SCHEMA = T.StructType([T.StructField(n, t) for n, t in MENTION_FIELDS])
 
-# Master file list after parsing: every field stays a string.
-MANIFEST_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.StringType()),
-        T.StructField("number", T.StringType()),
-        T.StructField("url", T.StringType()),
-    ]
-)
-
 # Lines of landed mention files, one row per line.
 LANDED_LINES_SCHEMA = T.StructType(
     [
@@ -67,29 +58,3 @@ CORPUS_LINES_SCHEMA = T.StructType(
         T.StructField("line", T.StringType()),
     ]
 )
-
-# Order payload as the order service writes it.
-ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("timestamp", T.TimestampType()),
-        T.StructField(
-            "payload",
-            T.StructType(
-                [
-                    T.StructField("orderId", T.StringType()),
-                    T.StructField(
-                        "items",
-                        T.ArrayType(
-                            T.StructType(
-                                [
-                                    T.StructField("title", T.StringType()),
-                                    T.StructField("quantity", T.IntegerType()),
-                                ]
-                            )
-                        ),
-                    ),
-                ]
-            ),
-        ),
-    ]
-)
