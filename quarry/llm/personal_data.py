@@ -8,7 +8,6 @@ Patterns and tokens lend each other confidence in a few rounds.
 
 from __future__ import annotations
 
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
