@@ -9,11 +9,14 @@ Turning member bytes into lines then happens in the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.files import base_name, text_lines_of
 from quarry.operators import pyexec
+from quarry.sources.tables import stored
 
 DAY_FOLDER = r"^feeds/[0-9]{4}/[0-9]{2}/[0-9]{2}/"
 MEMBER_SCHEMA = "archive string, member string, size long, md5 string, content binary, error string"
@@ -76,3 +79,28 @@ def member_lines(members: DataFrame) -> DataFrame:
     return readable.select(
         "archive", "member", F.posexplode(text_lines_of("content")).alias("_pos", "line")
     ).select("archive", "member", (F.col("_pos") + 1).cast("bigint").alias("line_no"), "line")
+
+
+def archive_directory(spark: SparkSession, files: str) -> DataFrame:
+    """``archive, member, position, size, error`` for all members of the zip files that ``files`` (a glob) matches.
+
+    Only the directories are read, so archives may be of any size.  An archive that cannot be
+    opened gives one row with an error.
+    """
+    paths = spark.read.format("binaryFile").load(files).select(F.col("path").alias("archive"))
+    schema = "archive string, member string, position long, size long, error string"
+    return stored(paths.mapInPandas(pyexec.zip_directories(), schema), "archive-directory")
+
+
+def lines_in_parts(directory: DataFrame, task_bytes: int = 64 << 20, chunk_rows: int = 10_000) -> DataFrame:
+    """``archive, member, position, line_no, line, error`` for the members in ``directory``.
+
+    The members of one archive are spread over tasks of about ``task_bytes`` of text; each task
+    opens the archive and reads only its own.  A damaged member has a row with an error, besides
+    the lines read before the damage was seen.
+    """
+    members = directory.where(F.col("member").isNotNull())
+    size = members.agg(F.sum("size")).first()[0] or 0
+    spread = members.select("archive", "member", "position").repartition(math.ceil(size / task_bytes) or 1, "archive", "position")
+    schema = "archive string, member string, position long, line_no long, line string, error string"
+    return spread.mapInPandas(pyexec.zip_lines_of_members(chunk_rows), schema)

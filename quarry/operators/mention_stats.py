@@ -120,3 +120,21 @@ def late_landings(lines: DataFrame, slot_seconds: int = FEED_SLOT_SECONDS, max_d
         "lines",
     )
     return out.where((F.col("delay_minutes") > max_delay_minutes) | F.col("replay"))
+
+
+def first_reports(mentions: DataFrame) -> DataFrame:
+    """Which sources break events and which follow: ``source, events, first_reports, avg_delay_s``.
+
+    A source reports an event at its earliest mention of it, and the event breaks at the earliest
+    of all; sources that tie are all first.  ``avg_delay_s`` is the mean time from break to report.
+    Mentions without a source or a valid time are left out; repeated ones change nothing.
+    """
+    timed = mention_times(mentions).where(F.col("mention_ts").isNotNull() & F.col("MentionSourceName").isNotNull())
+    reports = timed.groupBy(MENTION_KEY, F.col("MentionSourceName").alias("source")).agg(F.min("mention_ts").alias("reported"))
+    breaks = timed.groupBy(MENTION_KEY).agg(F.min("mention_ts").alias("broke"))
+    delay = F.unix_seconds("reported") - F.unix_seconds("broke")
+    return reports.join(breaks, MENTION_KEY).groupBy("source").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_if(delay == 0).alias("first_reports"),
+        F.avg(delay).alias("avg_delay_s"),
+    )

@@ -211,7 +211,10 @@ def lookup_requests(table: DataFrame, requests: DataFrame, key: str = MENTION_KE
     """
     event_id = F.col("event_id")
     asked = requests.select("request_id", "event_id", F.when(event_id.rlike(r"^-?[0-9]+\z"), event_id.try_cast("bigint")).alias("_asked"))
-    answers = asked.join(table, F.col("_asked") == F.col(key), "left")
+    # The few distinct ids meet the table first, so the table itself isn't moved for ids that it lacks.
+    ids = asked.select("_asked").where(F.col("_asked").isNotNull()).distinct()
+    found = table.join(ids, F.col(key) == F.col("_asked")).select(*MENTION_COLUMNS)
+    answers = asked.join(found, F.col("_asked") == F.col(key), "left")
     return answers.select("request_id", "event_id", F.col(key).isNotNull().alias("found"), *MENTION_COLUMNS)
 
 
@@ -235,6 +238,44 @@ def add_to_history(history: DataFrame, rows: DataFrame, path: str) -> None:
     fresh.write.mode("append").partitionBy("day").parquet(path)
 
 
+def backfill(table: PartedTable, rows: DataFrame, batches: DataFrame) -> int:
+    """Add older mentions to a keyed table: a stored row gives way only to one that ranks higher.
+
+    Stored and new rows of an event compete by the row order alone, so batches may be loaded in any
+    order and again.  ``batches`` (column ``batch``) are logged.  Returns the number of parts rewritten.
+    """
+    best = stored(latest_per_key(rows), "backfill")
+    held = table.find(best.select(F.col(MENTION_KEY).alias("key"))).select(*MENTION_COLUMNS)
+    winners = latest_per_key(best.unionByName(held))
+    return table.replace_rows(changed_rows(winners, held).drop("change"), batches)
+
+
+def file_states(rows: DataFrame) -> DataFrame:
+    """The row that each landed file leaves for each of its events: ``landed_at, file_name`` and the 16 columns."""
+    best = rows.groupBy(MENTION_KEY, "landed_at", "file_name").agg(F.max(winner_struct()).alias("_w"))
+    return best.select("landed_at", "file_name", *[F.col(f"_w.{c}").alias(c) for c in MENTION_COLUMNS])
+
+
+def versions(states: DataFrame) -> DataFrame:
+    """Every state that each event's row has had, from the rows that files left (:func:`file_states`).
+
+    Rows with a null ``landed_at`` were there at first.  ``version`` counts from 1; it holds from
+    ``valid_from`` until before ``valid_to`` (null: still).  A file that leaves a row as it was
+    begins no version.
+    """
+    applied = Window.partitionBy(MENTION_KEY).orderBy(F.asc_nulls_first("landed_at"), F.asc_nulls_first("file_name"))
+    row = F.struct(*MENTION_COLUMNS)
+    marked = states.withColumn("_before", F.lag(row).over(applied))
+    begun = marked.where(F.col("_before").isNull() | ~row.eqNullSafe(F.col("_before")))
+    return begun.select(
+        MENTION_KEY,
+        F.row_number().over(applied).cast("bigint").alias("version"),
+        F.col("landed_at").alias("valid_from"),
+        F.lead("landed_at").over(applied).alias("valid_to"),
+        *[c for c in MENTION_COLUMNS if c != MENTION_KEY],
+    )
+
+
 def batch_report(parsed: DataFrame, stored_keys: DataFrame) -> DataFrame:
     """Per applied batch: lines read and rejected, keys inserted and keys replaced.
 

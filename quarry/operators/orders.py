@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from quarry.functions.times import epoch_seconds_instant, floor_seconds_between, iso_instant
 from quarry.operators import sketches
 from quarry.operators.text import top_n_per_group
+from quarry.sources.tables import stored
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
@@ -124,6 +125,39 @@ def first_messages(messages: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(first, F.count(F.lit(1)).alias("messages")).select("order_id", "first.*", "messages")
 
 
+def order_titles(messages: DataFrame) -> DataFrame:
+    """``order_id, titles``: the distinct titles of each order, from its message with the smallest offset.
+
+    Orders without a title are left out, as are messages without a readable order id.
+    """
+    parsed = parse_value(messages)
+    v = F.col("_v")
+    titles = F.transform(F.try_variant_get(v, "$.payload.items", "array<variant>"), lambda item: _string(_at(item, "$.title")))
+    content = F.struct(
+        _string(_at(v, "$.payload.orderId")).alias("order_id"),
+        F.array_distinct(F.filter(titles, lambda t: t.isNotNull())).alias("titles"),
+    )
+    orders = parsed.select("msg_offset", F.inline(F.array(content))).where(F.col("order_id").isNotNull())
+    first = orders.groupBy("order_id").agg(F.min(F.struct("msg_offset", "titles")).alias("first"))
+    return first.select("order_id", F.col("first.titles").alias("titles")).where(F.size("titles") > 0)
+
+
+def titles_together(orders: DataFrame) -> DataFrame:
+    """Pairs of titles that share an order, and how much that exceeds chance (``lift`` above 1).
+
+    ``orders`` comes from :func:`order_titles`.  Pairs are made inside each order, whose size its
+    message bounds, and are counted before they are shuffled: no join brings orders together.
+    """
+    orders = stored(orders.select("titles"), "order-titles")
+    title = orders.select("titles", F.explode("titles").alias("title_a"))
+    pairs = title.select("title_a", F.explode(F.filter("titles", lambda t: t > F.col("title_a"))).alias("title_b"))
+    held = title.groupBy("title_a").agg(F.count(F.lit(1)).alias("orders_a"))
+    both = pairs.groupBy("title_a", "title_b").agg(F.count(F.lit(1)).alias("orders")).join(held, "title_a")
+    both = both.join(held.toDF("title_b", "orders_b"), "title_b")
+    chance = F.col("orders_a").cast("double") * F.col("orders_b") / F.lit(orders.count())
+    return both.select("title_a", "title_b", "orders", "orders_a", "orders_b", (F.col("orders") / chance).alias("lift"))
+
+
 def corrupt_flag(v: Column) -> Column:
     """True when a message is not a JSON object or a present field has the wrong type."""
     is_object = _kind(v).startswith("OBJECT")

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+import re
 import urllib.error
 import urllib.request
 import zipfile
@@ -114,6 +115,72 @@ def expand_zip_lines(
     return run
 
 
+def _archive_file(path: str):
+    """A seekable file on any file system that Arrow knows; a plain path is a local one."""
+    from pyarrow import fs
+
+    system, inside = fs.FileSystem.from_uri(re.sub("^file:/+", "/", path))
+    return system.open_input_file(inside)
+
+
+def zip_directories() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The members named by each archive's directory; nothing is decompressed.
+
+    Output ``archive, member, position, size, error``.  An archive without a readable directory
+    gives one row with the error.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path in (p for pdf in batches for p in pdf["archive"]):
+            try:
+                with _archive_file(path) as file, zipfile.ZipFile(file) as archive:
+                    rows = [(path, m.filename, i, m.file_size, None) for i, m in enumerate(archive.infolist()) if not m.is_dir()]
+            except Exception as exc:  # recorded, the other archives go on
+                rows = [(path, None, None, None, f"{type(exc).__name__}: {exc}")]
+            out = pd.DataFrame(rows, columns=["archive", "member", "position", "size", "error"])
+            yield out.astype({"position": "Int64", "size": "Int64"})
+
+    return run
+
+
+def zip_lines_of_members(chunk_rows: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """The lines of single members (``archive, member, position``), read straight from the archives.
+
+    Output ``archive, member, position, line_no, line, error``.  A member that breaks off, or whose
+    CRC is wrong, ends with a row that has only the error.
+    """
+
+    def lines_of(path: str, name: str, position: int) -> Iterator[pd.DataFrame]:
+        rows: list[tuple] = []
+        number = 0
+        try:
+            with _archive_file(path) as file, zipfile.ZipFile(file) as archive:
+                with archive.open(archive.infolist()[position]) as member:
+                    for number, raw in enumerate(member, start=1):
+                        rows.append((number, raw.removesuffix(b"\n").decode("utf-8", errors="replace"), None))
+                        if len(rows) >= chunk_rows:
+                            yield frame(path, name, position, rows)
+                            rows = []
+        except Exception as exc:  # recorded, the other members go on
+            rows.append((None, None, f"{type(exc).__name__}: {exc}"))
+        if rows:
+            yield frame(path, name, position, rows)
+
+    def frame(path: str, name: str, position: int, rows: list[tuple]) -> pd.DataFrame:
+        out = pd.DataFrame(rows, columns=["line_no", "line", "error"]).astype({"line_no": "Int64"})
+        out.insert(0, "archive", path)
+        out.insert(1, "member", name)
+        out.insert(2, "position", position)
+        return out
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for path, name, position in zip(pdf["archive"], pdf["member"], pdf["position"]):
+                yield from lines_of(path, name, int(position))
+
+    return run
+
+
 def _line_frame(archive: str, member: str, rows: list[tuple[int, str]]) -> pd.DataFrame:
     return pd.DataFrame(
         {

@@ -146,6 +146,25 @@ def word_weights(lines: DataFrame, file: str = "file_name", line_no: str = "line
     return joined.select(file, "word", "count", "first_line", "files", weight.alias("weight"))
 
 
+def word_pairs(lines: DataFrame, line: str = "line") -> DataFrame:
+    """How often each word is followed by another in its line, and how much that exceeds chance.
+
+    ``first_word, second_word, count, first_count, second_count, strength``; the middle two count
+    all pairs with that first or second word.  Tokens without a word are skipped.
+    """
+    found = lines.select(line_words(strip_cr(line)).alias("ws")).where(F.size("ws") > 1)
+    follows = F.slice("ws", F.lit(2), F.size("ws") - 1)
+    pairs = found.select(F.inline(F.arrays_zip(F.slice("ws", F.lit(1), F.size("ws") - 1).alias("first_word"), follows.alias("second_word"))))
+    # Read four times below, and much smaller than the text.
+    counts = stored(count_rows(pairs, "first_word", "second_word"), "word-pairs")
+    first = counts.groupBy("first_word").agg(F.sum("count").alias("first_count"))
+    second = counts.groupBy("second_word").agg(F.sum("count").alias("second_count"))
+    total = counts.agg(F.sum("count")).first()[0] or 0
+    chance = F.col("first_count").cast("double") * F.col("second_count") / F.lit(total)
+    joined = counts.join(first, "first_word").join(second, "second_word")
+    return joined.select("first_word", "second_word", "count", "first_count", "second_count", (F.col("count") / chance).alias("strength"))
+
+
 def word_counts_by_attribute(
     lines: DataFrame, catalogue: DataFrame, key: str, attribute: str
 ) -> DataFrame:

@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.operators import archives as arc
 from quarry.operators import mention_stats as stats
 from quarry.operators import mentions as ops
 from quarry.operators.keyed import KeyedTable
+from quarry.operators.parted import PartedTable
 from quarry.schemas import MENTION_COLUMNS, MENTION_KEY
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stored
 
 LOOKUP_EVENT = "474969244"
 
@@ -135,11 +137,53 @@ def mention_history(spark: SparkSession, folder: str, root: str | None = None) -
     return spark.read.schema(schema).parquet(root)
 
 
+def mention_versions(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Every state that each event's row in the keyed table has had, with the time it held.
+
+    What each file left is stored under ``root``; a further run with the same ``root`` adds only
+    files that it lacks.  Rejected lines go to ``<root>-quarantine``.
+    """
+    root = root or scratch_path(spark, "mention_versions")
+    ops.rejected_mentions(landed_lines(spark, folder)).write.mode("overwrite").parquet(f"{root}-quarantine")
+    known = read_table(spark, folder, "mention_index").select(
+        F.lit(None).cast("timestamp").alias("landed_at"), F.lit(None).cast("string").alias("file_name"), *MENTION_COLUMNS
+    )
+    # An empty append makes the folder on the first run and changes nothing later.
+    known.limit(0).write.mode("append").parquet(root)
+    history = spark.read.schema(known.schema).parquet(root)
+    same = F.col("new.landed_at").eqNullSafe(F.col("old.landed_at")) & F.col("new.file_name").eqNullSafe(F.col("old.file_name"))
+    left = known.unionByName(ops.file_states(mentions(spark, folder))).alias("new")
+    files = history.select("landed_at", "file_name").distinct().alias("old")
+    left.join(files, same, "left_anti").write.mode("append").parquet(root)
+    return ops.versions(spark.read.schema(known.schema).parquet(root))
+
+
+def archive_backfill(spark: SparkSession, archives: str, seed: DataFrame, root: str) -> DataFrame:
+    """Load past mentions from large archives into the keyed table at ``root``, keeping newer rows.
+
+    ``archives`` is a glob of zip files whose ``*.CSV`` members hold mention lines; the table starts
+    from ``seed``.  Unreadable archives and damaged members are recorded under ``<root>-damaged``,
+    the other members are loaded.  Rejected lines go to ``<root>-quarantine``.
+    """
+    table = PartedTable(spark, root, MENTION_KEY)
+    table.initialize(seed)
+    directory = arc.archive_directory(spark, archives)
+    lines = stored(arc.lines_in_parts(directory.where(ops.is_csv_file("member"))), "archive-lines")
+    member = ["archive", "member", "position"]
+    damaged = lines.where(F.col("error").isNotNull()).select(*member, "error")
+    unreadable = directory.where(F.col("error").isNotNull()).select(*member, "error")
+    damaged.union(unreadable).write.mode("overwrite").parquet(f"{root}-damaged")
+    parsed = ops.parse_mention_lines(lines.join(damaged, ["archive", "position"], "left_anti"), ("archive", "member", "line_no"))
+    rejected = parsed.where(F.col("reason").isNotNull())
+    rejected.select("archive", "member", "line_no", "line", "reason").write.mode("overwrite").parquet(f"{root}-quarantine")
+    ops.backfill(table, parsed.where(F.col("reason").isNull()), directory.select(F.col("archive").alias("batch")).distinct())
+    return table.read()
+
+
 def upsert_batch_report(spark: SparkSession, folder: str) -> DataFrame:
     """Per applied batch: lines read and rejected, keys inserted and keys replaced."""
     parsed = ops.parse_mention_lines(ops.first_landings(landed_lines(spark, folder)))
-    stored = read_table(spark, folder, "mention_index")
-    return ops.batch_report(parsed, stored)
+    return ops.batch_report(parsed, read_table(spark, folder, "mention_index"))
 
 
 def mentions_per_event(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,6 +226,12 @@ def tone_quantiles_approx(spark: SparkSession, folder: str) -> DataFrame:
     return stats.tone_quantiles(mentions(spark, folder))
 
 
+def source_first_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """How often each source is first with an event, and how far behind it is on average."""
+    known = read_table(spark, folder, "mention_index").select(*MENTION_COLUMNS)
+    return stats.first_reports(known.union(mentions(spark, folder).select(*MENTION_COLUMNS)))
+
+
 def late_mention_files(spark: SparkSession, folder: str) -> DataFrame:
     """Landings more than an hour after their slot closed, and replayed landings."""
     return stats.late_landings(landed_lines(spark, folder))

@@ -61,3 +61,8 @@ def approx_distinct_orders_per_window(spark: SparkSession, folder: str) -> DataF
 def order_arrival_delay(spark: SparkSession, folder: str) -> DataFrame:
     """How many messages arrive each whole second after their event time."""
     return ops.arrival_delays(messages(spark, folder))
+
+
+def titles_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of titles that are ordered together, with how much that exceeds chance."""
+    return ops.titles_together(ops.order_titles(messages(spark, folder)))

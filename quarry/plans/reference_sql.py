@@ -71,6 +71,23 @@ SELECT file_name, word, n AS "count", first_line, files,
 FROM counts JOIN spread USING (word)
 """
 
+WORD_PAIRS_BEYOND_CHANCE = "WITH" + _LINES + r""",
+line_words AS (
+  SELECT list_filter(list_transform(string_split(line, ' '), lambda t:
+           regexp_extract(t, '(?:^|[^\p{L}\p{Nd}_])([a-zA-Z0-9]+)(?:$|[^\p{L}\p{Nd}_])', 1)), lambda w: w <> '') AS ws
+  FROM lines
+),
+places AS (SELECT ws, unnest(range(1, len(ws))) AS i FROM line_words),
+pairs AS (SELECT ws[i] AS first_word, ws[i + 1] AS second_word FROM places),
+counts AS (SELECT first_word, second_word, count(*)::BIGINT AS "count" FROM pairs GROUP BY ALL),
+sums AS (
+  SELECT *, sum("count") OVER (PARTITION BY first_word)::BIGINT AS first_count,
+         sum("count") OVER (PARTITION BY second_word)::BIGINT AS second_count
+  FROM counts
+)
+SELECT *, "count" / (first_count::DOUBLE * second_count / (SELECT count(*) FROM pairs)) AS strength FROM sums
+"""
+
 FILE_SIZE_PROFILE = "WITH" + _WORDS + r""",
 per_line AS (SELECT file_name, count(*) AS lines, sum(len(string_split(line, ' '))) AS tokens
              FROM lines GROUP BY file_name),
@@ -242,6 +259,43 @@ SELECT {_MENTION_COLS},
 FROM every
 """
 
+STATES_OF_EACH_EVENT = "WITH" + _PARSED_MENTIONS + f""",
+winners AS (
+  SELECT landed_at, file_name, {_MENTION_COLS} FROM mentions
+  QUALIFY row_number() OVER (PARTITION BY GLOBALEVENTID, file_name ORDER BY {_WINNER_ORDER}) = 1
+),
+states AS (
+  SELECT NULL AS landed_at, NULL AS file_name, {_MENTION_COLS} FROM mention_index UNION ALL SELECT * FROM winners
+),
+followed AS (
+  SELECT *, ROW({_MENTION_COLS}) AS r, lag(ROW({_MENTION_COLS})) OVER applied AS before, row_number() OVER applied AS place
+  FROM states WINDOW applied AS (PARTITION BY GLOBALEVENTID ORDER BY landed_at NULLS FIRST, file_name)
+),
+begun AS (SELECT * FROM followed WHERE place = 1 OR r::VARCHAR <> before::VARCHAR)
+SELECT GLOBALEVENTID, row_number() OVER v AS version,
+       landed_at::TIMESTAMP AS valid_from, lead(landed_at::TIMESTAMP) OVER v AS valid_to,
+       {_MENTION_COLS.replace("GLOBALEVENTID, ", "")}
+FROM begun WINDOW v AS (PARTITION BY GLOBALEVENTID ORDER BY place)
+"""
+
+FIRST_AND_LATE_SOURCES = "WITH" + _PARSED_MENTIONS + r""",
+every AS (
+  SELECT GLOBALEVENTID, MentionSourceName AS source, MentionTimeDate AS t FROM mention_index
+  UNION ALL SELECT GLOBALEVENTID, MentionSourceName, MentionTimeDate FROM mentions
+),
+timed AS (
+  SELECT GLOBALEVENTID, source,
+         CASE WHEN regexp_full_match(CAST(t AS VARCHAR), '[0-9]{14}') THEN try_strptime(CAST(t AS VARCHAR), '%Y%m%d%H%M%S') END AS ts
+  FROM every
+),
+reports AS (
+  SELECT GLOBALEVENTID, source, min(ts) AS reported FROM timed WHERE ts IS NOT NULL AND source IS NOT NULL GROUP BY ALL
+),
+delays AS (SELECT source, epoch(reported) - epoch(min(reported) OVER (PARTITION BY GLOBALEVENTID)) AS delay FROM reports)
+SELECT source, count(*)::BIGINT AS events, count(*) FILTER (delay = 0)::BIGINT AS first_reports, avg(delay) AS avg_delay_s
+FROM delays GROUP BY source
+"""
+
 MENTION_DELAY_HOURS = "WITH" + _PARSED_MENTIONS + r""",
 timed AS (
   SELECT GLOBALEVENTID,
@@ -281,6 +335,19 @@ SELECT Title, sum(Quantity)::BIGINT AS quantity, count(*)::BIGINT AS items, coun
 FROM typed GROUP BY Title
 """
 
+TITLES_SHARING_ORDERS = "WITH" + _ORDER_ITEMS + r""",
+firsts AS (SELECT min(msg_offset) AS msg_offset FROM orders WHERE order_id IS NOT NULL GROUP BY order_id),
+held AS (SELECT DISTINCT order_id, Title FROM typed JOIN firsts USING (msg_offset) WHERE Title IS NOT NULL),
+each AS (SELECT Title, count(*)::BIGINT AS n FROM held GROUP BY Title),
+pairs AS (
+  SELECT a.Title AS title_a, b.Title AS title_b, count(*)::BIGINT AS orders
+  FROM held a JOIN held b ON a.order_id = b.order_id AND a.Title < b.Title GROUP BY ALL
+)
+SELECT title_a, title_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders / (a.n::DOUBLE * b.n / (SELECT count(DISTINCT order_id) FROM held)) AS lift
+FROM pairs JOIN each a ON title_a = a.Title JOIN each b ON title_b = b.Title
+"""
+
 CORRUPT_ORDER_MESSAGES = r"""
 WITH texts AS (SELECT msg_offset, decode(value) AS s FROM order_messages),
 docs AS (SELECT msg_offset, s, CASE WHEN json_valid(s) THEN s::JSON END AS j FROM texts),
@@ -318,6 +385,7 @@ REFERENCE_SQL: dict[str, str] = {
     "raw_token_count": RAW_TOKEN_COUNTS,
     "word_count_by_file": CLEANED_WORD_COUNTS_PER_FILE,
     "word_weights_by_file": WORD_WEIGHTS_PER_FILE,
+    "word_collocations": WORD_PAIRS_BEYOND_CHANCE,
     "file_token_totals": FILE_SIZE_PROFILE,
     "words_by_language": CLEANED_WORD_COUNTS_PER_LANGUAGE,
     "delimited_value_counts": SECOND_FIELD_VALUE_COUNTS,
@@ -334,8 +402,11 @@ REFERENCE_SQL: dict[str, str] = {
     "mentions_lookup_many": ANSWERED_LOOKUP_REQUESTS,
     "mention_change_feed": CHANGED_EVENTS,
     "mention_history": DISTINCT_MENTIONS_BY_DAY,
+    "mention_versions": STATES_OF_EACH_EVENT,
+    "source_first_reports": FIRST_AND_LATE_SOURCES,
     "mentions_lookup": STORED_EVENT_474969244,
     "mention_delay_histogram": MENTION_DELAY_HOURS,
     "order_title_totals": TITLE_TOTALS,
+    "titles_bought_together": TITLES_SHARING_ORDERS,
     "order_corrupt_messages": CORRUPT_ORDER_MESSAGES,
 }

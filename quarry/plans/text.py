@@ -139,6 +139,11 @@ def word_weights_by_file(spark: SparkSession, folder: str) -> DataFrame:
     return ops.word_weights(corpus(spark, folder))
 
 
+def word_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Word pairs that follow each other, and how much more often than chance would have it."""
+    return ops.word_pairs(corpus(spark, folder))
+
+
 def file_token_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: lines, raw tokens, cleaned words and distinct words."""
     return ops.file_profile(corpus(spark, folder))

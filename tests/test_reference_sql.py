@@ -18,6 +18,7 @@ JOBS = {
     "raw_token_count": text.raw_token_count,
     "word_count_by_file": text.word_count_by_file,
     "word_weights_by_file": text.word_weights_by_file,
+    "word_collocations": text.word_collocations,
     "file_token_totals": text.file_token_totals,
     "words_by_language": text.words_by_language,
     "delimited_value_counts": text.delimited_value_counts,
@@ -34,9 +35,12 @@ JOBS = {
     "mentions_lookup_many": mentions.mentions_lookup_many,
     "mention_change_feed": mentions.mention_change_feed,
     "mention_history": mentions.mention_history,
+    "mention_versions": mentions.mention_versions,
+    "source_first_reports": mentions.source_first_reports,
     "mentions_lookup": mentions.mentions_lookup,
     "mention_delay_histogram": mentions.mention_delay_histogram,
     "order_title_totals": orders.order_title_totals,
+    "titles_bought_together": orders.titles_bought_together,
     "order_corrupt_messages": orders.order_corrupt_messages,
 }
 
