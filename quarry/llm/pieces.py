@@ -4,11 +4,13 @@ Distinct words of equal length advance together as one matrix.  Rolling hashes o
 substrings are looked up in the sorted hashes of all pieces.  Unigram models take the best
 path (Viterbi, with the best last piece of every prefix as backpointer).  Byte-pair models
 define their ids by merge order, which no sum of scores reproduces; for them the best
-merge of each word is applied, all words at a time, until none is left.
+merge of each word is applied, all words at a time, until none is left.  Words of several hundred
+characters, such as texts without spaces, are merged one by one.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections.abc import Iterator
 
 import numpy as np
@@ -25,6 +27,7 @@ UNIGRAM, BPE = 1, 2
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
 WORDS_AT_ONCE = 1 << 21  # characters in a matrix
+LONG_WORD = 200  # characters from which a word is merged alone
 DECODED_ROWS = 300
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -61,6 +64,7 @@ class PieceTokenizer(WordIds):
         self.keys = hashes[order]
         self.piece_ids = np.array([i for _, _, i in pieces])[order]
         self.scores = np.array([s for _, s, _ in pieces])[order]
+        self.score_of = dict(zip(self.keys.tolist(), self.scores.tolist(), strict=True))
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == UNKNOWN)
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
         texts = [bytes([int(p.piece[1:-1], 16)]) if p.type == BYTE else b"" if p.type == CONTROL else " ⁇ ".encode() if p.type == UNKNOWN else p.piece.replace(SPACE, " ").encode() for p in model.pieces]
@@ -77,11 +81,9 @@ class PieceTokenizer(WordIds):
         start = np.flatnonzero(begins)
         return start, np.append(start[1:], len(block.data))[: len(start)], np.searchsorted(start, block.offsets)
 
-    def look_up(self, hashes: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Score (minus infinity if none) and place among the keys of one substring of each line."""
-        line = np.arange(len(hashes))
-        power = self.powers[end - start]
-        sought = hashes[line, end] - hashes[line, start] * power
+    def look_up(self, hashes: np.ndarray, line: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Score (minus infinity if none) and place among the keys of substrings of the given lines."""
+        sought = hashes[line, end] - hashes[line, start] * self.powers[end - start]
         at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
         return np.where(self.keys[at] == sought, self.scores[at], -np.inf), at
 
@@ -97,10 +99,15 @@ class PieceTokenizer(WordIds):
                 chars = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
                 hashes = _prefix_hashes(chars)
                 self.powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(length, _BASE)]))
-                ends = self.best_paths(hashes) if self.kind == UNIGRAM else self.merged(hashes)
+                if self.kind == UNIGRAM:
+                    ends = self.best_paths(hashes)
+                elif length <= LONG_WORD:
+                    ends = self.merged(hashes)
+                else:
+                    ends = np.stack([self.merged_alone(h) for h in hashes])
                 line, start = np.nonzero(ends)
                 end = ends[line, start]
-                score, at = self.look_up(hashes[line], start, end)
+                score, at = self.look_up(hashes, line, start, end)
                 ids = np.where(score > -np.inf, self.piece_ids[at], -1).tolist()
                 for i in places[a : a + step]:
                     found[i] = []
@@ -121,9 +128,10 @@ class PieceTokenizer(WordIds):
         best[:, 0] = 0
         back = np.zeros((n, length + 1), np.int64)
         unknown = self.scores.min() - UNKNOWN_PENALTY
+        every = np.arange(n)[:, None]
         for end in range(1, length + 1):
             starts = np.arange(max(0, end - self.longest), end)
-            options = np.stack([self.look_up(hashes, np.full(n, s), np.full(n, end))[0] for s in starts], axis=1)
+            options = self.look_up(hashes, every, starts, end)[0]
             options[:, -1] = np.where(options[:, -1] == -np.inf, unknown, options[:, -1])
             options += best[:, starts]
             chosen = options.argmax(axis=1)
@@ -143,7 +151,7 @@ class PieceTokenizer(WordIds):
         before = np.tile(np.arange(-1, length - 1), (n, 1))
         gain = np.full((n, length), -np.inf)
         for s in range(length - 1):
-            gain[:, s] = self.look_up(hashes, np.full(n, s), np.full(n, s + 2))[0]
+            gain[:, s] = self.look_up(hashes, np.arange(n), s, s + 2)[0]
         line = np.arange(n)
         while len(line):
             at = gain[line].argmax(axis=1)
@@ -159,10 +167,40 @@ class PieceTokenizer(WordIds):
             for start, has in ((at, inner), (before[line, at], before[line, at] >= 0)):
                 own, s = line[has], start[has]
                 middle = ends[own, s]
-                gain[own, s] = self.look_up(hashes[own], s, ends[own, middle])[0]
+                gain[own, s] = self.look_up(hashes, own, s, ends[own, middle])[0]
             gain[line[~inner], at[~inner]] = -np.inf
         return ends
 
+    def merged_alone(self, hashes: np.ndarray) -> np.ndarray:
+        """The merges of one long word, taken from a heap: time and memory grow with its length, not the square."""
+        length = len(hashes) - 1
+        prefix, powers = hashes.tolist(), self.powers[: 2 * self.longest + 1].tolist()
+        ends = list(range(1, length + 1))
+        before = list(range(-1, length - 1))
+        heap: list[tuple[float, int, int, int]] = []
+
+        def offer(start: int) -> None:
+            middle = ends[start]
+            if middle < length:
+                end = ends[middle]
+                score = self.score_of.get((prefix[end] - prefix[start] * powers[end - start]) % 2**64)
+                if score is not None:
+                    heapq.heappush(heap, (-score, start, middle, end))
+
+        for start in range(length):
+            offer(start)
+        while heap:
+            _, start, middle, end = heapq.heappop(heap)
+            if ends[start] != middle or ends[middle] != end:
+                continue  # one of the two has been merged since
+            ends[start], ends[middle] = end, 0
+            if end < length:
+                before[end] = start
+            offer(start)
+            if start:
+                offer(before[start])
+        return np.array(ends)
+
     def decode(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The bytes of all texts and their lengths, without the leading space each text got."""
         lengths = np.diff(np.concatenate([[0], self.text_ends]))[ids]
