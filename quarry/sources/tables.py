@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import scratch_path
+from quarry.session import remove_folder, scratch_path
 
 
 def table_path(folder: str, name: str) -> str:
@@ -29,3 +29,33 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+class WorkTables:
+    """Intermediate tables of one job, deleted at the end of its ``with`` block.
+
+    Each name holds one table: storing a name again deletes the table it had, once the new one
+    is written.  What outlives the block must be stored by :func:`stored`.
+    """
+
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        self.paths: dict[str, str] = {}
+
+    def __enter__(self) -> WorkTables:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.drop(*self.paths)
+
+    def store(self, df: DataFrame, name: str) -> DataFrame:
+        """``df`` written to a new folder and read back."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        self.drop(name)
+        self.paths[name] = path
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def drop(self, *names: str) -> None:
+        for path in [self.paths.pop(name) for name in names if name in self.paths]:
+            remove_folder(self.spark, path)

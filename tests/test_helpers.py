@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.keyed import ORDER, KeyedTable, SnapshotTable
 from quarry.session import scratch_path, work_root
-from quarry.sources.tables import stored
+from quarry.sources.tables import WorkTables, stored
 
 
 def test_spark_broadcasts_a_small_stored_table(spark):
@@ -46,3 +46,14 @@ def test_scratch_paths_are_fresh_and_under_the_work_root(spark):
     root = work_root(spark)
     a, b = scratch_path(spark, "job"), scratch_path(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_work_tables_hold_one_table_for_each_name(spark):
+    numbers = spark.range(3)
+    with WorkTables(spark) as tables:
+        first = tables.store(numbers, "numbers")
+        second = tables.store(first.filter("id > 0"), "numbers")
+        assert [r.id for r in second.orderBy("id").collect()] == [1, 2]
+        held = [tables.paths["numbers"], tables.store(numbers, "others").inputFiles()[0].removeprefix("file://")]
+        assert not os.path.exists(first.inputFiles()[0].removeprefix("file://")) and all(map(os.path.exists, held))
+    assert not any(map(os.path.exists, held))
