@@ -7,20 +7,22 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.sources.tables import stored
+from quarry.sources.tables import WorkTables, stored
 
 
-def components(links: DataFrame) -> DataFrame:
+def components(links: DataFrame, tables: WorkTables | None = None) -> DataFrame:
     """``links`` (a, b: long) to (node, component): the smallest node that each linked node reaches.
 
     Every round hangs each node's neighbours below the smallest of them, first the larger
     neighbours, then the smaller, until nothing changes.  Rounds grow with the logarithm of
     the longest chain.  Nodes whose only link is to themselves or to a null are left out.
+    The result is the table ``component-edges`` of ``tables``, and holds until the next call with it.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
     before = None
+    tables = tables or WorkTables(links.sparkSession)
     while True:
-        edges = stored(edges, "component-edges")
+        edges = tables.store(edges, "component-edges")
         state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
         if state == before or state[0] == 0:
             return edges
@@ -33,35 +35,74 @@ def components(links: DataFrame) -> DataFrame:
         edges = small.union(smallest).toDF("node", "component").distinct()
 
 
-def bucket_classes(buckets: DataFrame, confirm: Callable[[DataFrame], DataFrame], links: DataFrame | None = None) -> DataFrame:
+def rare_keys(sets: DataFrame, percent: int) -> DataFrame:
+    """key and place: the few rarest members of each set, one of which any similar set shares.
+
+    ``sets`` has place and shingles (array<long>, distinct).  Two sets with a Jaccard similarity
+    of ``percent`` or more have at least that share of either in common, so whichever order all
+    follow, the first ``n - ceil(percent * n) + 1`` members of both meet.  Rarest first, sets
+    with many members of their own meet nobody.
+    """
+    members = sets.select("place", F.explode("shingles").alias("key"))
+    shared = members.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
+    # Members of one set alone are the rarest of all; they need no order, only their number.
+    ordered = members.join(shared, "key").groupBy("place").agg(F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("common"))
+    sized = ordered.join(sets.select("place", F.size("shingles").alias("n")), "place")
+    tried = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("common"))
+    first = F.slice("common", F.lit(1), F.greatest(tried, F.lit(0)).cast("int"))
+    return sized.select("place", F.explode(first["key"]).alias("key"))
+
+
+def bucket_classes(
+    buckets: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    narrow: Callable[[DataFrame], DataFrame],
+    links: DataFrame | None = None,
+) -> DataFrame:
     """Components of all links between members of the same bucket, without comparing all pairs.
 
     ``buckets`` has key and place (a node).  ``confirm`` takes pairs (hub, place) and returns
-    those that are links as (a, b).  ``links`` are links known before.  In each bucket a few
-    hubs meet all others; members that stay in other components meet more hubs in the next
-    round.  A hub that has met the whole bucket is done, and so is a bucket in one component,
-    so no link between different components is missed.  Returns (node, component).
+    those that are links as (a, b).  ``links`` are links known before.  In each bucket a hub
+    meets all others.  For members that stay in other components (column place), ``narrow``
+    gives new buckets, which must hold all links between them, such as :func:`rare_keys`.
+    There, members still apart meet more hubs each round.  A hub that has met the whole
+    bucket is done, and so is a bucket in one component, so no link between different
+    components is missed.  Returns (node, component).
     """
-    shared = buckets.groupBy("key").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high").select("key")
-    live = stored(buckets.join(shared, "key").withColumn("component", F.col("place")), "buckets")
-    found, classes, hubs = links, None, 1
-    while not live.isEmpty():
-        first = Window.partitionBy("key").orderBy("place")
-        ranked = live.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= hubs)
-        chosen = stored(ranked.select("key", F.col("place").alias("hub"), F.col("component").alias("own")), "hubs")
-        pairs = live.join(chosen, "key").filter("place > hub and component <> own").select("hub", "place").distinct()
-        new = stored(confirm(pairs), "links")
-        rest = live.join(chosen.select("key", F.col("hub").alias("place")), ["key", "place"], "left_anti")
-        if not new.isEmpty():
-            found = new if found is None else found.union(new)
-            classes = components(found)
-            rest = rest.drop("component").join(classes.withColumnRenamed("node", "place"), "place", "left")
-            rest = rest.select("key", "place", F.coalesce("component", "place").alias("component"))
-        rest = stored(rest, "rest-of-buckets")
-        apart = rest.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("key")
-        live = stored(rest.join(apart, "key"), "buckets")
-        hubs *= 4
-    if classes is None:
-        empty = buckets.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)
-        classes = components(empty if found is None else found)
-    return classes
+
+    def several(rows: DataFrame, column: str) -> DataFrame:
+        """The rows of buckets that have more than one value in ``column``."""
+        ends = rows.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias("high"))
+        return rows.join(ends.filter("low < high").select("key"), "key")
+
+    def in_components(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+        if classes is None:
+            return rows.select("key", "place", F.col("place").alias("component"))
+        joined = rows.select("key", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
+        return joined.select("key", "place", F.coalesce("component", "place").alias("component"))
+
+    with WorkTables(buckets.sparkSession) as tables:
+        live = tables.store(several(in_components(buckets, None), "place"), "buckets")
+        found, classes, hubs, turn = links, None, 1, 0
+        while not live.isEmpty():
+            first = Window.partitionBy("key").orderBy("place")
+            ranked = live.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= hubs)
+            chosen = tables.store(ranked.select("key", F.col("place").alias("hub"), F.col("component").alias("own")), "hubs")
+            pairs = live.join(chosen, "key").filter("place > hub and component <> own").select("hub", "place").distinct()
+            new = tables.store(confirm(pairs), f"links-{turn}")
+            rest = live.join(chosen.select("key", F.col("hub").alias("place")), ["key", "place"], "left_anti")
+            if not new.isEmpty():
+                found = new if found is None else found.union(new)
+                classes = components(found, tables)
+            rest = tables.store(several(in_components(rest, classes), "component"), "rest-of-buckets")
+            if turn == 0 and not rest.isEmpty():
+                places = tables.store(rest.select("place").distinct(), "places-apart")
+                rest = several(in_components(narrow(places), classes), "component")
+            else:
+                hubs *= 4
+            live = tables.store(rest, "buckets")
+            turn += 1
+        if classes is None:
+            empty = buckets.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)
+            classes = components(empty if found is None else found, tables)
+        return stored(classes, "classes")

@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import bucket_classes
-from quarry.sources.tables import stored
+from quarry.llm.components import bucket_classes, rare_keys
+from quarry.sources.tables import WorkTables, stored
 
 PERCENT = 80
 #: Shorter lines have too few shingles to tell like from unlike, so only equal ones repeat each other.
@@ -58,29 +58,33 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     lines = _lines(docs)
     shingles = lines.withColumn("shingles", _shingles(F.col("line")))
     keys = F.when(F.length(F.trim("line")) >= LEAST_CHARS, _bands(F.col("shingles")))
-    signed = stored(shingles.select("doc_id", "version", "number", "place", keys.alias("keys")), "line-signatures")
-    buckets = signed.filter("keys is not null").select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
-    shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
-    buckets = stored(buckets.join(shared, "key"), "line-buckets")
-    wanted = stored(buckets.select("place").distinct(), "candidate-lines")
-    firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
-    at = stored(firsts, "candidate-places").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.col("number").alias("nth"))
-    sets = lines.join(at, lines.doc_id.eqNullSafe(at.id) & (lines.version == at.of) & (lines.number == at.nth))
-    sets = stored(sets.dropDuplicates(["place"]).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.toDF("hub", "others"), "hub").join(sets, "place")
-        both = both.filter(100 * F.least(F.size("shingles"), F.size("others")) >= percent * F.greatest(F.size("shingles"), F.size("others")))
-        common = F.size(F.array_intersect("shingles", "others"))
-        alike = 100 * common >= percent * (F.size("shingles") + F.size("others") - common)
-        return both.filter(alike).select(F.col("hub").alias("a"), F.col("place").alias("b"))
-
-    classes = bucket_classes(buckets.select("key", "place"), confirm)
-    places = signed.select("doc_id", "version", "number", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
-    places = places.select(F.coalesce("component", "place").alias("component"), F.struct("doc_id", "number", "version").alias("at"))
-    kept = places.groupBy("component").agg(F.min("at").alias("first"), F.count("*").alias("lines")).filter("lines > 1")
-    removed = places.join(kept, "component").filter("at <> first").select("at.*")
-    removed = removed.groupBy("doc_id", "version").agg(F.collect_set("number").alias("numbers"))
+    with WorkTables(docs.sparkSession) as tables:
+        signed = tables.store(shingles.select("doc_id", "version", "number", "place", keys.alias("keys")), "line-signatures")
+        buckets = signed.filter("keys is not null").select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
+        shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
+        buckets = tables.store(buckets.join(shared, "key"), "line-buckets")
+        wanted = tables.store(buckets.select("place").distinct(), "candidate-lines")
+        firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
+        at = tables.store(firsts, "candidate-places").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.col("number").alias("nth"))
+        sets = lines.join(at, lines.doc_id.eqNullSafe(at.id) & (lines.version == at.of) & (lines.number == at.nth))
+        sets = tables.store(sets.dropDuplicates(["place"]).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
+
+        def confirm(pairs: DataFrame) -> DataFrame:
+            both = pairs.join(sets.toDF("hub", "others"), "hub").join(sets, "place")
+            both = both.filter(100 * F.least(F.size("shingles"), F.size("others")) >= percent * F.greatest(F.size("shingles"), F.size("others")))
+            common = F.size(F.array_intersect("shingles", "others"))
+            alike = 100 * common >= percent * (F.size("shingles") + F.size("others") - common)
+            return both.filter(alike).select(F.col("hub").alias("a"), F.col("place").alias("b"))
+
+        def narrow(places: DataFrame) -> DataFrame:
+            return rare_keys(sets.join(places, "place"), percent)
+
+        classes = bucket_classes(buckets.select("key", "place"), confirm, narrow)
+        places = signed.select("doc_id", "version", "number", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
+        places = places.select(F.coalesce("component", "place").alias("component"), F.struct("doc_id", "number", "version").alias("at"))
+        kept = places.groupBy("component").agg(F.min("at").alias("first"), F.count("*").alias("lines")).filter("lines > 1")
+        removed = places.join(kept, "component").filter("at <> first").select("at.*")
+        removed = stored(removed.groupBy("doc_id", "version").agg(F.collect_set("number").alias("numbers")), "repeated-lines")
 
     whole = docs.select(F.struct("*").alias("doc"), "doc_id", F.xxhash64("text").alias("version"))
     same = whole.doc_id.eqNullSafe(removed.doc_id) & (whole.version == removed.version)

@@ -16,9 +16,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.components import bucket_classes
+from quarry.llm.components import bucket_classes, rare_keys
 from quarry.llm.textblocks import distinct_per_row, find_words, mix, text_blocks, window_hashes
-from quarry.sources.tables import stored
+from quarry.sources.tables import WorkTables, stored
 
 SHINGLE_WORDS = 5
 PERCENT = 85
@@ -125,12 +125,21 @@ def _confirm(percent: int):
     return confirm
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for block in text_blocks(batch.column(1)):
+            hashes, row = _shingles(block)
+            first = np.searchsorted(row, np.arange(block.rows + 1))
+            sets = [np.unique(hashes[a:b]).view(np.int64) for a, b in zip(first[:-1], first[1:], strict=True)]
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(block.low, block.rows), pa.array(sets, pa.list_(pa.int64()))], names=["place", "shingles"])
+
+
 def _different_bits(a: Column, b: Column) -> Column:
     bits = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     return F.aggregate(bits, F.lit(0), lambda total, x: total + x)
 
 
-def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int, tables: WorkTables) -> DataFrame:
     """The pairs (hub, place) whose texts are similar enough, as links (a, b).
 
     Members travel to their hub; a hub with very many is copied to several tasks.
@@ -139,7 +148,7 @@ def _confirmed(texts: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     members = pairs.join(parts, "hub").select("place", F.struct("hub", F.pmod(F.hash("place"), "parts").alias("part"), F.lit(True).alias("member")).alias("role"))
     hubs = parts.select(F.col("hub").alias("place"), F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part"))
     hubs = hubs.select("place", F.struct(F.col("place").alias("hub"), "part", F.lit(False).alias("member")).alias("role"))
-    roles = stored(members.union(hubs), "near-roles")
+    roles = tables.store(members.union(hubs), "near-roles")
     # The roles grow with the corpus, so they are never broadcast, whatever the size.
     rows = texts.join(roles.hint("merge"), "place").select("role.hub", "role.part", "role.member", "place", "text")
     stars = rows.repartition("hub", "part").sortWithinPartitions("hub", "part", "member")
@@ -160,24 +169,34 @@ def _classes(rows: DataFrame, percent: int) -> DataFrame:
     Exact copies are reduced to one text first; of the others, those with an equal band are
     compared as :func:`bucket_classes` says.
     """
-    texts = rows.select("place", F.col("doc.text").alias("text"))
-    signed = rows.select("place", "doc.text", F.col("doc.doc_id").cast("long").alias("id"))
-    signed = stored(signed.mapInArrow(_signatures, "place long, id long, digest binary, n_shingles long, keys array<long>, sketch array<long>"), "near-signatures")
-    firsts = signed.filter("digest is not null").groupBy("digest").agg(F.min("place").alias("first"))
-    copies = signed.select("place", "digest").join(firsts, "digest").select(F.col("place").alias("a"), F.col("first").alias("b")).filter("a <> b")
-    unique = signed.join(firsts, (signed.digest == firsts.digest) & (signed.place == firsts["first"])).select("place", "keys", "sketch", signed.n_shingles)
-    sketches = unique.select("place", "sketch", "n_shingles")
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        sketched = pairs.join(sketches.toDF("hub", "hub_sketch", "hub_shingles"), "hub").join(sketches, "place")
-        # Sets of too different sizes can't be alike.
-        sketched = sketched.filter(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
-        near = _different_bits(F.col("hub_sketch"), F.col("sketch")) <= _most_different_bits(percent)
-        return _confirmed(texts, stored(sketched.filter(near).select("hub", "place"), "near-pairs"), percent)
-
-    classes = bucket_classes(unique.select(F.explode("keys").alias("key"), "place"), confirm, stored(copies, "near-copies"))
-    joined = signed.select("place", "id", "n_shingles").join(classes.withColumnRenamed("node", "place"), "place", "left")
-    joined = stored(joined.withColumn("component", F.coalesce("component", "place")), "near-components")
+    with WorkTables(rows.sparkSession) as tables:
+        signed = rows.select("place", "doc.text", F.col("doc.doc_id").cast("long").alias("id"))
+        signed = tables.store(signed.mapInArrow(_signatures, "place long, id long, digest binary, n_shingles long, keys array<long>, sketch array<long>"), "near-signatures")
+        firsts = tables.store(signed.filter("digest is not null").groupBy("digest").agg(F.min("place").alias("first")), "near-firsts")
+        copies = signed.select("place", "digest").join(firsts, "digest").select(F.col("place").alias("a"), F.col("first").alias("b")).filter("a <> b")
+        unique = signed.join(firsts.select(F.col("first").alias("place")), "place")
+        buckets = unique.select(F.explode("keys").alias("key"), "place")
+        shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
+        buckets = tables.store(buckets.join(shared, "key"), "near-buckets")
+        # Only texts that share a bucket are moved again, and those only once.
+        wanted = tables.store(buckets.select("place").distinct(), "near-candidates")
+        texts = tables.store(rows.select("place", F.col("doc.text").alias("text")).join(wanted.hint("merge"), "place"), "near-texts")
+        sketches = signed.select("place", "sketch", "n_shingles")
+
+        def confirm(pairs: DataFrame) -> DataFrame:
+            sketched = pairs.join(sketches.toDF("hub", "hub_sketch", "hub_shingles"), "hub").join(sketches, "place")
+            # Sets of too different sizes can't be alike.
+            sketched = sketched.filter(100 * F.least("n_shingles", "hub_shingles") >= percent * F.greatest("n_shingles", "hub_shingles"))
+            near = _different_bits(F.col("hub_sketch"), F.col("sketch")) <= _most_different_bits(percent)
+            return _confirmed(texts, tables.store(sketched.filter(near).select("hub", "place"), "near-pairs"), percent, tables)
+
+        def narrow(places: DataFrame) -> DataFrame:
+            sets = texts.join(places, "place").select("place", "text").mapInArrow(_shingle_sets, "place long, shingles array<long>")
+            return rare_keys(tables.store(sets, "near-sets"), percent)
+
+        classes = bucket_classes(buckets, confirm, narrow, tables.store(copies, "near-copies"))
+        joined = signed.select("place", "id", "n_shingles").join(classes.withColumnRenamed("node", "place"), "place", "left")
+        joined = stored(joined.withColumn("component", F.coalesce("component", "place")), "near-components")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "place")
     groups = joined.groupBy("component").agg(F.min(order).alias("first"), F.count("*").alias("rows")).filter("rows > 1")
     alone = F.col("first").isNull()
