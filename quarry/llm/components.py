@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import WorkTables, stored
@@ -36,71 +36,89 @@ def components(links: DataFrame, tables: WorkTables | None = None) -> DataFrame:
 
 
 def rare_keys(sets: DataFrame, percent: int) -> DataFrame:
-    """key and place: the few rarest members of each set, one of which any similar set shares.
+    """The few rarest members of each set, one of which any similar set shares: key, place, size and left.
 
     ``sets`` has place and shingles (array<long>, distinct).  Two sets with a Jaccard similarity
     of ``percent`` or more have at least that share of either in common, so whichever order all
     follow, the first ``n - ceil(percent * n) + 1`` members of both meet.  Rarest first, sets
-    with many members of their own meet nobody.
+    with many members of their own meet nobody.  ``size`` is n, and ``left`` counts the members
+    from this one on that other sets have too.
     """
     members = sets.select("place", F.explode("shingles").alias("key"))
     shared = members.groupBy("key").agg(F.count("*").alias("sets")).filter("sets > 1")
     # Members of one set alone are the rarest of all; they need no order, only their number.
     ordered = members.join(shared, "key").groupBy("place").agg(F.array_sort(F.collect_list(F.struct("sets", "key"))).alias("common"))
-    sized = ordered.join(sets.select("place", F.size("shingles").alias("n")), "place")
-    tried = F.col("n") - F.ceil(F.col("n") * percent / 100) + 1 - (F.col("n") - F.size("common"))
+    sized = ordered.join(sets.select("place", F.size("shingles").cast("long").alias("size")), "place")
+    tried = F.size("common") - F.ceil(F.col("size") * percent / 100) + 1
     first = F.slice("common", F.lit(1), F.greatest(tried, F.lit(0)).cast("int"))
-    return sized.select("place", F.explode(first["key"]).alias("key"))
+    members = sized.select("place", "size", F.size("common").alias("common"), F.posexplode(first["key"]).alias("at", "key"))
+    return members.select("key", "place", "size", (F.col("common") - F.col("at")).cast("long").alias("left"))
 
 
 def bucket_classes(
     buckets: DataFrame,
+    percent: int,
     confirm: Callable[[DataFrame], DataFrame],
     narrow: Callable[[DataFrame], DataFrame],
     links: DataFrame | None = None,
 ) -> DataFrame:
     """Components of all links between members of the same bucket, without comparing all pairs.
 
-    ``buckets`` has key and place (a node).  ``confirm`` takes pairs (hub, place) and returns
-    those that are links as (a, b).  ``links`` are links known before.  In each bucket a hub
-    meets all others.  For members that stay in other components (column place), ``narrow``
-    gives new buckets, which must hold all links between them, such as :func:`rare_keys`.
-    There, members still apart meet more hubs each round.  A hub that has met the whole
-    bucket is done, and so is a bucket in one component, so no link between different
-    components is missed.  Returns (node, component).
+    ``buckets`` has key, place (a node) and places (the bucket's number of nodes, two or more).
+    ``confirm`` takes pairs (hub, place) and returns those that are links as (a, b): sets with
+    a Jaccard similarity of ``percent`` or more.  ``links`` are links known before.
+
+    First, one hub in each bucket meets all others.  It is the node with the most company in
+    all its buckets, so a large group of copies has the same hub nearly everywhere, the one
+    most like the rest.  For members that stay in other components (column place), ``narrow``
+    gives new buckets by :func:`rare_keys`.  There, members still apart meet more hubs each
+    round.  Two sets meet first at their rarest common member, and share no more than what
+    either has left from there on; if that is too little, they aren't compared.  A hub that has
+    met the whole bucket is done, and so is a bucket in one component, so no link between
+    different components is missed.  Returns (node, component).
     """
 
-    def several(rows: DataFrame, column: str) -> DataFrame:
-        """The rows of buckets that have more than one value in ``column``."""
-        ends = rows.groupBy("key").agg(F.min(column).alias("low"), F.max(column).alias("high"))
-        return rows.join(ends.filter("low < high").select("key"), "key")
+    def enough(left: Column, sizes: Column) -> Column:
+        """Whether sets of these sizes together can be alike with ``left`` members in common."""
+        return left * (100 + percent) >= sizes * percent
 
     def in_components(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+        """The rows with their component, of buckets where different components can still be linked."""
+        rows = rows.select("key", "place", "size", "left")
         if classes is None:
-            return rows.select("key", "place", F.col("place").alias("component"))
-        joined = rows.select("key", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
-        return joined.select("key", "place", F.coalesce("component", "place").alias("component"))
+            rows = rows.withColumn("component", F.col("place"))
+        else:
+            rows = rows.join(classes.withColumnRenamed("node", "place"), "place", "left").withColumn("component", F.coalesce("component", "place"))
+        smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
+        rows = rows.join(smallest, "key").filter(enough(F.col("left"), F.col("size") + F.col("smallest"))).drop("smallest")
+        ends = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        return rows.join(ends.filter("low < high").select("key"), "key")
 
     with WorkTables(buckets.sparkSession) as tables:
-        live = tables.store(several(in_components(buckets, None), "place"), "buckets")
+        company = buckets.groupBy("place").agg(F.sum("places").alias("left"))
+        # Nothing is known of sizes yet, and with none given every pair may be alike.
+        live = tables.store(buckets.join(company, "place").select("key", "place", F.lit(0).cast("long").alias("size"), "left", F.col("place").alias("component")), "buckets")
         found, classes, hubs, turn = links, None, 1, 0
         while not live.isEmpty():
-            first = Window.partitionBy("key").orderBy("place")
+            first = Window.partitionBy("key").orderBy(F.desc("left"), "place")
             ranked = live.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= hubs)
-            chosen = tables.store(ranked.select("key", F.col("place").alias("hub"), F.col("component").alias("own")), "hubs")
-            pairs = live.join(chosen, "key").filter("place > hub and component <> own").select("hub", "place").distinct()
+            chosen = tables.store(ranked.select("key", F.col("place").alias("hub"), F.col("component").alias("own"), F.col("size").alias("hub_size"), F.col("left").alias("hub_left")), "hubs")
+            later = (F.col("left") < F.col("hub_left")) | ((F.col("left") == F.col("hub_left")) & (F.col("place") > F.col("hub")))
+            alike = enough(F.least("left", "hub_left"), F.col("size") + F.col("hub_size"))
+            pairs = live.join(chosen, "key").filter(later & alike & (F.col("component") != F.col("own"))).select("hub", "place").distinct()
             new = tables.store(confirm(pairs), f"links-{turn}")
             rest = live.join(chosen.select("key", F.col("hub").alias("place")), ["key", "place"], "left_anti")
             if not new.isEmpty():
                 found = new if found is None else found.union(new)
                 classes = components(found, tables)
-            rest = tables.store(several(in_components(rest, classes), "component"), "rest-of-buckets")
-            if turn == 0 and not rest.isEmpty():
-                places = tables.store(rest.select("place").distinct(), "places-apart")
-                rest = several(in_components(narrow(places), classes), "component")
+            if turn == 0:
+                rest = tables.store(in_components(rest, classes).select("place").distinct(), "places-apart")
+                if rest.isEmpty():
+                    break
+                rest = narrow(rest)
             else:
-                hubs *= 4
-            live = tables.store(rest, "buckets")
+                hubs *= 32
+            live = tables.store(in_components(rest, classes), "buckets")
             turn += 1
         if classes is None:
             empty = buckets.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)

@@ -8,7 +8,7 @@ similarity of 0.8 or more, and of every component of like lines one occurrence s
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import bucket_classes, rare_keys
@@ -61,8 +61,8 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with WorkTables(docs.sparkSession) as tables:
         signed = tables.store(shingles.select("doc_id", "version", "number", "place", keys.alias("keys")), "line-signatures")
         buckets = signed.filter("keys is not null").select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
-        shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
-        buckets = tables.store(buckets.join(shared, "key"), "line-buckets")
+        places = F.count("*").over(Window.partitionBy("key"))
+        buckets = tables.store(buckets.withColumn("places", places).filter("places > 1"), "line-buckets")
         wanted = tables.store(buckets.select("place").distinct(), "candidate-lines")
         firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
         at = tables.store(firsts, "candidate-places").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.col("number").alias("nth"))
@@ -79,7 +79,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
         def narrow(places: DataFrame) -> DataFrame:
             return rare_keys(sets.join(places, "place"), percent)
 
-        classes = bucket_classes(buckets.select("key", "place"), confirm, narrow)
+        classes = bucket_classes(buckets, percent, confirm, narrow)
         places = signed.select("doc_id", "version", "number", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
         places = places.select(F.coalesce("component", "place").alias("component"), F.struct("doc_id", "number", "version").alias("at"))
         kept = places.groupBy("component").agg(F.min("at").alias("first"), F.count("*").alias("lines")).filter("lines > 1")

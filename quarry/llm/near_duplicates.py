@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import bucket_classes, rare_keys
@@ -176,8 +176,8 @@ def _classes(rows: DataFrame, percent: int) -> DataFrame:
         copies = signed.select("place", "digest").join(firsts, "digest").select(F.col("place").alias("a"), F.col("first").alias("b")).filter("a <> b")
         unique = signed.join(firsts.select(F.col("first").alias("place")), "place")
         buckets = unique.select(F.explode("keys").alias("key"), "place")
-        shared = buckets.groupBy("key").agg(F.count("*").alias("places")).filter("places > 1").select("key")
-        buckets = tables.store(buckets.join(shared, "key"), "near-buckets")
+        places = F.count("*").over(Window.partitionBy("key"))
+        buckets = tables.store(buckets.withColumn("places", places).filter("places > 1"), "near-buckets")
         # Only texts that share a bucket are moved again, and those only once.
         wanted = tables.store(buckets.select("place").distinct(), "near-candidates")
         texts = tables.store(rows.select("place", F.col("doc.text").alias("text")).join(wanted.hint("merge"), "place"), "near-texts")
@@ -194,7 +194,7 @@ def _classes(rows: DataFrame, percent: int) -> DataFrame:
             sets = texts.join(places, "place").select("place", "text").mapInArrow(_shingle_sets, "place long, shingles array<long>")
             return rare_keys(tables.store(sets, "near-sets"), percent)
 
-        classes = bucket_classes(buckets, confirm, narrow, tables.store(copies, "near-copies"))
+        classes = bucket_classes(buckets, percent, confirm, narrow, tables.store(copies, "near-copies"))
         joined = signed.select("place", "id", "n_shingles").join(classes.withColumnRenamed("node", "place"), "place", "left")
         joined = stored(joined.withColumn("component", F.coalesce("component", "place")), "near-components")
     order = F.struct(F.col("id").isNull().alias("no_id"), "id", "place")

@@ -8,7 +8,7 @@ from collections import Counter
 import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
-from quarry.llm.components import components
+from quarry.llm.components import bucket_classes, components, rare_keys
 from quarry.llm.lines import remove_repeated_lines
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.passages import remove_repeated_passages
@@ -28,6 +28,42 @@ def test_components_of_a_chain_and_a_star(spark):
     assert all(found[200 + i] == 100 for i in range(20))
 
 
+def test_a_group_of_half_alike_copies_is_not_compared_pair_by_pair(spark):
+    """Copies of one text, each with a few changes of its own: most are near the threshold, on either side."""
+    random = np.random.default_rng(3)
+    sets = []
+    for i in range(400):
+        own = set(range(100))
+        for at in random.choice(90, random.integers(0, 5), replace=False).tolist():
+            own = own - set(range(at, at + 5)) | {1000 + 50_000 * i + 10 * at + k for k in range(5)}
+        sets.append((i, sorted(own)))
+    table = spark.createDataFrame(sets, "place long, shingles array<long>")
+    members = {i: set(own) for i, own in sets}
+    compared = []
+
+    def alike(a, b):
+        both = len(members[a] & members[b])
+        return 100 * both >= 80 * (len(members[a]) + len(members[b]) - both)
+
+    def confirm(pairs):
+        found = [(r.hub, r.place) for r in pairs.collect()]
+        compared.extend(found)
+        return spark.createDataFrame([p for p in found if alike(*p)], "a long, b long")
+
+    buckets = table.selectExpr("7L as key", "place", "400L as places")
+    found = bucket_classes(buckets, 80, confirm, lambda places: rare_keys(table.join(places, "place"), 80))
+    classes = {r.node: r.component for r in found.collect()}
+    root = {i: i for i in members}
+    for a in members:
+        for b in range(a):
+            if alike(a, b) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    assert {i: classes.get(i, i) for i in members} == root
+    assert len(set(root.values())) > 50
+    assert len(compared) < 5 * len(members)
+
+
 def test_near_duplicates_equal_all_pairs(odd_documents, no_documents):
     rows = [(r.doc_id, r.text) for r in odd_documents.collect() if r.doc_id is not None]
     sets = {i: shingles(t) for i, t in rows}
