@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.textblocks import Block, hash_spans, mix, runs, text_blocks
-from quarry.sources.tables import stored
+from quarry.sources.tables import WorkTables, stored
 
 LEAST_COUNT = 10
 MOST_WORDS = 3
@@ -144,8 +144,10 @@ def _frequent_marks(texts: DataFrame, n: int, known: Broadcast, least_count: int
     slot = F.shiftrightunsigned("fingerprint", 64 - bits)
     bit = F.expr("shiftleft(1L, cast(slot & 63 as int))")
     words = counts.filter(F.col("n") >= least_count).select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word")).agg(F.bit_or(bit).alias("bits"))
-    words = words.toArrow()
     marks = np.zeros(1 << (bits - 6), np.uint64)
+    # Storing the marks deletes the shuffled fingerprints before those of the next length are written.
+    with WorkTables(texts.sparkSession) as tables:
+        words = tables.store(words, "phrase-marks").toArrow()
     marks[words["word"].to_numpy()] = words["bits"].to_numpy().view(np.uint64)
     return marks
 
@@ -166,29 +168,21 @@ def phrase_counts(docs: DataFrame, least_count: int = LEAST_COUNT, most_words: i
         marks |= _frequent_marks(texts, n, known, least_count, mark_bits)
         known = context.broadcast(marks)
 
+    def counted(languages: pa.Array, rows: np.ndarray, found: list[str], n: int, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [languages.take(pa.array(rows)), pa.array(found, pa.string()), pa.array(np.full(len(rows), n, np.int32)), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+
     def materialise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for languages, phrases in _blocks(batches):
             raw = phrases.text.tobytes()
-            rows, texts, words, counts = [], [], [], []
+            total = np.bincount(phrases.row, minlength=len(languages))
+            yield counted(languages, np.arange(len(languages)), [""] * len(languages), 0, total)
+            # Each length is sent on before the next is counted, so a task holds the phrases of one only.
             for n, first, fingerprints in phrases.growing(1, most_words, known.value):
                 frequent = marked(known.value, fingerprints)
-                at, count = count_phrases(phrases, first[frequent], fingerprints[frequent], n)
-                rows.append(phrases.row[at])
-                texts += [raw[a:b].decode("utf-8", "replace") for a, b in zip(phrases.start[at].tolist(), phrases.end[at + n - 1].tolist(), strict=True)]
-                words.append(np.full(len(at), n))
-                counts.append(count)
-            total = np.bincount(phrases.row, minlength=len(languages))
-            rows.append(np.arange(len(languages)))
-            texts += [""] * len(languages)
-            words.append(np.zeros(len(languages), np.int64))
-            counts.append(total)
-            columns = [
-                languages.take(pa.array(np.concatenate(rows))),
-                pa.array(texts, pa.string()),
-                pa.array(np.concatenate(words).astype(np.int32)),
-                pa.array(np.concatenate(counts)),
-            ]
-            yield pa.RecordBatch.from_arrays(columns, names=["lang", "phrase", "words", "n"])
+                at, counts = count_phrases(phrases, first[frequent], fingerprints[frequent], n)
+                found = [raw[a:b].decode("utf-8", "replace") for a, b in zip(phrases.start[at].tolist(), phrases.end[at + n - 1].tolist(), strict=True)]
+                yield counted(languages, phrases.row[at], found, n, counts)
 
     found = texts.mapInArrow(materialise, "lang string, phrase string, words int, n long")
     counts = found.groupBy("lang", "phrase", "words").agg(F.sum("n").alias("n"))

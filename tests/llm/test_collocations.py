@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 
-from quarry.llm.collocations import Phrases, count_phrases, find_collocations
+from quarry.llm.collocations import Phrases, count_phrases, find_collocations, phrase_counts
 from quarry.llm.textblocks import text_blocks
 
 
@@ -79,3 +80,19 @@ def test_phrases_with_one_fingerprint_are_told_apart():
         for at, count in zip(*count_phrases(phrases, first, phrases.fingerprints(first, n) % np.uint64(5), n), strict=True):
             found[of(at)] += int(count)
         assert found == Counter(of(at) for at in first)
+
+
+def test_counting_leaves_no_shuffled_fingerprints(spark):
+    def shuffles():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        names = [files.apply(i).getName() for i in range(files.size())]
+        return {name.split("_")[1] for name in names if name.startswith("shuffle_") and name.endswith(".data")}
+
+    docs = spark.createDataFrame([("en", text) for _, text in random_texts(2)], "lang string, text string")
+    before = shuffles()
+    phrase_counts(docs, 5)
+    for _ in range(50):
+        if not (left := shuffles() - before):
+            break
+        time.sleep(0.1)
+    assert not left
