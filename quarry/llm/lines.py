@@ -22,6 +22,11 @@ SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]{0,7}.?"
 #: The eight largest primes below 2^31; a hash value's remainders by them order shingles independently.
 MODULI = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497]
 
+#: Size of the table of marks that tells which lines' texts are needed: at most 2 million numbers, whatever the input.
+MARK_BITS = 27
+#: One number for the document, its text and the line's number.
+SPOT = "xxhash64(doc_id, version, number) as spot"
+
 
 def _shingles(line: Column) -> Column:
     """One non-negative hash value per shingle."""
@@ -29,14 +34,14 @@ def _shingles(line: Column) -> Column:
     return F.transform(found, lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
 
 
-def _bands(shingles: Column) -> Column:
+def _bands(shingles: Column) -> list[Column]:
     """Band keys of two MinHash values each: the smallest and the largest value of one hash function."""
 
     def band(i: int, modulus: int) -> Column:
         values = F.transform(shingles, lambda x: x % F.lit(modulus))
-        return F.xxhash64(F.array_min(values), F.array_max(values), F.lit(i))
+        return F.xxhash64(F.array_min(values), F.array_max(values), F.lit(i)).alias(f"band_{i}")
 
-    return F.array(*[band(i, modulus) for i, modulus in enumerate(MODULI)])
+    return [band(i, modulus) for i, modulus in enumerate(MODULI)]
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -45,6 +50,19 @@ def _lines(docs: DataFrame) -> DataFrame:
     return split.filter(F.col("line").rlike(r"[^\x00- ]")).withColumn("place", F.xxhash64("line"))
 
 
+def _texts_at(lines: DataFrame, at: DataFrame) -> DataFrame:
+    """place and line of the lines that ``at`` (spot, place) names, each once.
+
+    A table of marks, of bounded size, first drops most other lines where they are read, so
+    that their texts aren't shuffled; the join then decides.
+    """
+    slot = F.shiftrightunsigned("spot", 64 - MARK_BITS)
+    word, bit = F.shiftright(slot, 6).alias("word"), slot.bitwiseAND(F.lit(63)).cast("int").alias("bit")
+    marks = at.select(word, bit).groupBy("word").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("marks"))
+    marked = lines.selectExpr("line", "place", SPOT).select("*", word, bit).join(F.broadcast(marks), "word").filter("shiftrightunsigned(marks, bit) & 1 = 1")
+    return marked.select("spot", "place", "line").join(at, ["spot", "place"]).dropDuplicates(["spot", "place"]).select("place", "line")
+
+
 def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents without lines that equal or resemble one that comes earlier in the corpus.
 
@@ -56,22 +74,23 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     docs = docs.drop("n_lines", "n_removed")
     lines = _lines(docs)
-    shingles = lines.withColumn("shingles", _shingles(F.col("line")))
-    keys = F.when(F.length(F.trim("line")) >= LEAST_CHARS, _bands(F.col("shingles")))
     with WorkTables(docs.sparkSession) as tables:
-        signed = tables.store(shingles.select("doc_id", "version", "number", "place", keys.alias("keys")), "line-signatures")
-        buckets = signed.filter("keys is not null").select("place", "keys").dropDuplicates(["place"]).select("place", F.explode("keys").alias("key"))
+        shingles = lines.filter(F.length(F.trim("line")) >= LEAST_CHARS).select("place", _shingles(F.col("line")).alias("shingles"))
+        signed = shingles.select("place", *_bands(F.col("shingles"))).dropDuplicates(["place"])
+        buckets = signed.select("place", F.explode(F.array([c for c in signed.columns if c != "place"])).alias("key"))
         places = F.count("*").over(Window.partitionBy("key"))
         buckets = tables.store(buckets.withColumn("places", places).filter("places > 1"), "line-buckets")
-        wanted = tables.store(buckets.select("place").distinct(), "candidate-lines")
-        firsts = signed.join(wanted, "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at")).select("place", "at.*")
-        at = tables.store(firsts, "candidate-places").select(F.col("doc_id").alias("id"), F.col("version").alias("of"), F.col("number").alias("nth"))
-        sets = lines.join(at, lines.doc_id.eqNullSafe(at.id) & (lines.version == at.of) & (lines.number == at.nth))
-        sets = tables.store(sets.dropDuplicates(["place"]).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
+        spots = tables.store(lines.select("doc_id", "version", "number", "place"), "line-places")
+        firsts = spots.join(buckets.select("place").distinct(), "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at"))
+        at = tables.store(firsts.select("place", "at.*").selectExpr(SPOT, "place"), "candidate-lines")
+        sets = tables.store(_texts_at(lines, at).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
+        sizes = sets.select("place", F.size("shingles").alias("size"))
 
         def confirm(pairs: DataFrame) -> DataFrame:
-            both = pairs.join(sets.toDF("hub", "others"), "hub").join(sets, "place")
-            both = both.filter(100 * F.least(F.size("shingles"), F.size("others")) >= percent * F.greatest(F.size("shingles"), F.size("others")))
+            # Sets of too different sizes can't be alike, so they aren't moved to each other.
+            fit = pairs.join(sizes.toDF("hub", "other_size"), "hub").join(sizes, "place")
+            fit = fit.filter(100 * F.least("size", "other_size") >= percent * F.greatest("size", "other_size")).select("hub", "place")
+            both = fit.join(sets.toDF("hub", "others"), "hub").join(sets, "place")
             common = F.size(F.array_intersect("shingles", "others"))
             alike = 100 * common >= percent * (F.size("shingles") + F.size("others") - common)
             return both.filter(alike).select(F.col("hub").alias("a"), F.col("place").alias("b"))
@@ -80,7 +99,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
             return rare_keys(sets.join(places, "place"), percent)
 
         classes = bucket_classes(buckets, percent, confirm, narrow)
-        places = signed.select("doc_id", "version", "number", "place").join(classes.withColumnRenamed("node", "place"), "place", "left")
+        places = spots.join(classes.withColumnRenamed("node", "place"), "place", "left")
         places = places.select(F.coalesce("component", "place").alias("component"), F.struct("doc_id", "number", "version").alias("at"))
         kept = places.groupBy("component").agg(F.min("at").alias("first"), F.count("*").alias("lines")).filter("lines > 1")
         removed = places.join(kept, "component").filter("at <> first").select("at.*")

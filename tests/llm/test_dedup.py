@@ -9,7 +9,7 @@ import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
 from quarry.llm.components import bucket_classes, components, rare_keys
-from quarry.llm.lines import remove_repeated_lines
+from quarry.llm.lines import SPOT, _lines, _texts_at, remove_repeated_lines
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.passages import remove_repeated_passages
 
@@ -186,6 +186,25 @@ def test_lines_equal_all_pairs(spark, odd_documents):
     assert found == {i: None if t is None else "\n".join(kept[i]) for i, t in enumerate(texts)}
 
 
+def test_only_the_texts_of_wanted_lines_are_shuffled(spark):
+    def shuffled():
+        files = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().getAllFiles()
+        files = [files.apply(i) for i in range(files.size())]
+        return {f.getName(): f.length() for f in files if f.getName().startswith("shuffle_") and f.getName().endswith(".data")}
+
+    docs = spark.range(5000).selectExpr("id as doc_id", "concat_ws(' ', transform(sequence(1, 10), i -> sha2(concat(id, '-', i), 256))) as text")
+    lines = _lines(docs.union(docs.filter("doc_id = 500")))
+    at = lines.filter("doc_id % 500 = 0").selectExpr(SPOT, "place").distinct()
+    before, limit = shuffled(), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with tables too large to broadcast
+    try:
+        found = [r.line for r in _texts_at(lines, at).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert sorted(found) == sorted(r.text for r in docs.filter("doc_id % 500 = 0").collect())
+    assert sum(size for name, size in shuffled().items() if name not in before) < 100_000  # all texts: 3 million
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["Privacy Policy\n\nIntroduction", "Privacy Policy\n\n \t\nIntroductory"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
