@@ -2,8 +2,8 @@
 
 Only DataFrame functions are used.  A line's shingles are nine characters each, from every
 word's start on and, in words longer than that, from every eighth character on, so each
-character counts.  MinHash bands over them propose pairs, the full sets confirm those of a Jaccard
-similarity of 0.8 or more, and of every component of like lines one occurrence stays.
+character counts.  Lines that share three of four MinHash values are compared, the full sets confirm
+those of a Jaccard similarity of 0.8 or more, and of every component of like lines one occurrence stays.
 """
 
 from __future__ import annotations
@@ -19,8 +19,8 @@ PERCENT = 80
 LEAST_CHARS = 20
 #: Nine characters, then on to the next word or by eight characters; letters beyond U+303F (CJK, emoji) are words of their own.
 SHINGLE = r"(?=([^\x00- ].{0,8}))[!-\u303F]{0,7}.?"
-#: The eight largest primes below 2^31; a hash value's remainders by them order shingles independently.
-MODULI = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497]
+#: The ten largest primes below 2^31; a hash value's remainders by them order shingles independently.
+MODULI = [2147483647, 2147483629, 2147483587, 2147483579, 2147483563, 2147483549, 2147483543, 2147483497, 2147483489, 2147483477]
 
 #: Size of the table of marks that tells which lines' texts are needed: at most 2 million numbers, whatever the input.
 MARK_BITS = 27
@@ -34,14 +34,27 @@ def _shingles(line: Column) -> Column:
     return F.transform(found, lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
 
 
-def _bands(shingles: Column) -> list[Column]:
-    """Band keys of two MinHash values each: the smallest and the largest value of one hash function."""
+def _buckets(lines: DataFrame) -> DataFrame:
+    """key, place and places (how many there are) of lines that may be alike.
 
-    def band(i: int, modulus: int) -> Column:
-        values = F.transform(shingles, lambda x: x % F.lit(modulus))
-        return F.xxhash64(F.array_min(values), F.array_max(values), F.lit(i)).alias(f"band_{i}")
+    The smallest and the largest remainder by each modulus are MinHash values.  Two moduli
+    give four of them, and any three of the four are a key.  Of lines that are 0.8 alike, one
+    pair in 5,000 shares no key; unlike lines with some shingles in common seldom share one.
+    """
+
+    def ends(modulus: int) -> Column:
+        remainders = F.transform("shingles", lambda x: x % F.lit(modulus))
+        return F.shiftleft(F.array_min(remainders), 32).bitwiseOR(F.array_max(remainders)).alias(f"ends_{modulus}")
+
+    def three_of_four(one: str, other: str) -> list[Column]:
+        low, high = F.shiftright(other, 32), F.col(other).bitwiseAND(F.lit(2**32 - 1))
+        return [F.xxhash64(F.lit(i), F.lit(one), one, half) for i, half in enumerate((low, high))]
 
-    return [band(i, modulus) for i, modulus in enumerate(MODULI)]
+    signed = lines.select("place", _shingles(F.col("line")).alias("shingles")).select("place", *map(ends, MODULI)).dropDuplicates(["place"])
+    pairs = list(zip(signed.columns[1::2], signed.columns[2::2], strict=True))
+    keys = [key for a, b in pairs for key in three_of_four(a, b) + three_of_four(b, a)]
+    keyed = signed.select("place", F.explode(F.array(*keys)).alias("key"))
+    return keyed.withColumn("places", F.count("*").over(Window.partitionBy("key"))).filter("places > 1")
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -75,11 +88,7 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     lines = _lines(docs)
     with WorkTables(docs.sparkSession) as tables:
-        shingles = lines.filter(F.length(F.trim("line")) >= LEAST_CHARS).select("place", _shingles(F.col("line")).alias("shingles"))
-        signed = shingles.select("place", *_bands(F.col("shingles"))).dropDuplicates(["place"])
-        buckets = signed.select("place", F.explode(F.array([c for c in signed.columns if c != "place"])).alias("key"))
-        places = F.count("*").over(Window.partitionBy("key"))
-        buckets = tables.store(buckets.withColumn("places", places).filter("places > 1"), "line-buckets")
+        buckets = tables.store(_buckets(lines.filter(F.length(F.trim("line")) >= LEAST_CHARS)), "line-buckets")
         spots = tables.store(lines.select("doc_id", "version", "number", "place"), "line-places")
         firsts = spots.join(buckets.select("place").distinct(), "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at"))
         at = tables.store(firsts.select("place", "at.*").selectExpr(SPOT, "place"), "candidate-lines")

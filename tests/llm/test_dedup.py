@@ -9,7 +9,7 @@ import numpy as np
 
 from corpus_pipeline import drop_near_duplicates
 from quarry.llm.components import bucket_classes, components, rare_keys
-from quarry.llm.lines import SPOT, _lines, _texts_at, remove_repeated_lines
+from quarry.llm.lines import SPOT, _buckets, _lines, _texts_at, remove_repeated_lines
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.passages import remove_repeated_passages
 
@@ -205,6 +205,22 @@ def test_only_the_texts_of_wanted_lines_are_shuffled(spark):
     assert sum(size for name, size in shuffled().items() if name not in before) < 100_000  # all texts: 3 million
 
 
+def test_lines_meet_if_alike_and_seldom_for_a_few_common_words(spark):
+    random = np.random.default_rng(2)
+    words = ["".join(random.choice(list("abcdefgh"), 4)) for _ in range(40)]
+    unlike = [" ".join(random.choice(words, 12)) for _ in range(3000)]
+    near = [x[:-4] + "last" for x in unlike[:300]]  # 10 of 14 shingles in common
+    equal = [x.upper() for x in unlike[:300]]
+
+    def places(lines):
+        table = spark.createDataFrame([(x,) for x in lines], "line string").selectExpr("xxhash64(line) as place", "line")
+        return _buckets(table).select("place").distinct().count()
+
+    assert places(unlike) < 600
+    assert places(unlike[:300] + equal) == 600
+    assert places(unlike[:300] + near) > 500
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["Privacy Policy\n\nIntroduction", "Privacy Policy\n\n \t\nIntroductory"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
