@@ -1,6 +1,6 @@
 """SentencePiece encoding and decoding in vectorised batches.
 
-Distinct words of equal length advance together as one matrix.  Rolling hashes of their
+Distinct words of like length advance together as one matrix.  Rolling hashes of their
 substrings are looked up in the sorted hashes of all pieces.  Unigram models take the best
 path (Viterbi, with the best last piece of every prefix as backpointer).  Byte-pair models
 define their ids by merge order, which no sum of scores reproduces; for them the best
@@ -28,6 +28,9 @@ NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 UNKNOWN_PENALTY = 10.0
 WORDS_AT_ONCE = 1 << 21  # characters in a matrix
 LONG_WORD = 200  # characters from which a word is merged alone
+LENGTH_STEP = 8  # words up to the same multiple of it are merged together
+FILLER = 0x110000  # fills up shorter words; beyond the last character, so in no piece
+SLOT_BITS = 18
 DECODED_ROWS = 300
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 
@@ -64,6 +67,9 @@ class PieceTokenizer(WordIds):
         self.keys = hashes[order]
         self.piece_ids = np.array([i for _, _, i in pieces])[order]
         self.scores = np.array([s for _, s, _ in pieces])[order]
+        slots = np.searchsorted(self.keys, np.arange(1 << SLOT_BITS, dtype=np.uint64) << np.uint64(64 - SLOT_BITS))
+        self.slots = np.minimum(slots, len(self.keys) - 1)  # the first key with these leading bits, or a later one
+        self.most_in_slot = int(np.bincount((self.keys >> np.uint64(64 - SLOT_BITS)).astype(np.int64)).max())
         self.score_of = dict(zip(self.keys.tolist(), self.scores.tolist(), strict=True))
         self.unknown = next(i for i, p in enumerate(model.pieces) if p.type == UNKNOWN)
         self.byte_ids = {int(p.piece[1:-1], 16): i for i, p in enumerate(model.pieces) if p.type == BYTE}
@@ -84,42 +90,63 @@ class PieceTokenizer(WordIds):
     def look_up(self, hashes: np.ndarray, line: np.ndarray, start: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Score (minus infinity if none) and place among the keys of substrings of the given lines."""
         sought = hashes[line, end] - hashes[line, start] * self.powers[end - start]
-        at = np.minimum(np.searchsorted(self.keys, sought), len(self.keys) - 1)
+        at = self.slots[sought >> np.uint64(64 - SLOT_BITS)]
+        for _ in range(self.most_in_slot - 1):
+            at = np.minimum(at + (self.keys[at] < sought), len(self.keys) - 1)
         return np.where(self.keys[at] == sought, self.scores[at], -np.inf), at
 
     def encode_words(self, words: list[str]) -> list[list[int]]:
-        found: list[list[int]] = [[]] * len(words)
-        by_length: dict[int, list[int]] = {}
-        for i, word in enumerate(words):
-            by_length.setdefault(len(word), []).append(i)
-        for length, places in by_length.items():
-            step = max(1, WORDS_AT_ONCE // (length * 8))
-            for a in range(0, len(places), step):
-                own = [words[i].replace(" ", SPACE) for i in places[a : a + step]]
-                chars = np.frombuffer("".join(own).encode("utf-32-le", "surrogatepass"), np.uint32).reshape(-1, length)
-                hashes = _prefix_hashes(chars)
-                self.powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(length, _BASE)]))
+        ids, counts = self.encode_together(words)
+        ends = np.cumsum(counts)
+        return [ids[a:b].tolist() for a, b in zip((ends - counts).tolist(), ends.tolist(), strict=True)]
+
+    def encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        first = np.cumsum(lengths) - lengths
+        chars = np.frombuffer("".join(words).replace(" ", SPACE).encode("utf-32-le", "surrogatepass"), np.uint32)
+        exact = (lengths > LONG_WORD) | (self.kind == UNIGRAM)
+        widths = np.where(exact, lengths, -(-lengths // LENGTH_STEP) * LENGTH_STEP)
+        found = []
+        for width in np.unique(widths).tolist():
+            places = np.flatnonzero(widths == width)
+            step = max(1, WORDS_AT_ONCE // (width * 8))
+            for own in (places[a : a + step] for a in range(0, len(places), step)):
+                inside = np.arange(width) < lengths[own, None]
+                codes = np.full(inside.shape, FILLER, np.uint32)
+                codes[inside] = chars[(first[own, None] + np.arange(width))[inside]]
+                hashes = _prefix_hashes(codes)
+                self.powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(width, _BASE)]))
                 if self.kind == UNIGRAM:
                     ends = self.best_paths(hashes)
-                elif length <= LONG_WORD:
+                elif width <= LONG_WORD:
                     ends = self.merged(hashes)
                 else:
                     ends = np.stack([self.merged_alone(h) for h in hashes])
-                line, start = np.nonzero(ends)
-                end = ends[line, start]
-                score, at = self.look_up(hashes, line, start, end)
-                ids = np.where(score > -np.inf, self.piece_ids[at], -1).tolist()
-                for i in places[a : a + step]:
-                    found[i] = []
-                for k, s, piece in zip(line.tolist(), start.tolist(), ids, strict=True):
-                    out = found[places[a + k]]
-                    if piece >= 0:
-                        out.append(piece)
-                    elif self.byte_ids:
-                        out.extend(self.byte_ids[b] for b in own[k][s].encode("utf-8", "replace"))
-                    elif not out or out[-1] != self.unknown:
-                        out.append(self.unknown)
-        return found
+                line, start = np.nonzero(ends * inside)
+                score, at = self.look_up(hashes, line, start, ends[line, start])
+                found.append((own[line], np.where(score > -np.inf, self.piece_ids[at], -1), codes[line, start]))
+        if not found:
+            return np.zeros(0, np.int64), lengths
+        word, ids, codes = (np.concatenate(x) for x in zip(*found, strict=True))
+        order = np.argsort(word, kind="stable")
+        word, ids = self.with_unknown(word[order], ids[order], codes[order])
+        return ids, np.bincount(word, minlength=len(words))
+
+    def with_unknown(self, word: np.ndarray, ids: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Words and ids, with characters of no piece (-1) as their bytes, or else as one unknown piece for each run."""
+        lost = ids < 0
+        if not self.byte_ids:
+            again = np.zeros(len(ids), bool)
+            again[1:] = lost[1:] & lost[:-1] & (word[1:] == word[:-1])
+            return word[~again], np.where(lost, self.unknown, ids)[~again]
+        kinds, which = np.unique(codes[lost], return_inverse=True)
+        spelled = [[self.byte_ids[b] for b in chr(c).encode("utf-8", "replace")] for c in kinds.tolist()]
+        sizes = np.array([len(x) for x in spelled], np.int64)
+        counts = np.ones(len(ids), np.int64)
+        counts[lost] = sizes[which]
+        out = np.repeat(ids, counts)
+        out[out < 0] = [i for k in which.tolist() for i in spelled[k]]
+        return np.repeat(word, counts), out
 
     def best_paths(self, hashes: np.ndarray) -> np.ndarray:
         """Viterbi: for every word, the end of the piece that starts at each character (0: none does)."""

@@ -24,6 +24,12 @@ class WordIds:
     def encode_words(self, words: list[str]) -> list[list[int]]:
         raise NotImplementedError
 
+    def encode_together(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words one after another, and each word's number of ids."""
+        found = self.encode_words(words)
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.uint32, counts.sum()), counts
+
     def split(self, block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Byte spans of all words (starts, ends), and each row's first word."""
         words = find_words(block, hashed=False)
@@ -36,11 +42,10 @@ class WordIds:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, words: list[str]) -> None:
-        found = self.encode_words(words)
-        lengths = [len(x) for x in found]
+        ids, counts = self.encode_together(words)
         n = len(self.first) - 1
-        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(lengths, dtype=np.int64)])
-        self.ids = np.concatenate([self.ids, np.fromiter(chain.from_iterable(found), np.uint32, sum(lengths))])
+        self.first = np.concatenate([self.first, self.first[-1] + np.cumsum(counts)])
+        self.ids = np.concatenate([self.ids, ids.astype(np.uint32)])
         at = np.searchsorted(self.known, hashes)
         self.known = np.insert(self.known, at, hashes)
         self.place = np.insert(self.place, at, np.arange(n, n + len(hashes)))

@@ -41,6 +41,14 @@ def test_words_of_any_length_equal_the_library(tmp_path, kind):
     assert got == [library.encode(w) for w in words]
 
 
+def test_words_of_like_length_are_merged_together(tmp_path):
+    tokenizer = PieceTokenizer(small_model(str(tmp_path / "small.model"), BPE))
+    merged, shapes = tokenizer.merged, []
+    tokenizer.merged = lambda hashes: shapes.append(hashes.shape) or merged(hashes)
+    tokenizer.encode_words([" " + "abc"[n % 3] * n for n in range(1, 64)])
+    assert len(shapes) <= 8
+
+
 def test_a_long_text_without_spaces_equals_the_library():
     path = tokenizer_file(next(f for f in sorted(os.listdir(os.environ["TOKENIZER_DIR"])) if f.endswith(".model")))
     library = sentencepiece.SentencePieceProcessor(model_file=path)
