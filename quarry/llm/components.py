@@ -14,19 +14,19 @@ def components(links: DataFrame, tables: WorkTables | None = None) -> DataFrame:
     """``links`` (a, b: long) to (node, component): the smallest node that each linked node reaches.
 
     Every round hangs each node's neighbours below the smallest of them, first the larger
-    neighbours, then the smaller, until nothing changes.  Rounds grow with the logarithm of
-    the longest chain.  Nodes whose only link is to themselves or to a null are left out.
+    neighbours, then the smaller, until all hang directly below it.  Rounds grow with the
+    logarithm of the longest chain.  Nodes whose only link is to themselves or to a null are left out.
     The result is the table ``component-edges`` of ``tables``, and holds until the next call with it.
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("component")).distinct()
-    before = None
     tables = tables or WorkTables(links.sparkSession)
     while True:
         edges = tables.store(edges, "component-edges")
-        state = tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("node", "component").cast("decimal(38,0)"))).first())
-        if state == before or state[0] == 0:
+        # Done once each node hangs below one other, and nothing hangs below such a node.
+        ends = edges.select("node", F.lit(1).alias("above"), F.lit(0).alias("below")).union(edges.select("component", F.lit(0), F.lit(1)))
+        tangled = ends.groupBy("node").agg((F.sum("above") + F.max("below")).alias("ends")).filter("ends > 1")
+        if tangled.count() == 0:
             return edges
-        before = state
         both = edges.toDF("u", "v").union(edges.select("component", "node"))
         least = both.groupBy("u").agg(F.min("v").alias("least"))
         large = both.join(least, "u").filter("v > u").select("v", F.least("u", "least").alias("m"))
@@ -82,15 +82,16 @@ def bucket_classes(
         """Whether sets of these sizes together can be alike with ``left`` members in common."""
         return left * (100 + percent) >= sizes * percent
 
-    def in_components(rows: DataFrame, classes: DataFrame | None) -> DataFrame:
+    def in_components(rows: DataFrame, classes: DataFrame | None, sized: bool = True) -> DataFrame:
         """The rows with their component, of buckets where different components can still be linked."""
         rows = rows.select("key", "place", "size", "left")
         if classes is None:
             rows = rows.withColumn("component", F.col("place"))
         else:
             rows = rows.join(classes.withColumnRenamed("node", "place"), "place", "left").withColumn("component", F.coalesce("component", "place"))
-        smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
-        rows = rows.join(smallest, "key").filter(enough(F.col("left"), F.col("size") + F.col("smallest"))).drop("smallest")
+        if sized:
+            smallest = rows.groupBy("key").agg(F.min("size").alias("smallest"))
+            rows = rows.join(smallest, "key").filter(enough(F.col("left"), F.col("size") + F.col("smallest"))).drop("smallest")
         ends = rows.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
         return rows.join(ends.filter("low < high").select("key"), "key")
 
@@ -98,7 +99,7 @@ def bucket_classes(
         company = buckets.groupBy("place").agg(F.sum("places").alias("left"))
         # Nothing is known of sizes yet, and with none given every pair may be alike.
         live = tables.store(buckets.join(company, "place").select("key", "place", F.lit(0).cast("long").alias("size"), "left", F.col("place").alias("component")), "buckets")
-        found, classes, hubs, turn = links, None, 1, 0
+        known, classes, hubs, turn = links, None, 1, 0
         while not live.isEmpty():
             first = Window.partitionBy("key").orderBy(F.desc("left"), "place")
             ranked = live.withColumn("rank", F.row_number().over(first)).filter(F.col("rank") <= hubs)
@@ -106,13 +107,13 @@ def bucket_classes(
             later = (F.col("left") < F.col("hub_left")) | ((F.col("left") == F.col("hub_left")) & (F.col("place") > F.col("hub")))
             alike = enough(F.least("left", "hub_left"), F.col("size") + F.col("hub_size"))
             pairs = live.join(chosen, "key").filter(later & alike & (F.col("component") != F.col("own"))).select("hub", "place").distinct()
-            new = tables.store(confirm(pairs), f"links-{turn}")
+            new = tables.store(confirm(pairs), "links")
             rest = live.join(chosen.select("key", F.col("hub").alias("place")), ["key", "place"], "left_anti")
             if not new.isEmpty():
-                found = new if found is None else found.union(new)
-                classes = components(found, tables)
+                classes = components(new if known is None else known.union(new), tables)
+                known = classes.toDF("a", "b")  # they link the same nodes as all links so far
             if turn == 0:
-                rest = tables.store(in_components(rest, classes).select("place").distinct(), "places-apart")
+                rest = tables.store(in_components(rest, classes, sized=False).select("place").distinct(), "places-apart")
                 if rest.isEmpty():
                     break
                 rest = narrow(rest)
@@ -122,5 +123,5 @@ def bucket_classes(
             turn += 1
         if classes is None:
             empty = buckets.select(F.col("place").alias("a"), F.col("place").alias("b")).limit(0)
-            classes = components(empty if found is None else found, tables)
+            classes = components(empty if known is None else known, tables)
         return stored(classes, "classes")

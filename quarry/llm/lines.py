@@ -8,6 +8,8 @@ those of a Jaccard similarity of 0.8 or more, and of every component of like lin
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,33 +30,48 @@ MARK_BITS = 27
 SPOT = "xxhash64(doc_id, version, number) as spot"
 
 
+def _hashed(shingle: Column) -> Column:
+    """A non-negative hash value."""
+    return F.xxhash64(shingle).bitwiseAND(F.lit(2**63 - 1))
+
+
 def _shingles(line: Column) -> Column:
-    """One non-negative hash value per shingle."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1))
-    return F.transform(found, lambda s: F.xxhash64(s).bitwiseAND(F.lit(2**63 - 1)))
+    """The hash values of all shingles."""
+    return F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), _hashed)
+
 
+def _signatures(lines: DataFrame) -> DataFrame:
+    """place and, for each modulus, the smallest and the largest remainder of the line's shingles in one number."""
+    found = F.regexp_extract_all(F.lower("line"), F.lit(SHINGLE), F.lit(1))
+    hashes = lines.select("place", F.explode(found).alias("shingle")).select("place", _hashed(F.col("shingle")).alias("x"))
+    ends = [F.shiftleft(F.min(F.col("x") % m), 32).bitwiseOR(F.max(F.col("x") % m)).alias(f"ends_{m}") for m in MODULI]
+    return hashes.groupBy("place").agg(*ends)
 
-def _buckets(lines: DataFrame) -> DataFrame:
+
+def _buckets(lines: DataFrame, tables: WorkTables | None = None) -> DataFrame:
     """key, place and places (how many there are) of lines that may be alike.
 
     The smallest and the largest remainder by each modulus are MinHash values.  Two moduli
     give four of them, and any three of the four are a key.  Of lines that are 0.8 alike, one
     pair in 5,000 shares no key; unlike lines with some shingles in common seldom share one.
+    The keys of two moduli at a time are dealt out, as those of all would fill the disks; the
+    result is made of tables in ``tables``.
     """
-
-    def ends(modulus: int) -> Column:
-        remainders = F.transform("shingles", lambda x: x % F.lit(modulus))
-        return F.shiftleft(F.array_min(remainders), 32).bitwiseOR(F.array_max(remainders)).alias(f"ends_{modulus}")
+    tables = tables or WorkTables(lines.sparkSession)
+    signed = tables.store(_signatures(lines), "line-signatures")
 
     def three_of_four(one: str, other: str) -> list[Column]:
         low, high = F.shiftright(other, 32), F.col(other).bitwiseAND(F.lit(2**32 - 1))
         return [F.xxhash64(F.lit(i), F.lit(one), one, half) for i, half in enumerate((low, high))]
 
-    signed = lines.select("place", _shingles(F.col("line")).alias("shingles")).select("place", *map(ends, MODULI)).dropDuplicates(["place"])
-    pairs = list(zip(signed.columns[1::2], signed.columns[2::2], strict=True))
-    keys = [key for a, b in pairs for key in three_of_four(a, b) + three_of_four(b, a)]
-    keyed = signed.select("place", F.explode(F.array(*keys)).alias("key"))
-    return keyed.withColumn("places", F.count("*").over(Window.partitionBy("key"))).filter("places > 1")
+    def shared(a: str, b: str) -> DataFrame:
+        keyed = signed.select("place", F.explode(F.array(*three_of_four(a, b), *three_of_four(b, a))).alias("key"))
+        return keyed.withColumn("places", F.count("*").over(Window.partitionBy("key"))).filter("places > 1")
+
+    pairs = zip(signed.columns[1::2], signed.columns[2::2], strict=True)
+    found = [tables.store(shared(a, b), f"line-buckets-{a}") for a, b in pairs]
+    tables.drop("line-signatures")
+    return reduce(DataFrame.union, found)
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -88,12 +105,13 @@ def remove_repeated_lines(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs = docs.drop("n_lines", "n_removed")
     lines = _lines(docs)
     with WorkTables(docs.sparkSession) as tables:
-        buckets = tables.store(_buckets(lines.filter(F.length(F.trim("line")) >= LEAST_CHARS)), "line-buckets")
+        buckets = _buckets(lines.filter(F.length(F.trim("line")) >= LEAST_CHARS), tables)
         spots = tables.store(lines.select("doc_id", "version", "number", "place"), "line-places")
         firsts = spots.join(buckets.select("place").distinct(), "place").groupBy("place").agg(F.min(F.struct("doc_id", "version", "number")).alias("at"))
         at = tables.store(firsts.select("place", "at.*").selectExpr(SPOT, "place"), "candidate-lines")
-        sets = tables.store(_texts_at(lines, at).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles")), "line-shingles")
-        sizes = sets.select("place", F.size("shingles").alias("size"))
+        sets = _texts_at(lines, at).select("place", F.array_distinct(_shingles(F.col("line"))).alias("shingles"))
+        stored_sets = tables.store(sets.withColumn("size", F.size("shingles")), "line-shingles")
+        sets, sizes = stored_sets.select("place", "shingles"), stored_sets.select("place", "size")
 
         def confirm(pairs: DataFrame) -> DataFrame:
             # Sets of too different sizes can't be alike, so they aren't moved to each other.

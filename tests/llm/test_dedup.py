@@ -12,10 +12,24 @@ from quarry.llm.components import bucket_classes, components, rare_keys
 from quarry.llm.lines import SPOT, _buckets, _lines, _texts_at, remove_repeated_lines
 from quarry.llm.near_duplicates import near_duplicate_classes
 from quarry.llm.passages import remove_repeated_passages
+from quarry.sources.tables import WorkTables
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
 
+class Recorded(WorkTables):
+    """Keeps what was stored, in order."""
+
+    def __init__(self, spark):
+        super().__init__(spark)
+        self.rows = []
+
+    def store(self, df, name):
+        table = super().store(df, name)
+        self.rows.append(table.collect())
+        return table
+
+
 def shingles(text):
     words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
@@ -28,6 +42,13 @@ def test_components_of_a_chain_and_a_star(spark):
     assert all(found[200 + i] == 100 for i in range(20))
 
 
+def test_links_to_a_common_node_need_no_further_round(spark):
+    tables = Recorded(spark)
+    links = spark.createDataFrame([(1, i) for i in range(2, 9)], "a long, b long")
+    assert {tuple(r) for r in components(links, tables).collect()} == {(i, 1) for i in range(2, 9)}
+    assert len(tables.rows) == 1
+
+
 def test_a_group_of_half_alike_copies_is_not_compared_pair_by_pair(spark):
     """Copies of one text, each with a few changes of its own: most are near the threshold, on either side."""
     random = np.random.default_rng(3)
@@ -221,6 +242,14 @@ def test_lines_meet_if_alike_and_seldom_for_a_few_common_words(spark):
     assert places(unlike[:300] + near) > 500
 
 
+def test_keys_of_lines_are_dealt_out_in_parts(spark):
+    line = "a line of some words that comes twice, in other letters"
+    lines = spark.createDataFrame([(1, line), (2, line.upper())], "place long, line string")
+    tables = Recorded(spark)
+    assert _buckets(lines, tables).count() == 2 * 20
+    assert [len(rows) for rows in tables.rows] == [2] + [2 * 4] * 5
+
+
 def test_short_lines_go_only_if_equal(spark):
     texts = ["Privacy Policy\n\nIntroduction", "Privacy Policy\n\n \t\nIntroductory"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
